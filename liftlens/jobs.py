@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from liftlens.operators import attribution, impressions, responses, studies
-from liftlens.plans import core
+from liftlens.operators import attribution, events, impressions, responses, studies
+from liftlens.plans import core, delivery, exposure_windows, inference, lift_reports, quality
 from liftlens.sources.tables import Inputs
 
 STUDY = core.DEFAULT_STUDY
@@ -99,3 +99,227 @@ def lift_results_study(spark: SparkSession, data_dir: str, study_id: int = STUDY
     t = _t(spark, data_dir)
     return attribution.lift_results_for_study(
         t.study_campaigns, t.survey_responses, t.impression_logs, study_id, processed_at)
+
+
+# ------------------------------------------------------------ shared inputs
+
+def _lift(t: Inputs, processed_at=RUN_TIME, completed_only: bool = False) -> DataFrame:
+    return attribution.lift_results_all_studies(
+        t.study_campaigns, t.survey_responses, t.impression_logs, processed_at, completed_only)
+
+
+def _qual(t: Inputs) -> DataFrame:
+    return impressions.qualifying_impressions(t.impression_logs, t.study_campaigns)
+
+
+def _stats(t: Inputs) -> DataFrame:
+    return impressions.roll_up_by_viewer(_qual(t))
+
+
+# ------------------------------------------------------------ lift reports
+
+def positive_response_rate(spark, data_dir):
+    return lift_reports.positive_response_rate(_lift(_t(spark, data_dir)))
+
+
+def ad_exposure(spark, data_dir):
+    return lift_reports.ad_exposure(_lift(_t(spark, data_dir)))
+
+
+def brand_lift(spark, data_dir):
+    return lift_reports.brand_lift(_lift(_t(spark, data_dir)))
+
+
+def study_lift_summary(spark, data_dir):
+    t = _t(spark, data_dir)
+    return lift_reports.study_lift_summary(_lift(t), t.study_campaigns)
+
+
+def lift_by_frequency_bucket(spark, data_dir):
+    return lift_reports.lift_by_frequency_bucket(_lift(_t(spark, data_dir)))
+
+
+def lift_by_recency(spark, data_dir):
+    return lift_reports.lift_by_recency(_lift(_t(spark, data_dir)))
+
+
+def response_distribution(spark, data_dir):
+    return lift_reports.response_distribution(_lift(_t(spark, data_dir)))
+
+
+def cross_study_exposure(spark, data_dir):
+    return lift_reports.cross_study_exposure(_lift(_t(spark, data_dir)))
+
+
+def study_lift_trend(spark, data_dir):
+    return lift_reports.study_lift_trend(_lift(_t(spark, data_dir)))
+
+
+def lift_rollup_study_week(spark, data_dir):
+    return lift_reports.lift_rollup_study_week(_lift(_t(spark, data_dir)))
+
+
+def cost_per_lifted_respondent(spark, data_dir):
+    t = _t(spark, data_dir)
+    return lift_reports.cost_per_lifted_respondent(_lift(t), t.impression_logs, t.study_campaigns)
+
+
+def control_reached_later(spark, data_dir):
+    t = _t(spark, data_dir)
+    return lift_reports.control_reached_later(_lift(t), _stats(t))
+
+
+def study_sample_coverage(spark, data_dir):
+    t = _t(spark, data_dir)
+    return lift_reports.study_sample_coverage(_lift(t), _stats(t))
+
+
+def approx_response_latency_quantiles(spark, data_dir):
+    return lift_reports.approx_response_latency_quantiles(_lift(_t(spark, data_dir)))
+
+
+# ------------------------------------------------------------ inference
+
+def lift_significance(spark, data_dir):
+    return inference.lift_significance(_lift(_t(spark, data_dir)))
+
+
+def lift_confidence_interval(spark, data_dir):
+    return inference.lift_confidence_interval(_lift(_t(spark, data_dir)))
+
+
+def bayesian_lift_probability(spark, data_dir):
+    return inference.bayesian_lift_probability(_lift(_t(spark, data_dir)))
+
+
+def bootstrap_lift_interval(spark, data_dir):
+    return inference.bootstrap_lift_interval(_lift(_t(spark, data_dir)))
+
+
+# ------------------------------------------------------------ exposure at answer time
+
+def pre_response_exposure(spark, data_dir):
+    t = _t(spark, data_dir)
+    return exposure_windows.pre_response_exposure(_lift(t), _qual(t))
+
+
+def respondent_campaign_exposure(spark, data_dir):
+    t = _t(spark, data_dir)
+    return exposure_windows.respondent_campaign_exposure(_lift(t), _qual(t))
+
+
+def brand_lift_by_campaign(spark, data_dir):
+    t = _t(spark, data_dir)
+    lift = _lift(t)
+    exposure = exposure_windows.respondent_campaign_exposure(lift, _qual(t))
+    return exposure_windows.brand_lift_by_campaign(lift, exposure, studies.campaign_bridge(t.study_campaigns))
+
+
+def lift_by_campaign_count(spark, data_dir):
+    t = _t(spark, data_dir)
+    lift = _lift(t)
+    return exposure_windows.lift_by_campaign_count(
+        lift, exposure_windows.respondent_campaign_exposure(lift, _qual(t)))
+
+
+def attribution_window_lift(spark, data_dir):
+    t = _t(spark, data_dir)
+    return exposure_windows.attribution_window_lift(_lift(t), _qual(t))
+
+
+def completed_view_lift(spark, data_dir):
+    return exposure_windows.completed_view_lift(_lift(_t(spark, data_dir), completed_only=True))
+
+
+def post_response_impressions(spark, data_dir):
+    t = _t(spark, data_dir)
+    return exposure_windows.post_response_impressions(_lift(t), _qual(t))
+
+
+# ------------------------------------------------------------ delivery and reach
+
+def ad_funnel(spark, data_dir):
+    return delivery.ad_funnel(_t(spark, data_dir).impression_logs)
+
+
+def daily_campaign_delivery(spark, data_dir):
+    return delivery.daily_campaign_delivery(_t(spark, data_dir).impression_logs)
+
+
+def campaign_spend_pacing(spark, data_dir):
+    return delivery.campaign_spend_pacing(_t(spark, data_dir).impression_logs)
+
+
+def campaign_reach_frequency(spark, data_dir):
+    return delivery.campaign_reach_frequency(_t(spark, data_dir).impression_logs)
+
+
+def approx_campaign_reach(spark, data_dir):
+    return delivery.approx_campaign_reach(_t(spark, data_dir).impression_logs)
+
+
+def approx_daily_reach(spark, data_dir):
+    return delivery.approx_daily_reach(_t(spark, data_dir).impression_logs)
+
+
+def cumulative_campaign_reach(spark, data_dir):
+    return delivery.cumulative_campaign_reach(_t(spark, data_dir).impression_logs)
+
+
+def frequency_distribution(spark, data_dir):
+    return delivery.frequency_distribution(_stats(_t(spark, data_dir)))
+
+
+def approx_frequency_quantiles(spark, data_dir):
+    return delivery.approx_frequency_quantiles(_stats(_t(spark, data_dir)))
+
+
+def campaign_overlap(spark, data_dir):
+    t = _t(spark, data_dir)
+    return delivery.campaign_overlap(t.impression_logs, studies.chosen_study_rows(t.study_campaigns))
+
+
+def top_ips_by_impressions(spark, data_dir):
+    return delivery.top_ips_by_impressions(_t(spark, data_dir).impression_logs)
+
+
+def viewing_sessions(spark, data_dir):
+    return delivery.viewing_sessions(_t(spark, data_dir).impression_logs)
+
+
+def orphan_campaign_impressions(spark, data_dir):
+    t = _t(spark, data_dir)
+    return delivery.orphan_campaign_impressions(t.impression_logs, t.study_campaigns)
+
+
+def daily_study_responses(spark, data_dir):
+    return delivery.daily_study_responses(_t(spark, data_dir).survey_responses)
+
+
+def respondent_repeat_rate(spark, data_dir):
+    return delivery.respondent_repeat_rate(_t(spark, data_dir).survey_responses)
+
+
+# ------------------------------------------------------------ data quality
+
+def duplicate_impression_rows(spark, data_dir):
+    return quality.duplicate_impression_rows(_t(spark, data_dir).impression_logs)
+
+
+def campaign_name_conflicts(spark, data_dir):
+    t = _t(spark, data_dir)
+    return quality.campaign_name_conflicts(t.impression_logs, t.study_campaigns)
+
+
+def answer_label_mismatches(spark, data_dir):
+    t = _t(spark, data_dir)
+    return quality.answer_label_mismatches(t.survey_responses, t.study_campaigns)
+
+
+def ip_case_variants(spark, data_dir):
+    t = _t(spark, data_dir)
+    return quality.ip_case_variants(t.impression_logs, t.survey_responses)
+
+
+def quarantine_impression_events(spark, data_dir):
+    return events.quarantined_events(_t(spark, data_dir).impression_events)
