@@ -9,12 +9,19 @@ they wrote, read back.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from liftlens.operators import attribution, events, impressions, responses, studies
-from liftlens.plans import core, delivery, exposure_windows, inference, lift_reports, quality
+from liftlens.plans import core, delivery, exposure_windows, inference, lift_reports, pipelines, quality
+from liftlens.session import run_dir
+from liftlens.sources import sinks
+from liftlens.sources.schemas import LIFT_RESULTS, STUDY_CAMPAIGNS
 from liftlens.sources.tables import Inputs
 
+log = logging.getLogger(__name__)
+
 STUDY = core.DEFAULT_STUDY
 RUN_TIME = "2026-02-01 00:00:00"
 
@@ -323,3 +330,124 @@ def ip_case_variants(spark, data_dir):
 
 def quarantine_impression_events(spark, data_dir):
     return events.quarantined_events(_t(spark, data_dir).impression_events)
+
+
+# ------------------------------------------------------------ tables and sinks
+
+def _workspace(spark: SparkSession, label: str):
+    """A fresh database and folder for one run of a table-writing job."""
+    root = run_dir(spark, label)
+    db = "liftlens_" + root.rsplit("-", 1)[-1]
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{root}/warehouse'")
+    return db, root
+
+
+def _lift_table(spark, db, root):
+    table = f"{db}.lift_results"
+    pipelines.ensure_lift_table(spark, table, f"{root}/lift_results")
+    return table
+
+
+def lift_results_for_study(spark, data_dir):
+    """Flagship: append study 3's run to an empty lift_results and return the table."""
+    t = _t(spark, data_dir)
+    db, root = _workspace(spark, "lift-results-for-study")
+    table = _lift_table(spark, db, root)
+    pipelines.run_lift_results_for_study(t.study_campaigns, t.survey_responses, t.impression_logs, STUDY,
+                                         RUN_TIME, table, f"{root}/quarantine")
+    return sinks.read_table(spark, table, LIFT_RESULTS)
+
+
+def lift_results_all_studies(spark, data_dir):
+    t = _t(spark, data_dir)
+    db, root = _workspace(spark, "lift-results-all-studies")
+    table = f"{db}.lift_results"
+    missing = pipelines.run_lift_results_all_studies(
+        t.study_campaigns, t.survey_responses, t.impression_logs, RUN_TIME, table,
+        f"{root}/lift_results", f"{root}/quarantine")
+    missing.write.parquet(f"{root}/missing_studies")
+    return sinks.read_table(spark, table, LIFT_RESULTS)
+
+
+def append_lift_results_rerun(spark, data_dir):
+    t = _t(spark, data_dir)
+    db, root = _workspace(spark, "append-rerun")
+    table = _lift_table(spark, db, root)
+    for study_id, at in [(3, "2026-02-01 00:00:00"), (1, "2026-02-01 01:00:00"), (3, "2026-02-01 02:00:00")]:
+        pipelines.run_lift_results_for_study(t.study_campaigns, t.survey_responses, t.impression_logs,
+                                             study_id, at, table, f"{root}/quarantine")
+    return sinks.read_table(spark, table, LIFT_RESULTS)
+
+
+def rebuild_lift_results(spark, data_dir):
+    t = _t(spark, data_dir)
+    db, root = _workspace(spark, "rebuild")
+    table = f"{db}.lift_results"
+    pipelines.run_lift_results_all_studies(t.study_campaigns, t.survey_responses, t.impression_logs, RUN_TIME,
+                                           table, f"{root}/lift_results", f"{root}/quarantine")
+    return sinks.read_table(spark, table, LIFT_RESULTS)
+
+
+def upsert_lift_results(spark, data_dir):
+    t = _t(spark, data_dir)
+    db, root = _workspace(spark, "upsert")
+    table = f"{db}.lift_results"
+    pipelines.run_lift_results_all_studies(t.study_campaigns, t.survey_responses, t.impression_logs,
+                                           "2026-02-01 00:00:00", table, f"{root}/lift_results",
+                                           f"{root}/quarantine")
+    update = attribution.lift_results_for_study(t.study_campaigns, t.survey_responses, t.impression_logs,
+                                                STUDY, "2026-02-02 00:00:00")
+    sinks.merge_by_key(update, table, pipelines.LIFT_KEYS)
+    return sinks.read_table(spark, table, LIFT_RESULTS)
+
+
+def write_lift_results_if_empty(spark, data_dir):
+    t = _t(spark, data_dir)
+    db, root = _workspace(spark, "if-empty")
+    table = _lift_table(spark, db, root)
+    for study_id, at in [(3, "2026-02-01 00:00:00"), (1, "2026-02-01 01:00:00")]:
+        run = attribution.lift_results_for_study(t.study_campaigns, t.survey_responses, t.impression_logs,
+                                                 study_id, at)
+        try:
+            sinks.write_if_empty(run, table)
+        except sinks.TargetNotEmpty as refused:
+            log.warning("write refused: %s", refused)
+    return sinks.read_table(spark, table, LIFT_RESULTS)
+
+
+def preview_lift_results_csv(spark, data_dir):
+    t = _t(spark, data_dir)
+    db, root = _workspace(spark, "preview-csv")
+    table = f"{db}.lift_results"
+    pipelines.run_lift_results_all_studies(t.study_campaigns, t.survey_responses, t.impression_logs, RUN_TIME,
+                                           table, f"{root}/lift_results", f"{root}/quarantine")
+    sinks.export_csv(sinks.read_table(spark, table, LIFT_RESULTS), f"{root}/preview_csv", 500)
+    return sinks.read_csv(spark, f"{root}/preview_csv", LIFT_RESULTS)
+
+
+def load_input_tables(spark, data_dir):
+    db, root = _workspace(spark, "load-inputs")
+    return pipelines.load_input_tables(spark, data_dir, db, f"{root}/inputs")
+
+
+def refresh_study_dimension(spark, data_dir):
+    t = _t(spark, data_dir)
+    db, root = _workspace(spark, "refresh-dimension")
+    table = f"{db}.study_campaigns"
+    sinks.replace(t.study_campaigns, table, f"{root}/study_campaigns")
+    pipelines.refresh_study_dimension(t.study_setup, table, f"{root}/study_campaigns")
+    return sinks.read_table(spark, table, STUDY_CAMPAIGNS)
+
+
+def validate_impression_logs(spark, data_dir):
+    t = _t(spark, data_dir)
+    _, root = _workspace(spark, "validate-impressions")
+    return pipelines.validate_and_quarantine_impressions(t.impression_logs, t.study_campaigns,
+                                                         f"{root}/quarantine/impression_logs")
+
+
+def validate_survey_responses(spark, data_dir):
+    t = _t(spark, data_dir)
+    _, root = _workspace(spark, "validate-responses")
+    return pipelines.validate_and_quarantine_responses(t.survey_responses, t.study_campaigns,
+                                                       f"{root}/quarantine/survey_responses")
