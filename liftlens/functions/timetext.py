@@ -29,17 +29,17 @@ def _col(c) -> Column:
 
 
 def parse_log_time(c) -> Column:
-    """Parse log time text into ``TIMESTAMP_NTZ``; NULL for NULL or invalid text."""
+    """Parse log time text into ``TIMESTAMP_NTZ``; NULL for NULL or invalid text.
+
+    The shape is checked with a regular expression; the text is then parsed
+    with an explicit ``+00:00`` offset, which yields the instant of that wall
+    clock in UTC whatever the session zone, and the instant is turned back
+    into the wall clock with integer arithmetic.  Strict parsing rejects
+    impossible dates, hour 24 and minute or second 60.
+    """
     c = _col(c)
-    parts = F.split(c, "[/ :]")
-
-    def field(i):
-        return parts.getItem(i).cast("int")
-
-    return F.when(
-        c.rlike(LOG_TIME_PATTERN) & (field(4) < 60) & (field(5) < 60),
-        F.try_make_timestamp_ntz(field(2), field(0), field(1), field(3), field(4), field(5)),
-    )
+    instant = F.try_to_timestamp(F.concat(c, F.lit("+00:00")), F.lit("M/d/yyyy H:m:sXXX"))
+    return F.when(c.rlike(LOG_TIME_PATTERN), utc_wall_clock(instant))
 
 
 def is_bad_time_text(text, parsed=None) -> Column:

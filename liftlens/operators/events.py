@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftlens.functions.timetext import parse_log_time
+from liftlens.operators.joins import compute_once
 
 REQUIRED = ["event_id", "date_time", "mock_ip_address"]
 # JSON types accepted for each known payload field
@@ -38,17 +39,21 @@ IMPRESSION_FIELDS = ["ad_campaign_id", "ad_campaign_name", "date_time", "mock_ip
 REASONS = ["null_payload", "bad_json", "missing_field", "bad_type", "bad_time"]
 
 
-def _field_type(v, name):
-    return F.schema_of_variant(F.try_variant_get(v, f"$.{name}", "variant"))
+# Each known field is read as a VARIANT, which keeps its JSON type; text that
+# is not a JSON object lands in the corrupt-record column.
+_PAYLOAD_SCHEMA = ", ".join(f"`{n}` variant" for n in FIELD_TYPES) + ", `_corrupt` string"
 
 
 def classify_events(events: DataFrame) -> DataFrame:
-    """Add ``reason`` (NULL when valid) and the typed payload fields to each delivery."""
-    v = F.try_parse_json("payload")
-    parsed = events.withColumn("_v", v)
-    v = F.col("_v")
-    is_object = F.schema_of_variant(v).startswith("OBJECT")
-    types = {n: _field_type(v, n) for n in FIELD_TYPES}
+    """Add ``reason`` (NULL when valid) and the typed payload fields to each delivery.
+
+    The payload is parsed once per row into a struct of per-field variants.
+    """
+    parsed = compute_once(
+        events, "_s", F.from_json("payload", _PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"}))
+    parsed = compute_once(parsed, "_t", F.struct(*[F.schema_of_variant(F.col(f"_s.{n}")).alias(n)
+                                                  for n in FIELD_TYPES]))
+    types = {n: F.col(f"_t.{n}") for n in FIELD_TYPES}
     missing = None
     for n in REQUIRED:
         m = types[n].isNull() | (types[n] == "VOID")
@@ -57,19 +62,19 @@ def classify_events(events: DataFrame) -> DataFrame:
     for n, t in FIELD_TYPES.items():
         b = types[n].isNotNull() & (types[n] != "VOID") & ~types[n].isin(_VARIANT_TYPES[t])
         bad_type = b if bad_type is None else bad_type | b
-    date_text = F.try_variant_get(v, "$.date_time", "string")
+    date_text = F.try_variant_get(F.col("_s.date_time"), "$", "string")
     reason = (
         F.when(F.col("payload").isNull(), "null_payload")
-        .when(v.isNull() | ~is_object, "bad_json")
+        .when(F.col("_s").isNull() | F.col("_s._corrupt").isNotNull(), "bad_json")
         .when(missing, "missing_field")
         .when(bad_type, "bad_type")
         .when(parse_log_time(date_text).isNull(), "bad_time")
     )
-    return parsed.select(
-        "*",
-        reason.alias("reason"),
-        *[F.try_variant_get(v, f"$.{n}", t).alias(n) for n, t in FIELD_TYPES.items()],
-    ).drop("_v")
+    return compute_once(parsed, "reason", reason).drop("_t").select(
+        *events.columns,
+        "reason",
+        *[F.try_variant_get(F.col(f"_s.{n}"), "$", t).alias(n) for n, t in FIELD_TYPES.items()],
+    )
 
 
 def quarantined_events(events: DataFrame) -> DataFrame:

@@ -12,15 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftlens.functions.timetext import is_bad_time_text, parse_log_time
-from liftlens.operators.joins import broadcast_if_small
+from liftlens.operators.joins import broadcast_if_small, compute_once
 from liftlens.operators.studies import campaign_bridge, catalog_names, study_campaign_ids
 from liftlens.functions.timetext import format_log_time
 
 
 def with_impression_time(impression_logs: DataFrame) -> DataFrame:
-    return impression_logs.withColumn("imp_dt", parse_log_time("date_time")).withColumn(
-        "bad_time", is_bad_time_text("date_time", "imp_dt")
-    )
+    parsed = compute_once(impression_logs, "imp_dt", parse_log_time("date_time"))
+    return parsed.withColumn("bad_time", is_bad_time_text("date_time", "imp_dt"))
 
 
 def usable_impressions(impression_logs: DataFrame) -> DataFrame:

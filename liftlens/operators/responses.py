@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from liftlens.functions.timetext import is_bad_time_text, parse_log_time
-from liftlens.operators.joins import broadcast_if_small
+from liftlens.operators.joins import broadcast_if_small, compute_once
 from liftlens.operators.studies import chosen_study_rows
 
 ANSWER_COLUMNS = ["response_value", "response_name", "positive_response", "question"]
@@ -24,9 +24,8 @@ FIRST_RESPONSE_COLUMNS = ["measurement_study_id", "mock_ip_address", "response_d
 
 def with_response_time(survey_responses: DataFrame) -> DataFrame:
     """Add ``response_dt`` (parsed ``date_time``) and ``bad_time`` flags."""
-    return survey_responses.withColumn("response_dt", parse_log_time("date_time")).withColumn(
-        "bad_time", is_bad_time_text("date_time", "response_dt")
-    )
+    parsed = compute_once(survey_responses, "response_dt", parse_log_time("date_time"))
+    return parsed.withColumn("bad_time", is_bad_time_text("date_time", "response_dt"))
 
 
 def usable_responses(survey_responses: DataFrame) -> DataFrame:

@@ -46,11 +46,16 @@ CASES = [
     ("campaign_name_conflicts", quality.CAMPAIGN_NAME_CONFLICTS_SQL),
     ("answer_label_mismatches", quality.ANSWER_LABEL_MISMATCHES_SQL),
     ("ip_case_variants", quality.IP_CASE_VARIANTS_SQL),
+    ("validate_impression_logs", quality.VALIDATE_IMPRESSION_LOGS_SQL),
+    ("validate_survey_responses", quality.VALIDATE_SURVEY_RESPONSES_SQL),
+    ("dimension_integrity_report", None),
 ]
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, sf01, name, sql):
+    if sql is None:
+        pytest.skip("checked by hand-written rows")
     assert_same(getattr(jobs, name)(spark, sf01), sf01, sql)
 
 
