@@ -18,7 +18,12 @@ from liftlens.plans import core, delivery, exposure_windows, inference, lift_rep
 from liftlens.session import run_dir
 from liftlens.sources import sinks
 from liftlens.sources.schemas import LIFT_RESULTS, STUDY_CAMPAIGNS
+from liftlens.sources.streams import read_stream
 from liftlens.sources.tables import Inputs
+from liftlens.streaming import attribution as stream_attribution
+from liftlens.streaming import delivery as stream_delivery
+from liftlens.streaming import ingest
+from liftlens.streaming import responses as stream_responses
 
 log = logging.getLogger(__name__)
 
@@ -451,3 +456,58 @@ def validate_survey_responses(spark, data_dir):
     _, root = _workspace(spark, "validate-responses")
     return pipelines.validate_and_quarantine_responses(t.survey_responses, t.study_campaigns,
                                                        f"{root}/quarantine/survey_responses")
+
+
+# ------------------------------------------------------------ streaming
+
+def _ingest(spark, data_dir, label):
+    db, root = _workspace(spark, label)
+    log_table = f"{db}.impression_log"
+    stream = read_stream(spark, data_dir, "impression_events")
+    ingest.ingest_impression_stream(stream, log_table, f"{root}/impression_log", f"{db}.event_quarantine",
+                                    f"{root}/event_quarantine", f"{root}/_checkpoints/ingest")
+    return db, root, log_table
+
+
+def ingest_impression_stream(spark, data_dir):
+    _, _, log_table = _ingest(spark, data_dir, "ingest")
+    return ingest.ingested_impressions(spark, log_table)
+
+
+def hourly_delivery_stream(spark, data_dir):
+    db, root, _ = _ingest(spark, data_dir, "hourly-delivery")
+    ingested = spark.readStream.schema(ingest.INGESTED_SCHEMA).parquet(f"{root}/impression_log")
+    table = f"{db}.hourly_delivery"
+    stream_delivery.run_hourly_delivery(ingested, table, f"{root}/hourly_delivery", f"{root}/_checkpoints/hourly")
+    spark.sql(f"REFRESH TABLE {table}")
+    return spark.table(table)
+
+
+def late_arrival_report(spark, data_dir):
+    ingested = events.earliest_delivery(events.valid_events(_t(spark, data_dir).impression_events))
+    return delivery.late_arrival_report(ingested)
+
+
+def streaming_first_responses(spark, data_dir):
+    db, root = _workspace(spark, "stream-first-responses")
+    table = f"{db}.first_responses"
+    stream_responses.run_first_responses(read_stream(spark, data_dir, "survey_responses"), table,
+                                         f"{root}/first_responses", f"{root}/_checkpoints/first")
+    return stream_responses.read_first_responses(spark, table)
+
+
+def streaming_study_response_counts(spark, data_dir):
+    db, root = _workspace(spark, "stream-response-counts")
+    table = f"{db}.respondent_counts"
+    stream_responses.run_response_counts(read_stream(spark, data_dir, "survey_responses"), table,
+                                         f"{root}/respondent_counts", f"{root}/_checkpoints/counts")
+    spark.sql(f"REFRESH TABLE {table}")
+    return stream_responses.study_response_counts(spark.table(table))
+
+
+def continuous_lift_attribution(spark, data_dir):
+    db, root = _workspace(spark, "continuous-attribution")
+    stream_attribution.run_continuous_attribution(
+        read_stream(spark, data_dir, "survey_responses"), read_stream(spark, data_dir, "impression_logs"),
+        _t(spark, data_dir).study_campaigns, root, db)
+    return stream_attribution.current_attribution(spark, db)

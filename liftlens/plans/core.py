@@ -111,6 +111,9 @@ SELECT mock_ip_address, list_sort(list(t)) AS imp_times FROM (
 LIFT_RESULTS_ALL_STUDIES_SQL = f"""{LIFT}
 SELECT * FROM lift"""
 
+CONTINUOUS_LIFT_ATTRIBUTION_SQL = f"""{LIFT}
+SELECT * EXCLUDE (processed_at) FROM lift"""
+
 LIFT_RESULTS_FOR_STUDY_SQL = f"""{LIFT}
 SELECT * FROM lift WHERE measurement_study_id = 3"""
 

@@ -326,3 +326,89 @@ SELECT measurement_study_id, CAST(sum(n) AS BIGINT) AS responses, CAST(count(*)
        CAST(count(*) FILTER (WHERE n > 1) AS BIGINT) AS repeat_respondents,
        {rate("count(*) FILTER (WHERE n > 1)", "count(*)")} AS repeat_rate
 FROM p GROUP BY ALL"""
+
+
+def late_arrival_report(ingested: DataFrame) -> DataFrame:
+    """How late ingested events arrive, by event day and delay bucket.
+
+    ``ingested``: one row per event (its earliest valid delivery).  The delay
+    is the arrival time read as a UTC wall clock minus the event time.
+    """
+    from liftlens.functions.timetext import parse_log_time, utc_wall_clock
+
+    t = parse_log_time("date_time")
+    delay = ntz_micros(utc_wall_clock("received_at")) - ntz_micros(t)
+    minute = 60_000_000
+    bucket = (F.when(delay < minute, "<1m").when(delay < 60 * minute, "1-60m")
+              .when(delay < 1440 * minute, "1-24h").otherwise(">=24h"))
+    return ingested.groupBy(F.to_date(t).alias("event_day"), bucket.alias("delay_bucket")).agg(
+        F.count(F.lit(1)).alias("events"))
+
+
+_OBJ = "payload IS NOT NULL AND json_valid(payload) AND json_type(payload) = 'OBJECT'"
+
+
+def _jt(field: str) -> str:
+    return f"json_type(p, '$.{field}')"
+
+
+_INT_TYPES = "('UBIGINT', 'BIGINT')"
+_MISSING = " OR ".join(f"COALESCE({_jt(f)}, 'NULL') = 'NULL'" for f in ["event_id", "date_time", "mock_ip_address"])
+_BAD_TYPE = " OR ".join(
+    [f"COALESCE({_jt(f)}, 'NULL') NOT IN ('NULL', 'VARCHAR')"
+     for f in ["event_id", "ad_campaign_name", "date_time", "mock_ip_address"]]
+    + [f"COALESCE({_jt(f)}, 'NULL') NOT IN ('NULL', 'UBIGINT', 'BIGINT')" for f in ["ad_campaign_id", "ad_cost"]]
+    + [f"COALESCE({_jt(f)}, 'NULL') NOT IN ('NULL', 'BOOLEAN')" for f in ["is_imp", "ad_started", "ad_completed"]])
+
+_CLASSIFIED = f"""c AS (
+  SELECT *, CASE WHEN payload IS NULL THEN 'null_payload'
+                 WHEN p IS NULL THEN 'bad_json'
+                 WHEN {_MISSING} THEN 'missing_field'
+                 WHEN {_BAD_TYPE} THEN 'bad_type'
+                 WHEN {log_time("json_extract_string(p, '$.date_time')")} IS NULL THEN 'bad_time' END AS reason
+  FROM (SELECT *, CASE WHEN {_OBJ} THEN payload END AS p FROM impression_events))"""
+
+QUARANTINE_IMPRESSION_EVENTS_SQL = f"""WITH {_CLASSIFIED}
+SELECT delivery_id, received_at, payload, reason FROM c WHERE reason IS NOT NULL"""
+
+_INGESTED = f"""{_CLASSIFIED},
+v AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY json_extract_string(payload, '$.event_id')
+                                                  ORDER BY received_at, delivery_id) AS rn
+                     FROM c WHERE reason IS NULL) WHERE rn = 1),
+ingested AS (
+  SELECT json_extract_string(payload, '$.event_id') AS event_id,
+         CAST(json_extract_string(payload, '$.ad_campaign_id') AS BIGINT) AS ad_campaign_id,
+         json_extract_string(payload, '$.ad_campaign_name') AS ad_campaign_name,
+         json_extract_string(payload, '$.date_time') AS date_time,
+         json_extract_string(payload, '$.mock_ip_address') AS mock_ip_address,
+         CAST(json_extract_string(payload, '$.ad_cost') AS BIGINT) AS ad_cost,
+         CAST(json_extract_string(payload, '$.is_imp') AS BOOLEAN) AS is_imp,
+         CAST(json_extract_string(payload, '$.ad_started') AS BOOLEAN) AS ad_started,
+         CAST(json_extract_string(payload, '$.ad_completed') AS BOOLEAN) AS ad_completed,
+         received_at
+  FROM v)"""
+
+INGEST_IMPRESSION_STREAM_SQL = f"""WITH {_INGESTED}
+SELECT * FROM ingested"""
+
+HOURLY_DELIVERY_STREAM_SQL = f"""WITH {_INGESTED},
+h AS (SELECT *, date_trunc('hour', {log_time('date_time')}) AS window_start FROM ingested WHERE is_imp)
+SELECT ad_campaign_id, window_start, CAST(count(*) AS BIGINT) AS impressions,
+       CAST(count(*) FILTER (WHERE ad_started) AS BIGINT) AS starts,
+       CAST(count(*) FILTER (WHERE ad_completed) AS BIGINT) AS completions,
+       CAST(sum(ad_cost) AS BIGINT) AS ad_cost
+FROM h WHERE (received_at AT TIME ZONE 'UTC') <= window_start + INTERVAL 7 HOUR GROUP BY ALL"""
+
+LATE_ARRIVAL_REPORT_SQL = f"""WITH {_INGESTED},
+d AS (SELECT CAST({log_time('date_time')} AS DATE) AS event_day,
+             epoch_us(received_at AT TIME ZONE 'UTC') - epoch_us({log_time('date_time')}) AS us FROM ingested)
+SELECT event_day, CASE WHEN us < 60000000 THEN '<1m' WHEN us < 3600000000 THEN '1-60m'
+                       WHEN us < 86400000000 THEN '1-24h' ELSE '>=24h' END AS delay_bucket,
+       CAST(count(*) AS BIGINT) AS events
+FROM d GROUP BY ALL"""
+
+STREAMING_STUDY_RESPONSE_COUNTS_SQL = """
+SELECT measurement_study_id, CAST(count(*) AS BIGINT) AS responses,
+       CAST(count(DISTINCT mock_ip_address) AS BIGINT) AS respondents,
+       CAST(count(*) FILTER (WHERE positive_response) AS BIGINT) AS positives
+FROM survey_responses GROUP BY ALL"""
