@@ -14,7 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from liftlens.operators import attribution, events, impressions, responses, studies
-from liftlens.plans import core, delivery, exposure_windows, inference, lift_reports, pipelines, quality
+from liftlens.plans import core, delivery, exposure_windows, inference, lift_reports, models, pipelines, quality
 from liftlens.session import run_dir
 from liftlens.sources import sinks
 from liftlens.sources.schemas import LIFT_RESULTS, STUDY_CAMPAIGNS
@@ -511,3 +511,28 @@ def continuous_lift_attribution(spark, data_dir):
         read_stream(spark, data_dir, "survey_responses"), read_stream(spark, data_dir, "impression_logs"),
         _t(spark, data_dir).study_campaigns, root, db)
     return stream_attribution.current_attribution(spark, db)
+
+
+# ------------------------------------------------------------ models
+
+def positive_response_model(spark, data_dir):
+    """Train, save and apply the positive-answer model; one score per training row."""
+    t = _t(spark, data_dir)
+    _, root = _workspace(spark, "positive-response-model")
+    features = models.respondent_features(_lift(t), _qual(t)).checkpoint()
+    model, train = models.train_positive_response_model(features)
+    model.write().overwrite().save(f"{root}/model")
+    return models.score_respondents(model, train)
+
+
+def exposure_propensity_lift(spark, data_dir):
+    t = _t(spark, data_dir)
+    _workspace(spark, "propensity")
+    features = models.propensity_features(_lift(t), t.impression_logs, _qual(t)).checkpoint()
+    return models.exposure_propensity_lift(features)
+
+
+def viewer_segments(spark, data_dir):
+    _workspace(spark, "viewer-segments")
+    features = models.viewer_features(_t(spark, data_dir).impression_logs).checkpoint()
+    return models.viewer_segments(features)
