@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -183,15 +183,13 @@ def load_table(spark: SparkSession, source: str, schema: StructType, table: str,
     """Replace ``table`` with the rows of Parquet ``source``; returns the rows written.
 
     The file's own schema is checked against the declared one (names, order
-    and types) before anything is written; the copy is counted with an
-    observation on the write itself, so the data is read once.
+    and types) before anything is written.  The rows written are counted from
+    the new version's Parquet footers, which needs no pass over the data.
     """
     found = spark.read.parquet(source).schema
     want = [(f.name, f.dataType) for f in schema.fields]
     got = [(f.name, f.dataType) for f in found.fields]
     if got != want:
         raise SchemaMismatch(f"{source}: columns {got} differ from declared {want}")
-    obs = Observation(f"load-{uuid.uuid4().hex[:8]}")
-    df = spark.read.schema(schema).parquet(source).observe(obs, F.count(F.lit(1)).alias("rows"))
-    replace(df, table, root)
-    return int(obs.get["rows"])
+    version = replace(spark.read.schema(schema).parquet(source), table, root)
+    return spark.read.schema(schema).parquet(version).count()
