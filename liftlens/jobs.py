@@ -1,4 +1,4 @@
-"""Runnable jobs: one function per report or pipeline, taking ``(spark, data_dir)``.
+"""Runnable jobs: one function per report or table-writing job, taking ``(spark, data_dir)``.
 
 ``data_dir`` holds the input tables as ``<name>.parquet``.  Parameters take
 their documented defaults (study 3, run time 2026-02-01 00:00:00); the
@@ -14,7 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from liftlens.operators import attribution, events, impressions, responses, studies
-from liftlens.plans import core, delivery, exposure_windows, inference, lift_reports, models, pipelines, quality
+from liftlens.plans import core, delivery, exposure_windows, inference, lift_reports, models, table_writes, quality
 from liftlens.session import run_dir
 from liftlens.sources import sinks
 from liftlens.sources.schemas import LIFT_RESULTS, STUDY_CAMPAIGNS
@@ -349,7 +349,7 @@ def _workspace(spark: SparkSession, label: str):
 
 def _lift_table(spark, db, root):
     table = f"{db}.lift_results"
-    pipelines.ensure_lift_table(spark, table, f"{root}/lift_results")
+    table_writes.ensure_lift_table(spark, table, f"{root}/lift_results")
     return table
 
 
@@ -358,7 +358,7 @@ def lift_results_for_study(spark, data_dir):
     t = _t(spark, data_dir)
     db, root = _workspace(spark, "lift-results-for-study")
     table = _lift_table(spark, db, root)
-    pipelines.run_lift_results_for_study(t.study_campaigns, t.survey_responses, t.impression_logs, STUDY,
+    table_writes.run_lift_results_for_study(t.study_campaigns, t.survey_responses, t.impression_logs, STUDY,
                                          RUN_TIME, table, f"{root}/quarantine")
     return sinks.read_table(spark, table, LIFT_RESULTS)
 
@@ -367,7 +367,7 @@ def lift_results_all_studies(spark, data_dir):
     t = _t(spark, data_dir)
     db, root = _workspace(spark, "lift-results-all-studies")
     table = f"{db}.lift_results"
-    missing = pipelines.run_lift_results_all_studies(
+    missing = table_writes.run_lift_results_all_studies(
         t.study_campaigns, t.survey_responses, t.impression_logs, RUN_TIME, table,
         f"{root}/lift_results", f"{root}/quarantine")
     missing.write.parquet(f"{root}/missing_studies")
@@ -379,7 +379,7 @@ def append_lift_results_rerun(spark, data_dir):
     db, root = _workspace(spark, "append-rerun")
     table = _lift_table(spark, db, root)
     for study_id, at in [(3, "2026-02-01 00:00:00"), (1, "2026-02-01 01:00:00"), (3, "2026-02-01 02:00:00")]:
-        pipelines.run_lift_results_for_study(t.study_campaigns, t.survey_responses, t.impression_logs,
+        table_writes.run_lift_results_for_study(t.study_campaigns, t.survey_responses, t.impression_logs,
                                              study_id, at, table, f"{root}/quarantine")
     return sinks.read_table(spark, table, LIFT_RESULTS)
 
@@ -388,7 +388,7 @@ def rebuild_lift_results(spark, data_dir):
     t = _t(spark, data_dir)
     db, root = _workspace(spark, "rebuild")
     table = f"{db}.lift_results"
-    pipelines.run_lift_results_all_studies(t.study_campaigns, t.survey_responses, t.impression_logs, RUN_TIME,
+    table_writes.run_lift_results_all_studies(t.study_campaigns, t.survey_responses, t.impression_logs, RUN_TIME,
                                            table, f"{root}/lift_results", f"{root}/quarantine")
     return sinks.read_table(spark, table, LIFT_RESULTS)
 
@@ -397,12 +397,12 @@ def upsert_lift_results(spark, data_dir):
     t = _t(spark, data_dir)
     db, root = _workspace(spark, "upsert")
     table = f"{db}.lift_results"
-    pipelines.run_lift_results_all_studies(t.study_campaigns, t.survey_responses, t.impression_logs,
+    table_writes.run_lift_results_all_studies(t.study_campaigns, t.survey_responses, t.impression_logs,
                                            "2026-02-01 00:00:00", table, f"{root}/lift_results",
                                            f"{root}/quarantine")
     update = attribution.lift_results_for_study(t.study_campaigns, t.survey_responses, t.impression_logs,
                                                 STUDY, "2026-02-02 00:00:00")
-    sinks.merge_by_key(update, table, pipelines.LIFT_KEYS)
+    sinks.merge_by_key(update, table, table_writes.LIFT_KEYS)
     return sinks.read_table(spark, table, LIFT_RESULTS)
 
 
@@ -424,7 +424,7 @@ def preview_lift_results_csv(spark, data_dir):
     t = _t(spark, data_dir)
     db, root = _workspace(spark, "preview-csv")
     table = f"{db}.lift_results"
-    pipelines.run_lift_results_all_studies(t.study_campaigns, t.survey_responses, t.impression_logs, RUN_TIME,
+    table_writes.run_lift_results_all_studies(t.study_campaigns, t.survey_responses, t.impression_logs, RUN_TIME,
                                            table, f"{root}/lift_results", f"{root}/quarantine")
     sinks.export_csv(sinks.read_table(spark, table, LIFT_RESULTS), f"{root}/preview_csv", 500)
     return sinks.read_csv(spark, f"{root}/preview_csv", LIFT_RESULTS)
@@ -432,7 +432,7 @@ def preview_lift_results_csv(spark, data_dir):
 
 def load_input_tables(spark, data_dir):
     db, root = _workspace(spark, "load-inputs")
-    return pipelines.load_input_tables(spark, data_dir, db, f"{root}/inputs")
+    return table_writes.load_input_tables(spark, data_dir, db, f"{root}/inputs")
 
 
 def refresh_study_dimension(spark, data_dir):
@@ -440,21 +440,21 @@ def refresh_study_dimension(spark, data_dir):
     db, root = _workspace(spark, "refresh-dimension")
     table = f"{db}.study_campaigns"
     sinks.replace(t.study_campaigns, table, f"{root}/study_campaigns")
-    pipelines.refresh_study_dimension(t.study_setup, table, f"{root}/study_campaigns")
+    table_writes.refresh_study_dimension(t.study_setup, table, f"{root}/study_campaigns")
     return sinks.read_table(spark, table, STUDY_CAMPAIGNS)
 
 
 def validate_impression_logs(spark, data_dir):
     t = _t(spark, data_dir)
     _, root = _workspace(spark, "validate-impressions")
-    return pipelines.validate_and_quarantine_impressions(t.impression_logs, t.study_campaigns,
+    return table_writes.validate_and_quarantine_impressions(t.impression_logs, t.study_campaigns,
                                                          f"{root}/quarantine/impression_logs")
 
 
 def validate_survey_responses(spark, data_dir):
     t = _t(spark, data_dir)
     _, root = _workspace(spark, "validate-responses")
-    return pipelines.validate_and_quarantine_responses(t.survey_responses, t.study_campaigns,
+    return table_writes.validate_and_quarantine_responses(t.survey_responses, t.study_campaigns,
                                                        f"{root}/quarantine/survey_responses")
 
 

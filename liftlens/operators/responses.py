@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from liftlens.functions.timetext import is_bad_time_text, parse_log_time
 from liftlens.operators.joins import broadcast_if_small, compute_once
 from liftlens.operators.studies import chosen_study_rows
+from liftlens.operators.windows import ranked_within
 
 ANSWER_COLUMNS = ["response_value", "response_name", "positive_response", "question"]
 ORDER_COLUMNS = ["response_dt", *ANSWER_COLUMNS]
@@ -41,16 +41,15 @@ def rejected_responses(survey_responses: DataFrame) -> DataFrame:
 def ranked_responses(survey_responses: DataFrame, study_id: int) -> DataFrame:
     """Number one study's answers per address in first-answer order.
 
-    This keeps every row, so it needs a full window sort per address; the
-    deduplicated set itself comes from :func:`first_responses`, which never
-    sorts a whole group.
+    Every row is kept, so ranks are computed per (address, hour of answer)
+    and offset by the address's earlier answers, which keeps a very busy
+    address from landing in one task.  The deduplicated set itself comes
+    from :func:`first_responses`, which never sorts a group.
     """
-    w = Window.partitionBy("mock_ip_address").orderBy(*[F.col(c).asc_nulls_first() for c in ORDER_COLUMNS])
-    return (
-        usable_responses(survey_responses.where(F.col("measurement_study_id") == F.lit(study_id)))
-        .select(*FIRST_RESPONSE_COLUMNS)
-        .withColumn("entry_ranking", F.row_number().over(w))
-    )
+    rows = usable_responses(survey_responses.where(F.col("measurement_study_id") == F.lit(study_id)))
+    order = [F.col(c).asc_nulls_first() for c in ORDER_COLUMNS]
+    return ranked_within(rows.select(*FIRST_RESPONSE_COLUMNS), "mock_ip_address", "response_dt", order,
+                         "entry_ranking").select(*FIRST_RESPONSE_COLUMNS, "entry_ranking")
 
 
 def first_responses(survey_responses: DataFrame) -> DataFrame:

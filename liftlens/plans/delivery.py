@@ -17,6 +17,7 @@ from liftlens.functions.timetext import ntz_micros
 from liftlens.operators.impressions import usable_impressions
 from liftlens.operators.joins import broadcast_if_small
 from liftlens.operators.responses import usable_responses
+from liftlens.operators.windows import sessionize
 from liftlens.plans.sqltext import CHOSEN_STUDIES, QUALIFYING, log_time, rate, usable
 
 IP = "mock_ip_address"
@@ -167,13 +168,14 @@ def top_ips_by_impressions(impression_logs: DataFrame, top: int = 100) -> DataFr
 
 
 def viewing_sessions(impression_logs: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Split each address's impressions into sessions at gaps above ``gap_minutes``."""
+    """Split each address's impressions into sessions at gaps above ``gap_minutes``.
+
+    Sessionising runs per (address, hour) with state carried between hours,
+    so a gateway address is spread over many tasks; the per-session totals
+    are then partial aggregations.
+    """
     rows = _timed(impression_logs).where(F.col(IP).isNotNull())
-    w = Window.partitionBy(IP).orderBy("imp_dt")
-    gap = ntz_micros("imp_dt") - ntz_micros(F.lag("imp_dt").over(w))
-    starts = rows.withColumn("_start", F.when(gap.isNull() | (gap > gap_minutes * 60_000_000), F.col("imp_dt")))
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sessions = starts.withColumn("session_start", F.max("_start").over(running))
+    sessions = sessionize(rows, IP, "imp_dt", gap_minutes * 60_000_000)
     return sessions.groupBy(IP, "session_start").agg(
         F.max("imp_dt").alias("session_end"),
         F.count(F.lit(1)).alias("impressions"),

@@ -1,6 +1,6 @@
-"""Write-side pipelines: building, loading and maintaining the tables.
+"""Write-side jobs: building, loading and maintaining the tables.
 
-Each pipeline computes its rows with the operators, writes them with one of
+Each job computes its rows with the operators, writes them with one of
 the sink modes and leaves invalid input rows in a quarantine folder, so no
 row is silently dropped: a row either reaches a result or is set aside with
 the reason it could not be used.

@@ -6,7 +6,7 @@ import pytest
 
 from liftlens import jobs
 from liftlens.operators import attribution
-from liftlens.plans import core, pipelines
+from liftlens.plans import core, table_writes
 from liftlens.plans.sqltext import LIFT
 from liftlens.sources import sinks
 from liftlens.sources.schemas import IMPRESSION_LOGS, LIFT_RESULTS
@@ -38,7 +38,7 @@ def test_rebuild_twice_leaves_one_copy(spark, sf01):
     db, root = jobs._workspace(spark, "rebuild-twice")
     table = f"{db}.lift_results"
     for _ in range(2):
-        pipelines.run_lift_results_all_studies(t.study_campaigns, t.survey_responses, t.impression_logs,
+        table_writes.run_lift_results_all_studies(t.study_campaigns, t.survey_responses, t.impression_logs,
                                                jobs.RUN_TIME, table, f"{root}/lift", f"{root}/q")
     assert_same(sinks.read_table(spark, table, LIFT_RESULTS), sf01, core.LIFT_RESULTS_ALL_STUDIES_SQL)
 
@@ -53,13 +53,13 @@ def test_merge_twice_is_a_no_op(spark, sf01):
     t = Inputs(spark, sf01)
     db, root = jobs._workspace(spark, "merge-twice")
     table = f"{db}.lift_results"
-    pipelines.run_lift_results_all_studies(t.study_campaigns, t.survey_responses, t.impression_logs,
+    table_writes.run_lift_results_all_studies(t.study_campaigns, t.survey_responses, t.impression_logs,
                                            jobs.RUN_TIME, table, f"{root}/lift", f"{root}/q")
     update = attribution.lift_results_for_study(t.study_campaigns, t.survey_responses, t.impression_logs,
                                                 3, "2026-02-02 00:00:00")
-    sinks.merge_by_key(update, table, pipelines.LIFT_KEYS)
+    sinks.merge_by_key(update, table, table_writes.LIFT_KEYS)
     first = rows_of_spark(sinks.read_table(spark, table, LIFT_RESULTS))
-    sinks.merge_by_key(update, table, pipelines.LIFT_KEYS)
+    sinks.merge_by_key(update, table, table_writes.LIFT_KEYS)
     assert rows_of_spark(sinks.read_table(spark, table, LIFT_RESULTS)) == first
 
 
