@@ -7,18 +7,26 @@ bucket) instead, and carry what a bucket needs from earlier buckets (row
 counts, the last time seen, the last session start) through a small
 per-bucket summary, whose window per address is bounded by the time span of
 the data, not by its rows.  The results are exact.
+
+The rows are shuffled once: the summary is aggregated from the windowed rows,
+which are already partitioned by (address, bucket), and joined back on keys
+that are never NULL, so the join reuses that partitioning and only the small
+summary moves.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
 
 from liftlens.functions.timetext import ntz_micros
 
 # NULL times sort before every bucket
 _NULL_BUCKET = -(2 ** 62)
 HOUR_MICROS = 3_600_000_000
+# partition keys: the key with NULL replaced, a NULL flag, and the bucket
+_KEYS = ["_kc", "_kn", "_b"]
 
 
 def time_bucket(ts, bucket_micros: int = HOUR_MICROS):
@@ -26,9 +34,22 @@ def time_bucket(ts, bucket_micros: int = HOUR_MICROS):
     return F.when(ts.isNull(), F.lit(_NULL_BUCKET)).otherwise(F.floor(ntz_micros(ts) / F.lit(bucket_micros)))
 
 
-def _join_buckets(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
-    s = summary.withColumnRenamed(key, "_k").withColumnRenamed("_b", "_sb")
-    return rows.join(s, rows[key].eqNullSafe(s["_k"]) & (rows["_b"] == s["_sb"])).drop("_k", "_sb")
+def _with_keys(df: DataFrame, key: str, ts: str, bucket_micros: int) -> DataFrame:
+    """Add non-NULL partition keys: a NULL key becomes (default, true), others (key, false)."""
+    dtype = df.schema[key].dataType
+    if isinstance(dtype, StringType):
+        default = F.lit("")
+    elif isinstance(dtype, NumericType):
+        default = F.lit(0).cast(dtype)
+    else:
+        raise TypeError(f"unsupported key type {dtype.simpleString()} for {key}")
+    k = F.col(key)
+    return df.select("*", F.coalesce(k, default).alias("_kc"), k.isNull().alias("_kn"),
+                     time_bucket(ts, bucket_micros).alias("_b"))
+
+
+def _per_key():
+    return Window.partitionBy("_kc", "_kn").orderBy("_b")
 
 
 def ranked_within(df: DataFrame, key: str, ts: str, order, rank_col: str,
@@ -37,39 +58,42 @@ def ranked_within(df: DataFrame, key: str, ts: str, order, rank_col: str,
 
     Rank = rank inside the (key, bucket) partition + rows of the key's earlier buckets.
     """
-    rows = df.withColumn("_b", time_bucket(ts, bucket_micros))
-    inside = rows.withColumn("_r", F.row_number().over(Window.partitionBy(key, "_b").orderBy(*order)))
-    before = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    summary = (rows.groupBy(F.col(key).alias("_k"), "_b").agg(F.count(F.lit(1)).alias("_n"))
-               .withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-               .withColumnRenamed("_k", key))
-    return (_join_buckets(inside, summary, key)
-            .withColumn(rank_col, (F.col("_r") + F.col("_off")).cast("int")).drop("_r", "_off", "_b"))
+    inside = (_with_keys(df, key, ts, bucket_micros)
+              .withColumn("_r", F.row_number().over(Window.partitionBy(*_KEYS).orderBy(*order))))
+    before = _per_key().rowsBetween(Window.unboundedPreceding, -1)
+    summary = (inside.groupBy(*_KEYS).agg(F.count(F.lit(1)).alias("_n"))
+               .select(*_KEYS, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off")))
+    return (inside.join(summary, _KEYS)
+            .withColumn(rank_col, (F.col("_r") + F.col("_off")).cast("int"))
+            .drop("_r", "_off", *_KEYS))
 
 
 def sessionize(df: DataFrame, key: str, ts: str, gap_micros: int, bucket_micros: int = HOUR_MICROS) -> DataFrame:
     """Add ``session_start``: a session is a maximal run with gaps of at most ``gap_micros``.
 
-    ``ts`` must be non-NULL.  Within a bucket, the previous time and the last
-    session start come from the row window; for a bucket's first rows they
-    come from the latest earlier bucket of the same key.
+    ``ts`` must be non-NULL.  Starts after a row of the same bucket are found
+    by the row window; whether a bucket's first row starts a session, and
+    which start its rows inherit otherwise, come from the latest earlier
+    bucket of the same key.
     """
-    rows = df.withColumn("_b", time_bucket(ts, bucket_micros))
     t = F.col(ts)
-    per_bucket = Window.partitionBy(key, "_b").orderBy(ts)
-    rows = rows.withColumn("_prev", F.lag(t).over(per_bucket))
-    across = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    bucket_last = (rows.groupBy(F.col(key).alias("_k"), "_b").agg(F.max(ts).alias("_last"))
-                   .withColumn("_carry_prev", F.last("_last", ignorenulls=True).over(across)))
-    rows = _join_buckets(rows, bucket_last.drop("_last").withColumnRenamed("_k", key), key)
-    prev = F.coalesce(F.col("_prev"), F.col("_carry_prev"))
-    starts = rows.withColumn("_start", F.when(prev.isNull() | (ntz_micros(t) - ntz_micros(prev) > gap_micros), t))
+    per_bucket = Window.partitionBy(*_KEYS).orderBy(ts)
     # a RANGE frame includes rows with the same time, so ties all see a start at that time
     running = per_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    starts = starts.withColumn("_start_so_far", F.max("_start").over(running))
-    bucket_start = (starts.groupBy(F.col(key).alias("_k"), "_b").agg(F.max("_start").alias("_bs"))
-                    .withColumn("_carry_start", F.last("_bs", ignorenulls=True).over(across))
-                    .drop("_bs").withColumnRenamed("_k", key))
-    return (_join_buckets(starts, bucket_start, key)
-            .withColumn("session_start", F.coalesce("_start_so_far", "_carry_start"))
-            .drop("_b", "_prev", "_carry_prev", "_start", "_start_so_far", "_carry_start"))
+    gap = ntz_micros(t) - ntz_micros(F.lag(t).over(per_bucket))
+    rows = (_with_keys(df, key, ts, bucket_micros)
+            .withColumn("_inner", F.when(gap > gap_micros, t))
+            .withColumn("_inner_so_far", F.max("_inner").over(running)))
+    buckets = rows.groupBy(*_KEYS).agg(F.min(ts).alias("_first"), F.max(ts).alias("_last"),
+                                       F.max("_inner").alias("_last_inner"))
+    prev_last = F.lag("_last").over(_per_key())
+    first_starts = prev_last.isNull() | (ntz_micros("_first") - ntz_micros(prev_last) > gap_micros)
+    buckets = buckets.withColumn("_opens", F.when(first_starts, F.col("_first")))
+    earlier = _per_key().rowsBetween(Window.unboundedPreceding, -1)
+    summary = buckets.select(
+        *_KEYS,
+        F.coalesce("_opens", F.last(F.coalesce("_last_inner", "_opens"), ignorenulls=True).over(earlier))
+        .alias("_bucket_start"))
+    return (rows.join(summary, _KEYS)
+            .withColumn("session_start", F.coalesce("_inner_so_far", "_bucket_start"))
+            .drop("_inner", "_inner_so_far", "_bucket_start", *_KEYS))
