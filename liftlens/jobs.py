@@ -155,6 +155,10 @@ def lift_by_recency(spark, data_dir):
     return lift_reports.lift_by_recency(_lift(_t(spark, data_dir)))
 
 
+def study_lift_by_daypart(spark, data_dir):
+    return lift_reports.study_lift_by_daypart(_lift(_t(spark, data_dir)))
+
+
 def response_distribution(spark, data_dir):
     return lift_reports.response_distribution(_lift(_t(spark, data_dir)))
 
@@ -291,6 +295,11 @@ def campaign_overlap(spark, data_dir):
     return delivery.campaign_overlap(t.impression_logs, studies.chosen_study_rows(t.study_campaigns))
 
 
+def campaign_incremental_reach(spark, data_dir):
+    t = _t(spark, data_dir)
+    return delivery.campaign_incremental_reach(t.impression_logs, studies.chosen_study_rows(t.study_campaigns))
+
+
 def top_ips_by_impressions(spark, data_dir):
     return delivery.top_ips_by_impressions(_t(spark, data_dir).impression_logs)
 

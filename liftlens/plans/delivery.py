@@ -120,22 +120,37 @@ def approx_frequency_quantiles(stats: DataFrame, accuracy: int = 10_000) -> Data
     )
 
 
-def campaign_overlap(impression_logs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Audience overlap of every pair of campaigns within a study.
+def _study_campaign_ids(chosen: DataFrame) -> DataFrame:
+    """Each chosen study's distinct non-NULL campaign ids, sorted: ``study_id, ids``."""
+    ids = F.array_sort(F.array_distinct(F.filter("campaign_id_array", lambda x: x.isNotNull())))
+    return chosen.select("study_id", ids.alias("ids"))
+
+
+def _audience_combos(impression_logs: DataFrame, study_ids: DataFrame) -> DataFrame:
+    """How many addresses saw exactly each set of a study's campaigns: ``study_id, combo, n``.
 
     Each (study, address) is reduced to the sorted set of the study's
-    campaigns it saw; the sets are counted, and every campaign pair of the
-    study (taken from the small dimension) sums the counts of the sets that
-    hold it.  Work grows with the audience, never with pairs per address.
+    campaigns it saw (at most the study's campaign count, whatever the
+    address's traffic; partial aggregation merges it per task), and the sets
+    are counted.  The result is bounded by the distinct sets, not the audience.
     """
-    ids = F.array_sort(F.array_distinct(F.filter("campaign_id_array", lambda x: x.isNotNull())))
-    study_ids = chosen.select("study_id", ids.alias("ids"))
     bridge = broadcast_if_small(study_ids.select("study_id", F.explode("ids").alias(CAMPAIGN)))
-    seen = (
+    return (
         _reached_rows(impression_logs).select(CAMPAIGN, IP).join(bridge, CAMPAIGN)
         .groupBy("study_id", IP).agg(F.array_sort(F.collect_set(CAMPAIGN)).alias("combo"))
         .groupBy("study_id", "combo").agg(F.count(F.lit(1)).alias("n"))
     )
+
+
+def campaign_overlap(impression_logs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Audience overlap of every pair of campaigns within a study.
+
+    Every campaign pair of the study (taken from the small dimension) sums
+    the counts of the audience sets that hold it.  Work grows with the
+    audience, never with pairs per address.
+    """
+    study_ids = _study_campaign_ids(chosen)
+    seen = _audience_combos(impression_logs, study_ids)
     pairs = study_ids.select(
         "study_id",
         F.explode(F.flatten(F.transform("ids", lambda a: F.transform(
@@ -154,6 +169,47 @@ def campaign_overlap(impression_logs: DataFrame, chosen: DataFrame) -> DataFrame
     )
 
 
+def campaign_incremental_reach(impression_logs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Reach each campaign adds beyond the other campaigns of its study.
+
+    Per study and campaign: ``reach`` (addresses with a real impression of
+    the campaign), ``exclusive_reach`` (those reached by no other campaign of
+    the study, so the study would lose them without this campaign),
+    ``study_reach`` (addresses reached by any of its campaigns) and
+    ``incremental_share`` = exclusive / study reach.  Exact distinct counts:
+    the audience sets are exploded into their campaigns, so each address
+    counts once per campaign it saw.  Campaigns that reached nobody get zeros.
+    """
+    study_ids = _study_campaign_ids(chosen)
+    combos = _audience_combos(impression_logs, study_ids)
+    # One pass over the sets: each set also yields a NULL-campaign row, whose
+    # sum is the study's reach; the result has one row per (study, campaign).
+    members = F.concat(F.col("combo"), F.array(F.lit(None).cast("long")))
+    counts = (
+        combos.select("study_id", F.explode(members).alias(CAMPAIGN), "n", (F.size("combo") == 1).alias("only"))
+        .groupBy("study_id", CAMPAIGN)
+        .agg(F.sum("n").alias("reach"), F.sum(F.when(F.col("only"), F.col("n"))).alias("exclusive_reach"))
+    )
+    # Every campaign of the study plus its NULL total row, matched null-safely.
+    slots = study_ids.select("study_id", F.explode(F.concat("ids", F.array(F.lit(None).cast("long")))).alias(CAMPAIGN))
+    cond = (slots["study_id"] == counts["study_id"]) & slots[CAMPAIGN].eqNullSafe(counts[CAMPAIGN])
+    zero = F.lit(0)
+    study_total = F.max(F.when(slots[CAMPAIGN].isNull(), counts["reach"])).over(Window.partitionBy(slots["study_id"]))
+    return (
+        slots.join(counts, cond, "left")
+        .select(slots["study_id"], slots[CAMPAIGN], counts["reach"], counts["exclusive_reach"],
+                study_total.alias("study_reach"))
+        .where(F.col(CAMPAIGN).isNotNull())
+        .select(
+            "study_id", CAMPAIGN,
+            F.coalesce("reach", zero).cast("long").alias("reach"),
+            F.coalesce("exclusive_reach", zero).cast("long").alias("exclusive_reach"),
+            F.coalesce("study_reach", zero).cast("long").alias("study_reach"),
+        )
+        .withColumn("incremental_share", ratio("exclusive_reach", "study_reach"))
+    )
+
+
 def top_ips_by_impressions(impression_logs: DataFrame, top: int = 100) -> DataFrame:
     """The ``top`` busiest addresses; the per-partition top-k keeps the final sort tiny."""
     per_ip = _reached_rows(impression_logs).groupBy(IP).agg(
@@ -286,6 +342,23 @@ SELECT p.study_id, p.campaign_a, p.campaign_b,
     AS reach_both
 FROM pairs p"""
 
+CAMPAIGN_INCREMENTAL_REACH_SQL = f"""WITH {CHOSEN_STUDIES},
+reach AS (SELECT DISTINCT b.study_id, i.ad_campaign_id, i.mock_ip_address FROM impression_logs i
+          JOIN bridge b ON i.ad_campaign_id = b.ad_campaign_id
+          WHERE i.is_imp AND i.mock_ip_address IS NOT NULL),
+k AS (SELECT study_id, mock_ip_address, count(*) AS campaigns FROM reach GROUP BY ALL),
+s AS (SELECT study_id, count(*) AS study_reach FROM k GROUP BY ALL),
+c AS (SELECT b.study_id, b.ad_campaign_id, CAST(count(r.mock_ip_address) AS BIGINT) AS reach,
+             CAST(count(r.mock_ip_address) FILTER (WHERE k.campaigns = 1) AS BIGINT) AS exclusive_reach
+      FROM bridge b
+      LEFT JOIN reach r ON r.study_id = b.study_id AND r.ad_campaign_id = b.ad_campaign_id
+      LEFT JOIN k ON k.study_id = r.study_id AND k.mock_ip_address = r.mock_ip_address
+      GROUP BY ALL)
+SELECT c.study_id, c.ad_campaign_id, reach, exclusive_reach,
+       CAST(COALESCE(s.study_reach, 0) AS BIGINT) AS study_reach,
+       {rate('exclusive_reach', 's.study_reach')} AS incremental_share
+FROM c LEFT JOIN s ON c.study_id = s.study_id"""
+
 TOP_IPS_BY_IMPRESSIONS_SQL = """
 WITH p AS (SELECT mock_ip_address, CAST(count(*) AS BIGINT) AS impressions,
                   CAST(count(DISTINCT ad_campaign_id) AS BIGINT) AS campaigns,

@@ -107,6 +107,41 @@ def lift_by_recency(lift: DataFrame) -> DataFrame:
     return _bucketed_rate(lift.where(_exposed()), bucket)
 
 
+# Hour bands of the day used to split exposed respondents by when they were first reached.
+DAYPARTS = [("night", 0, 5), ("morning", 6, 11), ("afternoon", 12, 17), ("evening", 18, 23)]
+
+
+def daypart(ts) -> "F.Column":
+    """Name of the :data:`DAYPARTS` band holding the hour of ``ts``; NULL for a NULL time."""
+    hour = F.hour(ts)
+    band = None
+    for name, first, last in DAYPARTS:
+        cond = hour.between(first, last)
+        band = F.when(cond, name) if band is None else band.when(cond, name)
+    return band
+
+
+def study_lift_by_daypart(lift: DataFrame) -> DataFrame:
+    """Lift per study and daypart of the first qualifying exposure.
+
+    Exposed respondents are split by the hour band of ``first_imp_dt``; each
+    band is compared with the study's whole control group, which has no
+    exposure time to split by.  One aggregation yields both the band cells
+    and the control cell (daypart NULL); the two reads of it are a few rows
+    per study, joined without touching ``lift_results`` again.
+    """
+    band = F.when(_exposed(), daypart(F.col("first_imp_dt")))
+    cells = lift.groupBy(STUDY, band.alias("daypart")).agg(
+        F.count(F.lit(1)).alias("respondents"), positive_rate().alias("rate"))
+    control = cells.where(F.col("daypart").isNull()).select(
+        STUDY, F.col("respondents").alias("control_respondents"), F.col("rate").alias("control_rate"))
+    exposed = cells.where(F.col("daypart").isNotNull()).select(
+        STUDY, "daypart", F.col("respondents").alias("exposed_respondents"), F.col("rate").alias("exposed_rate"))
+    return exposed.join(control, STUDY, "left").select(
+        STUDY, "daypart", "exposed_respondents", "exposed_rate", "control_respondents", "control_rate",
+        *_lift_columns())
+
+
 def response_distribution(lift: DataFrame) -> DataFrame:
     counts = lift.groupBy(STUDY, "exposed", "response_value").agg(F.count(F.lit(1)).alias("respondents"))
     group = Window.partitionBy(STUDY, "exposed")
@@ -341,3 +376,18 @@ SELECT p.measurement_study_id, CAST(COALESCE(v.reached_viewers, 0) AS BIGINT) AS
        {rate('reached_respondents', 'v.reached_viewers')} AS coverage,
        CAST(respondents - reached_respondents AS BIGINT) AS never_reached
 FROM p LEFT JOIN v ON p.measurement_study_id = v.measurement_study_id"""
+
+STUDY_LIFT_BY_DAYPART_SQL = f"""{LIFT}, cells AS (
+  SELECT measurement_study_id,
+         CASE WHEN NOT exposed THEN NULL
+              WHEN hour(first_imp_dt) BETWEEN 0 AND 5 THEN 'night'
+              WHEN hour(first_imp_dt) BETWEEN 6 AND 11 THEN 'morning'
+              WHEN hour(first_imp_dt) BETWEEN 12 AND 17 THEN 'afternoon'
+              WHEN hour(first_imp_dt) BETWEEN 18 AND 23 THEN 'evening' END AS daypart,
+         CAST(count(*) AS BIGINT) AS respondents, {sql_rate()} AS rate
+  FROM lift GROUP BY ALL)
+SELECT e.measurement_study_id, e.daypart, e.respondents AS exposed_respondents, e.rate AS exposed_rate,
+       c.respondents AS control_respondents, c.rate AS control_rate,
+       e.rate - c.rate AS absolute_lift, (e.rate - c.rate) / NULLIF(c.rate, 0) AS relative_lift
+FROM cells e LEFT JOIN cells c ON c.measurement_study_id = e.measurement_study_id AND c.daypart IS NULL
+WHERE e.daypart IS NOT NULL"""

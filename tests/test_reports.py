@@ -15,6 +15,7 @@ CASES = [
     ("study_lift_summary", lift_reports.STUDY_LIFT_SUMMARY_SQL),
     ("lift_by_frequency_bucket", lift_reports.LIFT_BY_FREQUENCY_BUCKET_SQL),
     ("lift_by_recency", lift_reports.LIFT_BY_RECENCY_SQL),
+    ("study_lift_by_daypart", lift_reports.STUDY_LIFT_BY_DAYPART_SQL),
     ("response_distribution", lift_reports.RESPONSE_DISTRIBUTION_SQL),
     ("cross_study_exposure", lift_reports.CROSS_STUDY_EXPOSURE_SQL),
     ("study_lift_trend", lift_reports.STUDY_LIFT_TREND_SQL),
@@ -37,6 +38,7 @@ CASES = [
     ("cumulative_campaign_reach", delivery.CUMULATIVE_CAMPAIGN_REACH_SQL),
     ("frequency_distribution", delivery.FREQUENCY_DISTRIBUTION_SQL),
     ("campaign_overlap", delivery.CAMPAIGN_OVERLAP_SQL),
+    ("campaign_incremental_reach", delivery.CAMPAIGN_INCREMENTAL_REACH_SQL),
     ("top_ips_by_impressions", delivery.TOP_IPS_BY_IMPRESSIONS_SQL),
     ("viewing_sessions", delivery.VIEWING_SESSIONS_SQL),
     ("orphan_campaign_impressions", delivery.ORPHAN_CAMPAIGN_IMPRESSIONS_SQL),
@@ -68,3 +70,60 @@ def test_significance_z_and_p_value(spark, sf01):
             assert p is None
         else:
             assert p == pytest.approx(math.erfc(abs(z) / math.sqrt(2)), abs=1e-6)
+
+
+def test_incremental_reach_on_built_rows(spark):
+    from liftlens.operators.studies import chosen_study_rows
+    from liftlens.sources.schemas import IMPRESSION_LOGS, STUDY_CAMPAIGNS
+
+    dims = spark.createDataFrame([
+        (1, "s1", "q", "{}", "{}", [101, 102, 103, None, 101]),
+        (2, "s2", "q", "{}", "{}", [102]),
+    ], STUDY_CAMPAIGNS)
+    t = "12/01/2025 10:00:00"
+    imps = spark.createDataFrame([
+        (101, "x", t, "a", 1, True, True, True),
+        (101, "x", t, "a", 1, True, True, True),  # repeated row
+        (102, "x", t, "a", 1, True, True, True),
+        (101, "x", t, "b", 1, True, True, True),
+        (102, "x", None, "c", 1, True, True, True),
+        (103, "x", t, None, 1, True, True, True),  # no address: reaches nobody
+        (103, "x", t, "d", 1, False, False, False),  # not a real impression
+        (999, "x", t, "e", 1, True, True, True),  # campaign of no study
+    ], IMPRESSION_LOGS)
+    got = {(r.study_id, r.ad_campaign_id): (r.reach, r.exclusive_reach, r.study_reach, r.incremental_share)
+           for r in delivery.campaign_incremental_reach(imps, chosen_study_rows(dims)).collect()}
+    assert got == {
+        (1, 101): (2, 1, 3, 1 / 3),
+        (1, 102): (2, 1, 3, 1 / 3),
+        (1, 103): (0, 0, 3, 0.0),
+        (2, 102): (2, 2, 2, 1.0),
+    }
+
+
+def test_daypart_lift_band_edges_and_missing_control(spark):
+    import datetime as dt
+
+    from liftlens.sources.schemas import LIFT_RESULTS
+
+    def row(study, hour_minute, positive, exposed=True):
+        first = None if hour_minute is None else dt.datetime(2025, 12, 1, *hour_minute)
+        return (study, "ip", dt.datetime(2025, 12, 2), 1, "a", positive, "q", first, 1, 1, exposed,
+                dt.datetime(2026, 2, 1))
+
+    lift = spark.createDataFrame([
+        row(1, (5, 59), True), row(1, (6, 0), False), row(1, (17, 59), True),
+        row(1, (18, 0), True), row(1, (23, 59), False), row(1, (18, 30), None),
+        row(1, None, True, False), row(1, None, False, False), row(1, None, None, False),
+        row(2, (0, 0), True),
+    ], LIFT_RESULTS)
+    got = {(r.measurement_study_id, r.daypart): (r.exposed_respondents, r.exposed_rate, r.control_respondents,
+                                                 r.control_rate, r.absolute_lift, r.relative_lift)
+           for r in lift_reports.study_lift_by_daypart(lift).collect()}
+    assert got == {
+        (1, "night"): (1, 1.0, 3, 0.5, 0.5, 1.0),
+        (1, "morning"): (1, 0.0, 3, 0.5, -0.5, -1.0),
+        (1, "afternoon"): (1, 1.0, 3, 0.5, 0.5, 1.0),
+        (1, "evening"): (3, 0.5, 3, 0.5, 0.0, 0.0),
+        (2, "night"): (1, 1.0, None, None, None, None),
+    }
