@@ -127,17 +127,20 @@ def study_lift_by_daypart(lift: DataFrame) -> DataFrame:
     Exposed respondents are split by the hour band of ``first_imp_dt``; each
     band is compared with the study's whole control group, which has no
     exposure time to split by.  One aggregation yields both the band cells
-    and the control cell (daypart NULL); the two reads of it are a few rows
-    per study, joined without touching ``lift_results`` again.
+    and the control cell (daypart NULL); a window over each study's few cells
+    hands the control figures to the band rows.
     """
     band = F.when(_exposed(), daypart(F.col("first_imp_dt")))
     cells = lift.groupBy(STUDY, band.alias("daypart")).agg(
         F.count(F.lit(1)).alias("respondents"), positive_rate().alias("rate"))
-    control = cells.where(F.col("daypart").isNull()).select(
-        STUDY, F.col("respondents").alias("control_respondents"), F.col("rate").alias("control_rate"))
-    exposed = cells.where(F.col("daypart").isNotNull()).select(
-        STUDY, "daypart", F.col("respondents").alias("exposed_respondents"), F.col("rate").alias("exposed_rate"))
-    return exposed.join(control, STUDY, "left").select(
+    study = Window.partitionBy(STUDY)
+    is_control = F.col("daypart").isNull()
+    return cells.select(
+        STUDY, "daypart",
+        F.col("respondents").alias("exposed_respondents"), F.col("rate").alias("exposed_rate"),
+        F.max(F.when(is_control, F.col("respondents"))).over(study).alias("control_respondents"),
+        F.max(F.when(is_control, F.col("rate"))).over(study).alias("control_rate"),
+    ).where(~is_control).select(
         STUDY, "daypart", "exposed_respondents", "exposed_rate", "control_respondents", "control_rate",
         *_lift_columns())
 
