@@ -2,7 +2,8 @@
 
 Jobs that write tables or run streams need a folder every executor can
 reach.  They use a fresh subfolder of the folder named by the session's
-``spark.checkpoint.dir``, which a cluster points at shared storage.
+``spark.checkpoint.dir``, which a cluster points at shared storage, or else of
+the warehouse folder.
 """
 
 from __future__ import annotations
@@ -24,12 +25,10 @@ RECOMMENDED_CONF = {
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; jobs that write require it to be set."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    """The session's checkpoint folder, or one in its warehouse folder, which executors share as well."""
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder for this job")
+        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_work"
     return path.rstrip("/")
 
 
