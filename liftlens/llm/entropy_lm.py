@@ -2,7 +2,7 @@
 
 The next word is predicted in two steps: its class, then the word within the class.  Both are softmaxes
 over weights that are added up for hashed features: the previous word, the two previous words, and the
-word before the previous one (a skip).  The 4,032 most frequent words have classes of 64 words each; all
+word before the previous one (a skip).  The 992 most frequent words have classes of 32 words each; all
 others form one class, in which a word is as likely as its count says, plus one.
 
 Training goes through all documents.  In each round every task starts from the broadcast weights and makes
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from liftlens.llm.storage import written
 
-CLASSES = SLOTS = 64
+CLASSES = SLOTS = 32
 TABLE_WORDS = 300_000
 BITS = 13
 ROUNDS = 2
@@ -160,13 +160,16 @@ def _softmax(x: np.ndarray) -> np.ndarray:
 
 
 def _predict(w: Weights, features: list[np.ndarray], place: np.ndarray):
-    """Probabilities of all classes, and of all words in the class of each token that has a class of its own."""
+    """Probabilities of all classes, and of all words in the class of each token that has a class of its own.
+
+    Within a class only the single words before count, not the pair.
+    """
     classes = w.class_bias + w.classes[features[0]]
     for f in features[1:]:
         classes += w.classes[f]
     own = np.flatnonzero(place)
     group = place[own] // SLOTS
-    inner = [_bucket(f[own].astype(np.uint64) * np.uint64(CLASSES) + group.astype(np.uint64), 4) for f in features]
+    inner = [_bucket(f[own].astype(np.uint64) * np.uint64(CLASSES) + group.astype(np.uint64), 4) for f in features[:2]]
     words = w.word_bias[group]
     for f in inner:
         words += w.words[f]
@@ -174,11 +177,11 @@ def _predict(w: Weights, features: list[np.ndarray], place: np.ndarray):
 
 
 def _step(table: np.ndarray, features: list[np.ndarray], gradient: np.ndarray, rate: float) -> None:
-    """Move the weights of every feature against the mean gradient of the tokens that have it."""
+    """Move the weights of every feature against its tokens' gradients, less for each the more tokens have it."""
+    flat, width = table.reshape(-1), np.arange(table.shape[1])
     for f in features:
-        order = np.argsort(f.astype(np.uint16), kind="stable")
-        rows, first, n = np.unique(f[order], return_index=True, return_counts=True)
-        table[rows] -= rate * np.add.reduceat(gradient[order], first, axis=0) / np.sqrt(n)[:, None]
+        share = (-rate / np.sqrt(np.maximum(np.bincount(f), 1)))[f].astype(np.float32)
+        np.add.at(flat, (f[:, None] * len(width) + width).ravel(), (gradient * share[:, None]).ravel())
 
 
 def _texts(batches, column: int):
