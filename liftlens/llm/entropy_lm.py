@@ -30,7 +30,7 @@ CLASSES = SLOTS = 32
 TABLE_WORDS = 300_000
 BITS = 13
 ROUNDS = 2
-RATE = 0.05
+RATE = 0.2
 _STEP = 8192  # tokens in one gradient step or one scoring step
 _END = b"\n"  # no word contains white space
 _START = 0
