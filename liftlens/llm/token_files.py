@@ -5,8 +5,8 @@ list of token ids and small columns that describe it.  Ids are dictionary-encode
 is shorter.  Row groups have a set size and carry page indexes, so a reader that wants some
 ids, or only the lengths, reads only those pages.
 
-Tokenization runs in the tasks.  White space always separates words for the tokenizers this
-is made for, so a word's ids are looked up in a table of words seen lately, and only new ones
+Tokenization runs in the tasks.  White space, and punctuation after a letter, always separate tokens
+for the tokenizers this is made for, so a word's ids are looked up in a table of words seen lately, and only new ones
 are encoded.
 
 A NULL text counts as empty and gives only the end id.  Rows with equal ids are ordered by text.
@@ -14,6 +14,8 @@ A NULL text counts as empty and gives only the end id.  Rows with equal ids are
 
 from __future__ import annotations
 
+import json
+import re
 import zlib
 from functools import cache
 
@@ -27,31 +29,49 @@ from tokenizers import Tokenizer
 ROW_GROUP_BYTES = 32 * 1024 * 1024
 PAGE_BYTES = 256 * 1024
 CACHED_WORDS = 600_000
+_MARK = "\x01"
+# Sentence punctuation after a letter starts a token of its own, so "end." and "end" share their ids.
+_PUNCTUATION = re.compile(rb"[.,;:!?](?<=[a-z][.,;:!?])")
+
+
+def _without_space_rules(definition: str) -> str:
+    """The tokenizer without rules that only change one white space to another; words have none."""
+    parts = json.loads(definition)
+    steps = (parts.get("normalizer") or {}).get("normalizers", [])
+    steps[:] = [x for x in steps if (x.get("pattern"), x.get("content")) != ({"Regex": "\\s+"}, " ")]
+    return json.dumps(parts)
 
 
 class WordEncoder:
     """Encodes texts word by word with a tokenizer that never joins what white space separates."""
 
-    def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer = tokenizer
+    def __init__(self, definition: str):
+        self.tokenizer = Tokenizer.from_str(_without_space_rules(definition))
         self.known: dict[bytes, bytes] = {}
+        self.mark = self._alone(_MARK)
+
+    def _alone(self, word: str) -> bytes:
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _learn(self, words: list[bytes]) -> None:
-        """Encode new words, some hundred in one text, and tell their ids apart by where they stand in it."""
-        groups = [words[i: i + 128] for i in range(0, len(words), 128)]
+        """Encode new words, some in one text with a mark between them at which their ids are told apart."""
+        groups = [words[i: i + 32] for i in range(0, len(words), 32)]
         plain = [[w.decode("utf-8", "replace") for w in g] for g in groups]
-        for group, parts, found in zip(groups, plain, self.tokenizer.encode_batch(
-                [" ".join(p) for p in plain], add_special_tokens=False)):
-            ends = np.cumsum([len(p) + 1 for p in parts])
-            stops = np.searchsorted(np.array([a for a, _ in found.offsets], np.int64), ends).tolist()
-            ids, at = np.array(found.ids, "<u4").tobytes(), 0
-            for word, stop in zip(group, stops):
-                self.known[word] = ids[4 * at: 4 * stop]
-                at = stop
+        for group, parts, found in zip(groups, plain, self.tokenizer.encode_batch_fast(
+                [f" {_MARK} ".join(p) for p in plain], add_special_tokens=False)):
+            ids = np.array(found.ids, "<u4")
+            marks = np.flatnonzero(ids == np.frombuffer(self.mark, "<u4")[0]).tolist()
+            if len(self.mark) == 4 and len(marks) == len(group) - 1:
+                ids, at = ids.tobytes(), 0
+                for word, stop in zip(group, [*marks, len(ids) // 4]):
+                    self.known[word] = ids[4 * at: 4 * stop]
+                    at = stop + 1
+            else:  # a word has the mark itself
+                self.known |= {word: self._alone(part) for word, part in zip(group, parts)}
 
     def encode(self, text: bytes) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers."""
-        words = text.split()
+        words = _PUNCTUATION.sub(rb" \g<0>", text).split()
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
         ids = list(map(self.known.get, words))
@@ -64,7 +84,7 @@ class WordEncoder:
 @cache
 def _encoder(definition: str) -> WordEncoder:
     """One encoder for each Python worker."""
-    return WordEncoder(Tokenizer.from_str(definition))
+    return WordEncoder(definition)
 
 
 def write_token_ids(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -> None:
@@ -95,12 +115,15 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer_file: str, end_id: int
 
 
 def read_token_ids(spark, path: str) -> DataFrame:
-    """The written rows with ``start``, the number of ids before each document in the whole corpus."""
+    """The written rows with ``start``, the number of ids before each document in the whole corpus.
+
+    The offsets are one row for each written file, few enough to broadcast.
+    """
     rows = spark.read.parquet(path)
     sizes = rows.groupBy("shard").agg(F.sum("n_tokens").alias("n"))
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(F.col("shard").alias("_shard"), F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
-    return rows.join(offsets, F.col("shard") == F.col("_shard")).select(
+    return rows.join(F.broadcast(offsets), F.col("shard") == F.col("_shard")).select(
         "doc_id", (F.col("offset") + F.col("shard_start")).alias("start"), "n_tokens", "tokens")
 
 
