@@ -21,35 +21,27 @@ def two_sided_p_value(z: pd.Series) -> pd.Series:
     return z.map(lambda v: math.erfc(abs(v) / math.sqrt(2.0)) if pd.notna(v) else None).astype("float64")
 
 
-# Above this many terms the exact sum gives way to a normal approximation,
-# whose error at such sizes is far below 1e-4.
-_EXACT_TERMS = 2_000_000
+_GRID = 8193
 
 
-def _log_beta(a, b):
-    return math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
+def _posterior(a: float, b: float) -> tuple[np.ndarray, np.ndarray]:
+    """Log-odds over all the mass of Beta(a, b), and the density there up to a factor.
 
+    On the log-odds scale the density has one smooth peak whose tails fall like exp(a * t) and exp(-b * t).
+    """
+    centre, spread = math.log(a / b), 12 * math.sqrt(1 / a + 1 / b)
+    t = np.linspace(centre - spread - 40 / a, centre + spread + 40 / b, _GRID)
+    log_density = -a * np.logaddexp(0, -t) - b * np.logaddexp(0, t)
+    return t, np.exp(log_density - log_density.max())
 
-def prob_beta_greater_scalar(a1: float, b1: float, a2: float, b2: float) -> float:
-    """P(X > Y) for independent X ~ Beta(a1, b1), Y ~ Beta(a2, b2) with integer a1.
 
-    Exact closed form as a sum of ``a1`` terms (each evaluated in log space);
-    for very large counts a normal approximation of both posteriors.
-    """
-    if a1 <= _EXACT_TERMS:
-        i = np.arange(int(a1), dtype="float64")
-        lg = np.vectorize(math.lgamma, otypes=[float])
-        log_terms = (
-            lg(a2 + i) + lg(b1 + b2) - lg(a2 + i + b1 + b2)
-            - np.log(b1 + i)
-            - (lg(1 + i) + lg(b1) - lg(1 + i + b1))
-            - _log_beta(a2, b2)
-        )
-        return float(min(1.0, max(0.0, np.exp(log_terms).sum())))
-    m1, m2 = a1 / (a1 + b1), a2 / (a2 + b2)
-    v1 = a1 * b1 / ((a1 + b1) ** 2 * (a1 + b1 + 1))
-    v2 = a2 * b2 / ((a2 + b2) ** 2 * (a2 + b2 + 1))
-    return 0.5 * math.erfc(-(m1 - m2) / math.sqrt(2.0 * (v1 + v2)))
+def prob_beta_greater_scalar(a1: float, b1: float, a2: float, b2: float) -> float:
+    """P(X > Y) for independent X ~ Beta(a1, b1), Y ~ Beta(a2, b2), integrated on a grid of fixed size."""
+    x, density = _posterior(a1, b1)
+    y, other = _posterior(a2, b2)
+    below = np.concatenate([[0.0], np.cumsum(other[1:] + other[:-1])])
+    share = np.interp(x, y, below / below[-1])
+    return float((density * share).sum() / density.sum())
 
 
 @F.pandas_udf(DoubleType())

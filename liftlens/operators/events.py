@@ -42,6 +42,7 @@ REASONS = ["null_payload", "bad_json", "missing_field", "bad_type", "bad_time"]
 # Each known field is read as a VARIANT, which keeps its JSON type; text that
 # is not a JSON object lands in the corrupt-record column.
 _PAYLOAD_SCHEMA = ", ".join(f"`{n}` variant" for n in FIELD_TYPES) + ", `_corrupt` string"
+_STRICT = {"allowSingleQuotes": "false"}
 
 
 def classify_events(events: DataFrame) -> DataFrame:
@@ -50,7 +51,9 @@ def classify_events(events: DataFrame) -> DataFrame:
     The payload is parsed once per row into a struct of per-field variants.
     """
     parsed = compute_once(
-        events, "_s", F.from_json("payload", _PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"}))
+        events, "_s", F.from_json("payload", _PAYLOAD_SCHEMA, _STRICT | {"columnNameOfCorruptRecord": "_corrupt"}))
+    # the parser stops at the end of the object; as a list, text that follows it is an error or a second element
+    alone = F.size(F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), "array<variant>", _STRICT)) == 1
     parsed = compute_once(parsed, "_t", F.struct(*[F.schema_of_variant(F.col(f"_s.{n}")).alias(n)
                                                   for n in FIELD_TYPES]))
     types = {n: F.col(f"_t.{n}") for n in FIELD_TYPES}
@@ -65,7 +68,7 @@ def classify_events(events: DataFrame) -> DataFrame:
     date_text = F.try_variant_get(F.col("_s.date_time"), "$", "string")
     reason = (
         F.when(F.col("payload").isNull(), "null_payload")
-        .when(F.col("_s").isNull() | F.col("_s._corrupt").isNotNull(), "bad_json")
+        .when(F.col("_s").isNull() | F.col("_s._corrupt").isNotNull() | ~F.coalesce(alone, F.lit(False)), "bad_json")
         .when(missing, "missing_field")
         .when(bad_type, "bad_type")
         .when(parse_log_time(date_text).isNull(), "bad_time")

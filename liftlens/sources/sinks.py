@@ -31,30 +31,27 @@ class TargetNotEmpty(RuntimeError):
     """Raised when a write-if-empty target already holds rows."""
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
 def _ddl(schema: StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
 def create_table(spark: SparkSession, table: str, schema: StructType, location: str,
                  partition_by: list[str] | None = None) -> None:
-    """Register ``table`` over ``location`` if it is not registered yet."""
+    """Register ``table`` over ``location`` if it is not registered yet.
+
+    The folders under the location define the partitions, not the catalog, so that a change of
+    location is all it takes to replace a table.
+    """
     if spark.catalog.tableExists(table):
         return
     parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-    spark.sql(f"CREATE TABLE {table} ({_ddl(schema)}) USING parquet{parts} LOCATION '{location}'")
-    if partition_by and path_exists(spark, location):
-        spark.sql(f"MSCK REPAIR TABLE {table}")
+    listed = "spark.sql.hive.manageFilesourcePartitions"
+    before = spark.conf.get(listed)
+    spark.conf.set(listed, "false")
+    try:
+        spark.sql(f"CREATE TABLE {table} ({_ddl(schema)}) USING parquet{parts} LOCATION '{location}'")
+    finally:
+        spark.conf.set(listed, before)
 
 
 def read_table(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
@@ -63,10 +60,6 @@ def read_table(spark: SparkSession, table: str, schema: StructType) -> DataFrame
     return spark.table(table).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
-def _partitioned(spark: SparkSession, table: str) -> bool:
-    return any(c.isPartition for c in spark.catalog.listColumns(table))
-
-
 def _partition_columns(spark: SparkSession, table: str) -> list[str]:
     return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
 
@@ -113,8 +106,6 @@ def replace(df: DataFrame, table: str, root: str, partition_by: list[str] | None
     if spark.catalog.tableExists(table):
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
         spark.sql(f"REFRESH TABLE {table}")
-        if partition_by:
-            spark.sql(f"MSCK REPAIR TABLE {table}")
     else:
         create_table(spark, table, df.schema, version, partition_by)
     return version
@@ -164,7 +155,8 @@ def export_csv(df: DataFrame, path: str, rows: int | None = 500) -> None:
     single file is cheap.
     """
     out = df.limit(rows) if rows is not None else df
-    (out.coalesce(1).write.option("header", True).option("timestampNTZFormat", CSV_TIME_FORMAT)
+    (out.coalesce(1).write.option("header", True).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .option("timestampNTZFormat", CSV_TIME_FORMAT)
      .option("timestampFormat", CSV_TIME_FORMAT).csv(path))
 
 
@@ -172,7 +164,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     # nullValue unset: an unquoted empty field is NULL, a quoted "" stays an empty string
     return (spark.read.schema(schema).option("header", True).option("nullValue", None).option("emptyValue", "")
             .option("timestampNTZFormat", CSV_TIME_FORMAT).option("timestampFormat", CSV_TIME_FORMAT)
-            .option("mode", "FAILFAST").csv(path))
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .option("multiLine", True).option("mode", "FAILFAST").csv(path))
 
 
 class SchemaMismatch(ValueError):

@@ -118,3 +118,24 @@ def test_refresh_study_dimension(spark, sf01):
             b = built[r["study_id"]]
             assert json.loads(r["campaigns_json"]) == json.loads(b["campaigns_json"])
             assert r["campaign_id_array"] == b["campaign_id_array"]
+
+
+def test_replace_leaves_only_the_new_rows_and_can_be_merged_into(spark):
+    db, root = jobs._workspace(spark, "replace-partitions")
+    table, kind = f"{db}.scores", "name string, value int, study int"
+    make = lambda *rows: spark.createDataFrame(rows, kind)
+    found = lambda: sorted(tuple(r) for r in sinks.read_table(spark, table, make(("a", 1, 1)).schema).collect())
+    sinks.replace(make(("a", 1, 1), ("b", 2, 2)), table, root, ["study"])
+    sinks.replace(make(("a", 7, 1), ("c", 3, 3)), table, root, ["study"])
+    assert found() == [("a", 7, 1), ("c", 3, 3)]
+    sinks.merge_by_key(make(("c", 4, 3), ("d", 5, 4)), table, ["name", "study"])
+    assert found() == [("a", 7, 1), ("c", 4, 3), ("d", 5, 4)]
+    sinks.append(make(("e", 6, 5)), table)
+    assert found()[-1] == ("e", 6, 5)
+
+
+def test_csv_keeps_outer_spaces_and_line_breaks(spark, tmp_path):
+    rows = [(1, "  both sides "), (2, "two\nlines"), (3, 'quote " and, comma'), (4, ""), (5, None)]
+    df = spark.createDataFrame(rows, "id int, text string")
+    sinks.export_csv(df, str(tmp_path / "csv"))
+    assert sorted(tuple(r) for r in sinks.read_csv(spark, str(tmp_path / "csv"), df.schema).collect()) == rows
