@@ -9,12 +9,15 @@ they wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
 from liftlens.operators import attribution, events, impressions, responses, studies
-from liftlens.plans import core, delivery, exposure_windows, inference, lift_reports, models, table_writes, quality
+from liftlens.plans import (
+    core, delivery, experiments, exposure_windows, inference, lift_reports, models, quality, table_writes,
+)
 from liftlens.session import run_dir
 from liftlens.sources import sinks
 from liftlens.sources.schemas import LIFT_RESULTS, STUDY_CAMPAIGNS
@@ -226,9 +229,22 @@ def respondent_campaign_exposure(spark, data_dir):
 
 def brand_lift_by_campaign(spark, data_dir):
     t = _t(spark, data_dir)
-    lift = _lift(t)
-    exposure = exposure_windows.respondent_campaign_exposure(lift, _qual(t))
-    return exposure_windows.brand_lift_by_campaign(lift, exposure, studies.campaign_bridge(t.study_campaigns))
+    return exposure_windows.brand_lift_by_campaign(_lift(t), _qual(t), studies.campaign_bridge(t.study_campaigns))
+
+
+def multi_touch_attribution(spark, data_dir):
+    t = _t(spark, data_dir)
+    return exposure_windows.multi_touch_attribution(_lift(t), _qual(t), studies.campaign_bridge(t.study_campaigns))
+
+
+def frequency_capped_lift(spark, data_dir):
+    t = _t(spark, data_dir)
+    return exposure_windows.frequency_capped_lift(_lift(t), _qual(t))
+
+
+def holdout_assignment(spark, data_dir):
+    t = _t(spark, data_dir)
+    return experiments.holdout_assignment(t.impression_logs, studies.campaign_bridge(t.study_campaigns))
 
 
 def lift_by_campaign_count(spark, data_dir):
@@ -362,27 +378,38 @@ def _lift_table(spark, db, root):
     return table
 
 
-def lift_results_for_study(spark, data_dir):
-    """Flagship: append study 3's run to an empty lift_results and return the table."""
+def lift_results_for_study(spark, data_dir, study_id: int = STUDY, processed_at=RUN_TIME, table: str | None = None):
+    """Append one study's run to ``table``, created if absent, and return all its rows; by default to a new table."""
     t = _t(spark, data_dir)
     db, root = _workspace(spark, "lift-results-for-study")
-    table = _lift_table(spark, db, root)
-    table_writes.run_lift_results_for_study(t.study_campaigns, t.survey_responses, t.impression_logs, STUDY,
-                                         RUN_TIME, table, f"{root}/quarantine")
+    table = table or f"{db}.lift_results"
+    table_writes.ensure_lift_table(spark, table, f"{root}/lift_results")
+    table_writes.run_lift_results_for_study(t.study_campaigns, t.survey_responses, t.impression_logs, study_id,
+                                            processed_at, table, f"{root}/quarantine")
     return sinks.read_table(spark, table, LIFT_RESULTS)
 
 
-def lift_results_all_studies(spark, data_dir):
+def lift_results_all_studies(spark, data_dir, processed_at=RUN_TIME, table: str | None = None):
+    """Replace the rows of ``table``, created if absent, by every study's run; by default in a new table."""
     t = _t(spark, data_dir)
     db, root = _workspace(spark, "lift-results-all-studies")
-    table = f"{db}.lift_results"
+    table = table or f"{db}.lift_results"
     missing = table_writes.run_lift_results_all_studies(
-        t.study_campaigns, t.survey_responses, t.impression_logs, RUN_TIME, table,
+        t.study_campaigns, t.survey_responses, t.impression_logs, processed_at, table,
         f"{root}/lift_results", f"{root}/quarantine")
     missing.write.parquet(f"{root}/missing_studies")
     return sinks.read_table(spark, table, LIFT_RESULTS)
 
 
+def scheduled_study_runs(spark, data_dir, first_run=RUN_TIME, table: str | None = None):
+    """Run each answered study by itself, as an orchestrator would, into one lasting table; one row per run."""
+    t = _t(spark, data_dir)
+    db, root = _workspace(spark, "scheduled-runs")
+    return table_writes.run_studies_in_turn(
+        t.study_campaigns, t.survey_responses, t.impression_logs, dt.datetime.fromisoformat(first_run),
+        table or f"{db}.lift_results", f"{root}/lift_results", f"{root}/quarantine")
+
+
 def append_lift_results_rerun(spark, data_dir):
     t = _t(spark, data_dir)
     db, root = _workspace(spark, "append-rerun")
@@ -484,12 +511,12 @@ def ingest_impression_stream(spark, data_dir):
 
 
 def hourly_delivery_stream(spark, data_dir):
-    db, root, _ = _ingest(spark, data_dir, "hourly-delivery")
+    db, root, log_table = _ingest(spark, data_dir, "hourly-delivery")
     ingested = spark.readStream.schema(ingest.INGESTED_SCHEMA).parquet(f"{root}/impression_log")
     table = f"{db}.hourly_delivery"
-    stream_delivery.run_hourly_delivery(ingested, table, f"{root}/hourly_delivery", f"{root}/_checkpoints/hourly")
-    spark.sql(f"REFRESH TABLE {table}")
-    return spark.table(table)
+    stream_delivery.run_hourly_delivery(ingested, log_table, table, f"{root}/hourly_delivery",
+                                        f"{root}/_checkpoints/hourly")
+    return stream_delivery.read_hourly_delivery(spark, table)
 
 
 def late_arrival_report(spark, data_dir):
@@ -510,8 +537,7 @@ def streaming_study_response_counts(spark, data_dir):
     table = f"{db}.respondent_counts"
     stream_responses.run_response_counts(read_stream(spark, data_dir, "survey_responses"), table,
                                          f"{root}/respondent_counts", f"{root}/_checkpoints/counts")
-    spark.sql(f"REFRESH TABLE {table}")
-    return stream_responses.study_response_counts(spark.table(table))
+    return stream_responses.study_response_counts(spark, table)
 
 
 def continuous_lift_attribution(spark, data_dir):

@@ -102,4 +102,4 @@ def earliest_delivery(valid: DataFrame) -> DataFrame:
     """
     best = F.min(F.struct("received_at", "delivery_id", *IMPRESSION_FIELDS)).alias("b")
     return valid.groupBy("event_id").agg(best).select(
-        "event_id", *[F.col(f"b.{c}").alias(c) for c in IMPRESSION_FIELDS], F.col("b.received_at").alias("received_at"))
+        "event_id", *[F.col(f"b.{c}").alias(c) for c in [*IMPRESSION_FIELDS, "received_at", "delivery_id"]])

@@ -8,10 +8,9 @@ counts, the last time seen, the last session start) through a small
 per-bucket summary, whose window per address is bounded by the time span of
 the data, not by its rows.  The results are exact.
 
-The rows are shuffled once: the summary is aggregated from the windowed rows,
-which are already partitioned by (address, bucket), and joined back on keys
-that are never NULL, so the join reuses that partitioning and only the small
-summary moves.
+The summary is aggregated from the windowed rows, which are already
+partitioned by (address, bucket), and joined back on keys that are never
+NULL, so the join can reuse that partitioning.
 """
 
 from __future__ import annotations
@@ -52,22 +51,29 @@ def _per_key():
     return Window.partitionBy("_kc", "_kn").orderBy("_b")
 
 
-def ranked_within(df: DataFrame, key: str, ts: str, order, rank_col: str,
-                  bucket_micros: int = HOUR_MICROS) -> DataFrame:
-    """``row_number`` over ``order`` (led by ``ts``, NULLs first) within each ``key`` (NULL one group).
+def running_total_within(df: DataFrame, key: str, ts: str, order, value, total_col: str,
+                         bucket_micros: int = HOUR_MICROS) -> DataFrame:
+    """Sum of ``value`` up to each row in ``order`` (led by ``ts``, NULLs first) within each ``key``.
 
-    Rank = rank inside the (key, bucket) partition + rows of the key's earlier buckets.
+    Total = total inside the (key, bucket) partition + that of the key's earlier buckets.  NULL is one key.
     """
-    inside = (_with_keys(df, key, ts, bucket_micros)
-              .withColumn("_r", F.row_number().over(Window.partitionBy(*_KEYS).orderBy(*order))))
+    upto = Window.partitionBy(*_KEYS).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = _with_keys(df, key, ts, bucket_micros).withColumn("_r", F.sum(value).over(upto))
     before = _per_key().rowsBetween(Window.unboundedPreceding, -1)
-    summary = (inside.groupBy(*_KEYS).agg(F.count(F.lit(1)).alias("_n"))
+    summary = (inside.groupBy(*_KEYS).agg(F.sum(value).alias("_n"))
                .select(*_KEYS, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off")))
     return (inside.join(summary, _KEYS)
-            .withColumn(rank_col, (F.col("_r") + F.col("_off")).cast("int"))
+            .withColumn(total_col, F.col("_r") + F.col("_off"))
             .drop("_r", "_off", *_KEYS))
 
 
+def ranked_within(df: DataFrame, key: str, ts: str, order, rank_col: str,
+                  bucket_micros: int = HOUR_MICROS) -> DataFrame:
+    """``row_number`` over ``order`` (led by ``ts``, NULLs first) within each ``key`` (NULL one group)."""
+    ranked = running_total_within(df, key, ts, order, F.lit(1), rank_col, bucket_micros)
+    return ranked.withColumn(rank_col, F.col(rank_col).cast("int"))
+
+
 def sessionize(df: DataFrame, key: str, ts: str, gap_micros: int, bucket_micros: int = HOUR_MICROS) -> DataFrame:
     """Add ``session_start``: a session is a maximal run with gaps of at most ``gap_micros``.
 

@@ -226,15 +226,18 @@ def top_ips_by_impressions(impression_logs: DataFrame, top: int = 100) -> DataFr
 def viewing_sessions(impression_logs: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Split each address's impressions into sessions at gaps above ``gap_minutes``.
 
-    Sessionising runs per (address, hour) with state carried between hours,
-    so a gateway address is spread over many tasks; the per-session totals
-    are then partial aggregations.
+    Impressions are first counted per (address, second, campaign), which
+    bounds the rows of an address's hour whatever its traffic.  Sessionising
+    runs per (address, hour) with state carried between hours, so a gateway
+    address is spread over many tasks; the per-session totals are then
+    partial aggregations.
     """
-    rows = _timed(impression_logs).where(F.col(IP).isNotNull())
+    rows = _timed(impression_logs).where(F.col(IP).isNotNull()).groupBy(IP, "imp_dt", CAMPAIGN).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("ad_cost").alias("ad_cost"))
     sessions = sessionize(rows, IP, "imp_dt", gap_minutes * 60_000_000)
     return sessions.groupBy(IP, "session_start").agg(
         F.max("imp_dt").alias("session_end"),
-        F.count(F.lit(1)).alias("impressions"),
+        F.sum("n").alias("impressions"),
         F.count_distinct(CAMPAIGN).alias("campaigns"),
         F.sum("ad_cost").alias("ad_cost"),
     )

@@ -3,23 +3,25 @@
 These reports relate each first respondent to the individual qualifying
 impressions of its study and address, not just to the whole-log roll-up.
 Impressions are first collapsed to one row per (study, address, campaign,
-second) with counts, so the join carries pre-aggregated rows, and the join
-itself is an inner equi-join on (study, address) whose skewed partitions
-(shared gateway addresses) adaptive execution splits at runtime.  Results are
-joined back to the respondents one-to-one afterwards.
+second) with counts, so the join carries pre-aggregated rows.  Exposure up to
+the answer is joined on (study, address, slice), where a slice holds every
+32nd day, so that a shared gateway address is spread over many tasks
+and only partial results per slice meet again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftlens.functions.rates import count_true, positive_rate, ratio
-from liftlens.operators.joins import broadcast_if_small
+from liftlens.operators.windows import running_total_within
 from liftlens.plans.sqltext import LIFT, rate
 
 STUDY = "measurement_study_id"
 KEY = [STUDY, "mock_ip_address"]
+DAY_SLICES = 32
+RANKS_PER_BLOCK = 100_000
 
 
 def collapse_impressions(qual: DataFrame) -> DataFrame:
@@ -42,9 +44,23 @@ def respondent_impressions(lift: DataFrame, qual: DataFrame) -> DataFrame:
     return r.join(collapse_impressions(qual), KEY)
 
 
+def before_answer(lift: DataFrame, impressions: DataFrame, *carried: str) -> DataFrame:
+    """Each exposed respondent, with columns ``carried``, paired with its study's ``impressions`` up to the answer.
+
+    Respondents are repeated for the slices of the days from first exposure to answer, at most ``DAY_SLICES``
+    times; answers are far fewer than impressions.
+    """
+    first, last = [F.unix_date(F.to_date(c)) for c in ["first_imp_dt", "response_dt"]]
+    slices = F.transform(F.sequence(F.lit(0), F.least(last - first, F.lit(DAY_SLICES - 1))),
+                         lambda i: F.pmod(first + i, F.lit(DAY_SLICES)))
+    exposed = lift.where(F.col("exposed")).select(*KEY, "response_dt", *carried, F.explode(slices).alias("slice"))
+    sliced = impressions.withColumn("slice", F.pmod(F.unix_date(F.to_date("imp_dt")), F.lit(DAY_SLICES)))
+    return exposed.join(sliced, [*KEY, "slice"]).where(F.col("imp_dt") <= F.col("response_dt")).drop("slice")
+
+
 def pre_response_exposure(lift: DataFrame, qual: DataFrame) -> DataFrame:
     before = (
-        respondent_impressions(lift, qual).where(F.col("imp_dt") <= F.col("response_dt"))
+        before_answer(lift, collapse_impressions(qual))
         .groupBy(*KEY)
         .agg(F.sum("n").alias("pre_impressions"), F.sum("cost").alias("pre_ad_cost"),
              F.max("imp_dt").alias("last_imp_dt"))
@@ -59,7 +75,7 @@ def pre_response_exposure(lift: DataFrame, qual: DataFrame) -> DataFrame:
 
 def respondent_campaign_exposure(lift: DataFrame, qual: DataFrame) -> DataFrame:
     return (
-        respondent_impressions(lift, qual).where(F.col("imp_dt") <= F.col("response_dt"))
+        before_answer(lift, collapse_impressions(qual))
         .groupBy(*KEY, "ad_campaign_id")
         .agg(
             F.sum("n").alias("impressions"),
@@ -74,11 +90,14 @@ def _control_rates(lift: DataFrame) -> DataFrame:
     return lift.groupBy(STUDY).agg(positive_rate(where=~F.col("exposed")).alias("control_rate"))
 
 
-def brand_lift_by_campaign(lift: DataFrame, exposure: DataFrame, bridge: DataFrame) -> DataFrame:
-    """``exposure``: output of :func:`respondent_campaign_exposure`; ``bridge``: study campaigns."""
+def brand_lift_by_campaign(lift: DataFrame, qual: DataFrame, bridge: DataFrame) -> DataFrame:
+    """Answers of the respondents each campaign reached in time, against the study's control group.
+
+    ``bridge``: the study's campaigns, each of which gets a row.
+    """
     reached = (
-        exposure.select(*KEY, "ad_campaign_id")
-        .join(lift.select(*KEY, "positive_response"), KEY)
+        before_answer(lift, collapse_impressions(qual), "positive_response")
+        .select(*KEY, "ad_campaign_id", "positive_response").distinct()
         .groupBy(STUDY, "ad_campaign_id")
         .agg(F.count(F.lit(1)).alias("reached_respondents"), positive_rate().alias("reached_rate"))
     )
@@ -121,8 +140,7 @@ def attribution_window_lift(lift: DataFrame, qual: DataFrame, window_days: float
     micros = int(window_days * 86_400_000_000)
     start = F.timestamp_add("MICROSECOND", F.lit(-micros), F.col("response_dt"))
     hits = (
-        respondent_impressions(lift, qual)
-        .where((F.col("imp_dt") <= F.col("response_dt")) & (F.col("imp_dt") >= start))
+        before_answer(lift, collapse_impressions(qual)).where(F.col("imp_dt") >= start)
         .select(*KEY).distinct().withColumn("_hit", F.lit(True))
     )
     labelled = lift.join(hits, KEY, "left").withColumn("windowed", F.col("_hit").isNotNull())
@@ -148,6 +166,73 @@ def post_response_impressions(lift: DataFrame, qual: DataFrame) -> DataFrame:
     ).withColumn("post_share", ratio("post_response_impressions", "impressions"))
 
 
+def frequency_capped_lift(lift: DataFrame, qual: DataFrame) -> DataFrame:
+    """What a cap on ads per respondent would save, next to the answers of those within and over it.
+
+    One row per study and cap, for every number of ads that a respondent had seen by the answer.  Ads count in
+    order of time, the cheapest first within a second.  Ads of equal time and cost are ranked as one row that
+    stands for several, and costs are added up by rank in blocks, so neither a busy address nor its long list
+    of ranks gathers in one task.
+    """
+    ads = qual.where(F.col("imp_dt").isNotNull() & F.col("mock_ip_address").isNotNull()).groupBy(
+        *KEY, "imp_dt", "ad_cost").agg(F.count(F.lit(1)).alias("n"))
+    seen = before_answer(lift, ads, "positive_response").withColumn(
+        "viewer", F.concat(F.col(STUDY).cast("string"), F.lit(" "), F.col("mock_ip_address")))
+    order = [F.col("imp_dt"), F.col("ad_cost").asc_nulls_first()]
+    ranked = running_total_within(seen, "viewer", "imp_dt", order, F.col("n"), "last")
+    costs = (
+        ranked.select(STUDY, "ad_cost", F.explode(F.sequence(F.col("last") - F.col("n") + 1, F.col("last"))).alias("cap"))
+        .groupBy(STUDY, "cap").agg(F.coalesce(F.sum("ad_cost"), F.lit(0)).alias("cost"))
+        .withColumn("block", F.floor(F.col("cap") / RANKS_PER_BLOCK))
+    )
+    earlier = Window.partitionBy(STUDY).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = costs.groupBy(STUDY, "block").agg(F.sum("cost").alias("cost")).select(
+        STUDY, "block", F.coalesce(F.sum("cost").over(earlier), F.lit(0)).alias("before"))
+    upto_cap = F.sum("cost").over(Window.partitionBy(STUDY, "block").orderBy("cap"))
+    capped = costs.withColumn("upto", upto_cap).join(blocks, [STUDY, "block"]).select(
+        STUDY, "cap", (F.col("upto") + F.col("before")).alias("capped_ad_cost"))
+
+    counts = {"respondents": F.count(F.lit(1)), "positives": count_true("positive_response"),
+              "answers": F.count("positive_response")}
+    within, study = Window.partitionBy(STUDY).orderBy("cap"), Window.partitionBy(STUDY)
+    caps = seen.groupBy(*KEY, "positive_response").agg(F.sum("n").alias("cap")).groupBy(STUDY, "cap").agg(
+        *[c.alias(name) for name, c in counts.items()])
+    caps = caps.select(STUDY, "cap", *[F.sum(c).over(within).alias(f"within_{c}") for c in counts],
+                       *[F.sum(c).over(study).alias(f"all_{c}") for c in counts])
+    over = {c: F.col(f"all_{c}") - F.col(f"within_{c}") for c in counts}
+    return caps.join(capped, [STUDY, "cap"]).select(
+        STUDY, "cap", "capped_ad_cost",
+        (F.max("capped_ad_cost").over(study) - F.col("capped_ad_cost")).alias("saved_ad_cost"),
+        "within_respondents", over["respondents"].alias("over_respondents"),
+        ratio("within_positives", "within_answers").alias("within_rate"),
+        ratio(over["positives"], over["answers"]).alias("over_rate"),
+    )
+
+
+def multi_touch_attribution(lift: DataFrame, qual: DataFrame, bridge: DataFrame) -> DataFrame:
+    """Share the credit for each exposed respondent's positive answer among the study's campaigns.
+
+    Every respondent gives one credit each by first touch, by last touch and by share of all touches.  Campaigns
+    with a touch at the same first (or last) time share that credit equally.  ``bridge``: the study's campaigns,
+    each of which gets a row.
+    """
+    touched = respondent_campaign_exposure(lift.where(F.col("positive_response")), qual)
+    own = Window.partitionBy(*KEY)
+    ends = touched.select(
+        *KEY, "ad_campaign_id", (F.col("impressions") / F.sum("impressions").over(own)).alias("linear"),
+        (F.col("first_dt") == F.min("first_dt").over(own)).cast("int").alias("first"),
+        (F.col("last_dt") == F.max("last_dt").over(own)).cast("int").alias("last"))
+    credit = ends.select(
+        F.col(STUDY).alias("study_id"), "ad_campaign_id", "linear",
+        (F.col("first") / F.sum("first").over(own)).alias("first_touch"),
+        (F.col("last") / F.sum("last").over(own)).alias("last_touch"),
+    ).groupBy("study_id", "ad_campaign_id").agg(
+        F.count(F.lit(1)).alias("touched_positives"), *[F.sum(c).alias(c) for c in ["first_touch", "last_touch", "linear"]])
+    return bridge.join(credit, ["study_id", "ad_campaign_id"], "left").select(
+        "study_id", "ad_campaign_id", F.coalesce("touched_positives", F.lit(0)).cast("long").alias("touched_positives"),
+        *[F.coalesce(c, F.lit(0.0)).alias(c) for c in ["first_touch", "last_touch", "linear"]])
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _PAIRS = """, pairs AS (
@@ -219,6 +304,41 @@ COMPLETED_VIEW_LIFT_SQL = f"""{LIFT.replace("WHERE i.is_imp AND", "WHERE i.is_im
 labelled AS (SELECT *, exposed AS f FROM lift)
 {_SUMMARY}"""
 
+FREQUENCY_CAPPED_LIFT_SQL = f"""{LIFT}{_PAIRS},
+ads AS (SELECT measurement_study_id, mock_ip_address, positive_response, ad_cost,
+               row_number() OVER (PARTITION BY measurement_study_id, mock_ip_address
+                                  ORDER BY imp_dt, ad_cost NULLS FIRST) AS k
+        FROM pairs WHERE exposed AND imp_dt <= response_dt),
+viewers AS (SELECT measurement_study_id, mock_ip_address, positive_response, count(*) AS n FROM ads GROUP BY ALL),
+caps AS (SELECT DISTINCT measurement_study_id, n AS cap FROM viewers),
+costs AS (SELECT c.measurement_study_id, c.cap,
+                 CAST(COALESCE(sum(ad_cost) FILTER (WHERE k <= cap), 0) AS BIGINT) AS capped_ad_cost,
+                 CAST(COALESCE(sum(ad_cost) FILTER (WHERE k > cap), 0) AS BIGINT) AS saved_ad_cost
+          FROM caps c JOIN ads a ON c.measurement_study_id = a.measurement_study_id GROUP BY ALL),
+answers AS (SELECT c.measurement_study_id, c.cap, CAST(count(*) FILTER (WHERE n <= cap) AS BIGINT) AS within_respondents,
+                   CAST(count(*) FILTER (WHERE n > cap) AS BIGINT) AS over_respondents,
+                   {rate("count(*) FILTER (WHERE n <= cap AND positive_response)",
+                         "count(positive_response) FILTER (WHERE n <= cap)")} AS within_rate,
+                   {rate("count(*) FILTER (WHERE n > cap AND positive_response)",
+                         "count(positive_response) FILTER (WHERE n > cap)")} AS over_rate
+            FROM caps c JOIN viewers v ON c.measurement_study_id = v.measurement_study_id GROUP BY ALL)
+SELECT measurement_study_id, cap, capped_ad_cost, saved_ad_cost, within_respondents, over_respondents,
+       within_rate, over_rate FROM costs JOIN answers USING (measurement_study_id, cap)"""
+
+MULTI_TOUCH_ATTRIBUTION_SQL = f"""{LIFT}{_PAIRS},
+touches AS (SELECT measurement_study_id AS study_id, mock_ip_address AS ip, ad_campaign_id, imp_dt FROM pairs
+            WHERE exposed AND positive_response AND imp_dt <= response_dt),
+ends AS (SELECT study_id, ip, min(imp_dt) AS lo, max(imp_dt) AS hi, count(*) AS n FROM touches GROUP BY ALL),
+c AS (SELECT t.study_id, t.ip, t.ad_campaign_id, e.n, bool_or(imp_dt = lo) AS f, bool_or(imp_dt = hi) AS l, count(*) AS k
+      FROM touches t JOIN ends e ON t.study_id = e.study_id AND t.ip = e.ip GROUP BY ALL),
+s AS (SELECT study_id, ip, count(*) FILTER (WHERE f) AS fs, count(*) FILTER (WHERE l) AS ls FROM c GROUP BY ALL)
+SELECT b.study_id, b.ad_campaign_id, CAST(count(c.ip) AS BIGINT) AS touched_positives,
+       COALESCE(sum({rate("1", "fs")}) FILTER (WHERE f), 0) AS first_touch,
+       COALESCE(sum({rate("1", "ls")}) FILTER (WHERE l), 0) AS last_touch,
+       COALESCE(sum({rate("k", "n")}), 0) AS linear
+FROM bridge b LEFT JOIN c ON b.study_id = c.study_id AND b.ad_campaign_id = c.ad_campaign_id
+LEFT JOIN s ON c.study_id = s.study_id AND c.ip = s.ip GROUP BY ALL"""
+
 POST_RESPONSE_IMPRESSIONS_SQL = f"""{LIFT}{_PAIRS},
 p AS (SELECT measurement_study_id, count(*) AS n FROM pairs WHERE exposed AND imp_dt > response_dt GROUP BY ALL),
 t AS (SELECT measurement_study_id, count(*) AS e, sum(impressions) AS i FROM lift WHERE exposed GROUP BY ALL)

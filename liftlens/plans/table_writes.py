@@ -8,11 +8,14 @@ the reason it could not be used.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from liftlens.operators import attribution, impressions, responses, studies
 from liftlens.plans.quality import validate_impression_logs, validate_survey_responses
+from liftlens.plans.sqltext import LIFT, RUN_TIME
 from liftlens.sources import sinks
 from liftlens.sources.schemas import INPUT_SCHEMAS, LIFT_RESULTS, STUDY_CAMPAIGNS
 from liftlens.sources.tables import table_path
@@ -50,6 +53,43 @@ def run_lift_results_for_study(study_campaigns, survey_responses, impression_log
     sinks.append(result, table)
 
 
+def run_studies_in_turn(study_campaigns, survey_responses, impression_logs, first_run: dt.datetime,
+                        table: str, location: str, quarantine: str) -> DataFrame:
+    """Run every answered study by itself, a minute apart, adding to one lasting ``table``; returns one row per run.
+
+    A study without a dimension row fails its run, which appends nothing, and the later runs go on.
+    """
+    spark = survey_responses.sparkSession
+    ensure_lift_table(spark, table, location)
+    study = F.col("measurement_study_id")
+    answered = survey_responses.where(study.isNotNull()).select(study).distinct().orderBy(study).collect()
+    runs = []
+    for minute, (study_id,) in enumerate(answered):
+        at = first_run + dt.timedelta(minutes=minute)
+        try:
+            run_lift_results_for_study(study_campaigns, survey_responses, impression_logs, study_id, at, table, quarantine)
+            runs.append((study_id, at, "appended"))
+        except studies.StudyNotFound:
+            runs.append((study_id, at, "missing_study"))
+    key = ["measurement_study_id", "processed_at"]
+    added = sinks.read_table(spark, table, LIFT_RESULTS).groupBy(*key).agg(
+        F.count(F.lit(1)).alias("appended_rows"), F.count_if("exposed").alias("exposed_rows"))
+    done = spark.createDataFrame(runs, "measurement_study_id bigint, processed_at timestamp_ntz, status string")
+    return done.join(added, key, "left").fillna(0, ["appended_rows", "exposed_rows"]).withColumn(
+        "table_rows", F.sum("appended_rows").over(Window.orderBy("processed_at")))
+
+
+STUDIES_IN_TURN_SQL = f"""{LIFT},
+runs AS (SELECT measurement_study_id AS id, row_number() OVER (ORDER BY measurement_study_id) - 1 AS k
+         FROM (SELECT DISTINCT measurement_study_id FROM survey_responses WHERE measurement_study_id IS NOT NULL)),
+done AS (SELECT id, k, count(l.measurement_study_id) AS n, count(*) FILTER (WHERE l.exposed) AS e
+         FROM runs LEFT JOIN lift l ON id = l.measurement_study_id GROUP BY ALL)
+SELECT id AS measurement_study_id, {RUN_TIME} + to_minutes(k) AS processed_at,
+       CASE WHEN id IN (SELECT study_id FROM chosen) THEN 'appended' ELSE 'missing_study' END AS status,
+       CAST(n AS BIGINT) AS appended_rows, CAST(e AS BIGINT) AS exposed_rows,
+       CAST(sum(n) OVER (ORDER BY k) AS BIGINT) AS table_rows FROM done"""
+
+
 def run_lift_results_all_studies(study_campaigns, survey_responses, impression_logs, processed_at,
                                  table: str, root: str, quarantine: str) -> DataFrame:
     """Rebuild ``table`` with every study's rows; returns the studies missing from the dimension.

@@ -135,10 +135,20 @@ def merge_by_key(updates: DataFrame, table: str, keys: list[str], root: str | No
             raise ValueError("merging into an unpartitioned table needs a root folder for the new version")
         replace(merged.select(*cols), table, root)
         return
+    replace_partitions(merged, table)
+
+
+def replace_partitions(df: DataFrame, table: str) -> None:
+    """Replace the partitions of ``table`` that ``df`` has rows for; others stay.
+
+    ``df`` must not read the files it replaces.
+    """
+    spark = df.sparkSession
+    cols = [c.name for c in spark.catalog.listColumns(table)]
     conf = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        merged.select(*cols).write.insertInto(table, overwrite=True)
+        df.select(*cols).write.insertInto(table, overwrite=True)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", conf)
     spark.sql(f"REFRESH TABLE {table}")

@@ -1,30 +1,54 @@
-"""Shared pieces of the streaming jobs: idempotent micro-batch upserts and run helpers.
+"""Shared pieces of the streaming jobs: tables of changed keys and run helpers.
 
 Streaming aggregations run in update mode: each micro-batch carries the new
-absolute value of every key it changed, and the batch is upserted into a
-table by key.  Writing absolute values makes a retried batch harmless, and
-the checkpoint lets a stopped job resume where it left off.
+absolute value of every key it changed.  Only these rows are appended, with
+the number of their batch; readers take each key's row of the latest batch.
+Writing absolute values makes a retried batch harmless, and the checkpoint
+lets a stopped job resume where it left off.  A table belongs to one
+checkpoint, whose batch numbers order its rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from liftlens.sources import sinks
 
+COMPACT_EVERY = 50  # batches
 
-def upsert_batches(table: str, location: str, keys: list[str], partition_by: list[str] | None = None):
-    """A ``foreachBatch`` function that upserts each micro-batch into ``table`` by ``keys``."""
+
+def append_changes(table: str, location: str, keys: list[str], compact_every: int = COMPACT_EVERY):
+    """A ``foreachBatch`` function that adds each micro-batch's changed keys to ``table``.
+
+    Every ``compact_every`` batches the outdated rows are left behind by replacing the table.
+    """
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        sinks.create_table(spark, table, batch.schema, location, partition_by)
-        sinks.merge_by_key(batch, table, keys, root=location)
+        changes = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        sinks.create_table(spark, table, changes.schema, location)
+        sinks.append(changes, table)
+        if (batch_id + 1) % compact_every == 0:
+            sinks.replace(_latest(spark, table, keys), table, f"{location}-compacted")
 
     return process
 
 
+def _latest(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
+    spark.sql(f"REFRESH TABLE {table}")
+    changes = spark.table(table)
+    values = [c for c in changes.columns if c not in keys]
+    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("latest"))
+    return latest.select(*[c if c in keys else F.col(f"latest.{c}").alias(c) for c in changes.columns])
+
+
+def current_rows(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
+    """The latest row of each key (NULL is a key like any other) of a table of changes."""
+    return _latest(spark, table, keys).drop("batch_id")
+
+
 def run_available(stream_writer, checkpoint: str) -> StreamingQuery:
     """Process everything available now, then stop; resumable from ``checkpoint``."""
     query = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

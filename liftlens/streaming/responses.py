@@ -1,7 +1,7 @@
 """Incremental views over the survey response stream.
 
 First answers and per-respondent counts are streaming aggregations whose
-state is one row per (study, address); each micro-batch upserts the changed
+state is one row per (study, address); each micro-batch writes the changed
 keys, so a late answer that is earlier than the stored one replaces it.
 """
 
@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from liftlens.functions.rates import count_true
 from liftlens.operators.responses import FIRST_RESPONSE_COLUMNS, ORDER_COLUMNS, usable_responses
-from liftlens.sources import sinks
-from liftlens.streaming.common import run_available, upsert_batches
+from liftlens.streaming.common import append_changes, current_rows, run_available
 
 KEYS = ["measurement_study_id", "mock_ip_address"]
 
@@ -30,7 +29,7 @@ def first_response_updates(responses: DataFrame) -> DataFrame:
 
 def run_first_responses(stream: DataFrame, table: str, location: str, checkpoint: str):
     writer = first_response_updates(stream).writeStream.outputMode("update").foreachBatch(
-        upsert_batches(table, location, KEYS, ["measurement_study_id"]))
+        append_changes(table, location, KEYS))
     return run_available(writer, checkpoint)
 
 
@@ -42,13 +41,13 @@ def respondent_counts(responses: DataFrame) -> DataFrame:
 
 def run_response_counts(stream: DataFrame, table: str, location: str, checkpoint: str):
     writer = respondent_counts(stream).writeStream.outputMode("update").foreachBatch(
-        upsert_batches(table, location, KEYS, ["measurement_study_id"]))
+        append_changes(table, location, KEYS))
     return run_available(writer, checkpoint)
 
 
-def study_response_counts(counts: DataFrame) -> DataFrame:
+def study_response_counts(spark: SparkSession, table: str) -> DataFrame:
     """Per study, from the maintained per-respondent counts."""
-    return counts.groupBy("measurement_study_id").agg(
+    return current_rows(spark, table, KEYS).groupBy("measurement_study_id").agg(
         F.sum("responses").cast("long").alias("responses"),
         F.count("mock_ip_address").alias("respondents"),
         F.sum("positives").cast("long").alias("positives"),
@@ -56,5 +55,4 @@ def study_response_counts(counts: DataFrame) -> DataFrame:
 
 
 def read_first_responses(spark: SparkSession, table: str) -> DataFrame:
-    spark.sql(f"REFRESH TABLE {table}")
-    return spark.table(table).select(*FIRST_RESPONSE_COLUMNS)
+    return current_rows(spark, table, KEYS).select(*FIRST_RESPONSE_COLUMNS)

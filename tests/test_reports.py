@@ -5,7 +5,7 @@ import math
 import pytest
 
 from liftlens import jobs
-from liftlens.plans import delivery, exposure_windows, inference, lift_reports, quality
+from liftlens.plans import delivery, exposure_windows, inference, lift_reports, quality, table_writes
 from sqlcheck import assert_same, rows_of_spark, rows_of_sql
 
 CASES = [
@@ -31,6 +31,9 @@ CASES = [
     ("attribution_window_lift", exposure_windows.ATTRIBUTION_WINDOW_LIFT_SQL),
     ("completed_view_lift", exposure_windows.COMPLETED_VIEW_LIFT_SQL),
     ("post_response_impressions", exposure_windows.POST_RESPONSE_IMPRESSIONS_SQL),
+    ("frequency_capped_lift", exposure_windows.FREQUENCY_CAPPED_LIFT_SQL),
+    ("multi_touch_attribution", exposure_windows.MULTI_TOUCH_ATTRIBUTION_SQL),
+    ("scheduled_study_runs", table_writes.STUDIES_IN_TURN_SQL),
     ("ad_funnel", delivery.AD_FUNNEL_SQL),
     ("daily_campaign_delivery", delivery.DAILY_CAMPAIGN_DELIVERY_SQL),
     ("campaign_spend_pacing", delivery.CAMPAIGN_SPEND_PACING_SQL),
@@ -50,14 +53,11 @@ CASES = [
     ("ip_case_variants", quality.IP_CASE_VARIANTS_SQL),
     ("validate_impression_logs", quality.VALIDATE_IMPRESSION_LOGS_SQL),
     ("validate_survey_responses", quality.VALIDATE_SURVEY_RESPONSES_SQL),
-    ("dimension_integrity_report", None),
 ]
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, sf01, name, sql):
-    if sql is None:
-        pytest.skip("checked by hand-written rows")
     assert_same(getattr(jobs, name)(spark, sf01), sf01, sql)
 
 
