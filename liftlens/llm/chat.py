@@ -10,7 +10,8 @@ tree by the mean score of their messages, and written with a template:
 Control strings inside a text are escaped by a backslash after their ``<`` and restored on reading,
 whatever backslashes the text has itself.  The loss mask lists where assistant texts stand.
 
-A parent counts only if it is in the same tree and has a smaller id; otherwise the message is a first one.
+A message whose parent is not in the same tree is a first one.  Where messages answer each other in a circle,
+the one with the smallest id is the first.
 NULL roles and texts count as empty.
 """
 
@@ -38,12 +39,32 @@ def _role_line(role: Column) -> Column:
     return F.replace(F.replace(escaped(role), F.lit("%"), F.lit("%25")), F.lit("\n"), F.lit("%0A"))
 
 
+def _without_circles(links: DataFrame) -> DataFrame:
+    """``links`` from ``message_id`` up ``to`` its parent, less that of the smallest message of each circle."""
+    if links.where("to >= message_id").isEmpty():  # ids that only fall cannot come round
+        return links
+    longest = links.groupBy("tree_id").count().agg(F.max("count")).first()[0]
+    # `least` is the smallest message passed; whoever can still jump after more steps than its tree has links
+    # lands in a circle, and the messages of a circle land on all of it
+    jumps, step = links.withColumn("least", F.col("message_id")), 1
+    while step <= longest and not jumps.isEmpty():
+        next_jumps = jumps.select("tree_id", F.col("message_id").alias("to"), F.col("to").alias("far"),
+                                  F.col("least").alias("further"))
+        jumps = written(jumps.join(next_jumps, ["tree_id", "to"]).select(
+            "tree_id", "message_id", F.col("far").alias("to"), F.least("least", "further").alias("least")), "circles")
+        step *= 2
+    circles = jumps.select("tree_id", F.col("to").alias("message_id")).distinct()
+    first = jumps.where("message_id = least").join(circles, ["tree_id", "message_id"], "left_semi")
+    return written(links.join(first, ["tree_id", "message_id"], "left_anti").select(links.columns), "replies")
+
+
 def paths(messages: DataFrame) -> DataFrame:
     """``tree_id``, ``leaf_id``, ``message_id`` and ``up`` (steps from the leaf) for all messages of all paths."""
     own = messages.select("tree_id", "message_id")
-    above = messages.select("tree_id", "message_id", F.col("parent_id").alias("to")).where("parent_id < message_id")
-    jumps = written(above.join(own.select("tree_id", F.col("message_id").alias("to")), ["tree_id", "to"], "left_semi")
-                    .select("tree_id", "message_id", "to"), "replies")
+    above = messages.select("tree_id", "message_id", F.col("parent_id").alias("to"))
+    jumps = _without_circles(written(
+        above.join(own.select("tree_id", F.col("message_id").alias("to")), ["tree_id", "to"], "left_semi")
+        .select("tree_id", "message_id", "to"), "replies"))
     leaves = own.join(jumps.select("tree_id", F.col("to").alias("message_id")), ["tree_id", "message_id"], "left_anti")
     found = written(leaves.select("tree_id", F.col("message_id").alias("leaf_id"), "message_id",
                                   F.lit(0).cast("long").alias("up")), "paths")

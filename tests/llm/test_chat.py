@@ -51,3 +51,24 @@ def test_every_branch_of_a_tree_is_a_conversation(spark):
     assert {(r["tree_id"], r["leaf_id"]): (r["rank"], [tuple(t) for t in r["turns"]]) for r in found} == expected
     assert chat.formatted(messages, best=1).count() == 5
     assert chat.formatted(messages.limit(0)).count() == 0
+
+
+def test_replies_may_have_smaller_ids_than_their_parents(spark):
+    rng = random.Random(17)
+    parents = {}
+    for t in range(3):
+        ids = [f"{rng.getrandbits(64):016x}" for _ in range(30)]
+        parents |= {(t, m): ids[rng.randrange(max(0, i - 3), i)] if i else None for i, m in enumerate(ids)}
+    # circles of one, two and three messages, with replies to two of them
+    parents |= {(7, "e"): "e", (7, "b"): "d", (7, "d"): "b", (7, "a"): "d", (7, "c"): "a"}
+    parents |= {(8, "x"): "z", (8, "z"): "y", (8, "y"): "x", (8, "w"): "y"}
+    firsts = {(7, "e"), (7, "b"), (8, "x")}
+    expected = []
+    for t, leaf in parents.keys() - {(t, p) for (t, m), p in parents.items() if (t, m) not in firsts}:
+        path = [leaf]
+        while (t, path[-1]) not in firsts and parents[t, path[-1]]:
+            path.append(parents[t, path[-1]])
+        expected += [(t, leaf, m, up) for up, m in enumerate(path)]
+    rows = [(t, m, p) for (t, m), p in parents.items()]
+    found = chat.paths(spark.createDataFrame(rows, "tree_id long, message_id string, parent_id string"))
+    assert sorted(tuple(r) for r in found.select("tree_id", "leaf_id", "message_id", "up").collect()) == sorted(expected)
