@@ -15,7 +15,10 @@ from liftlens.sources.tables import table_path
 
 
 def with_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language, such as empty ones and those without letters."""
+    """Drop documents without a recognisable language, such as empty ones and those without letters.
+
+    Languages are learned from the documents that name theirs; if none does, only the latter two kinds go.
+    """
     return language.identified(docs, language.train(docs))
 
 

@@ -105,13 +105,20 @@ def predict(docs: DataFrame, model: LanguageModel, keep: tuple[str, ...] = ("doc
 
 
 def identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The documents whose language the model can tell, all columns as they are."""
+    """The documents whose language the model can tell, all columns as they are.
+
+    A model that knows no language judges none: then all texts with a letter stay.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     text = docs.columns.index("text")
 
     def known(batches):
         for batch in batches:
-            langs, _ = classify(shared.value, batch.column(text).to_pylist())
-            yield batch.filter(pa.array([x != UNDETERMINED for x in langs], pa.bool_()))
+            texts = batch.column(text).to_pylist()
+            if shared.value.languages:
+                told = [x != UNDETERMINED for x in classify(shared.value, texts)[0]]
+            else:
+                told = [bool(n) for a, b in slices(texts) for n in letters_of(texts[a:b])[2]]
+            yield batch.filter(pa.array(told, pa.bool_()))
 
     return docs.mapInArrow(known, docs.schema)
