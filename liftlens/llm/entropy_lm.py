@@ -1,14 +1,16 @@
 """Text scores under a hashed maximum-entropy language model.
 
-The next word is predicted in two steps: its class, then the word within the class.  Both are softmaxes
-over weights that are added up for hashed features: the previous word, the two previous words, and the
-word before the previous one (a skip).  The 992 most frequent words have classes of 32 words each; all
-others form one class, in which a word is as likely as its count says, plus one.
+The next word is found by walking down a binary tree (a Huffman tree of the word counts) from its root to the
+word's leaf.  Every turn is a maximum-entropy decision over weights that are added up for hashed features: the
+previous word, the two previous words, and the word before the previous one (a skip).  A frequent word is few
+turns away, so the work for a token hardly grows with the number of words.  All words of the table have leaves of
+their own; the rest share one leaf, in which a word is as likely as its count says, plus one.  The table and the
+weights grow with the square root of the training tokens: they have to fit into the memory of each task.
 
 Training goes through all documents.  In each round every task starts from the broadcast weights and makes
-gradient steps over its share of the round's documents; Spark averages the tasks' weights.  Words are counted
-over all training documents.  Words frequent enough for a table of bounded size are looked up in the tasks, the
-others are matched with their counts by a join, in which no word is frequent.
+gradient steps over its share of the round's documents; Spark averages the tasks' weights, each by how much the
+task has learned about it.  Words are counted over all training documents.  Words of the table are looked up in the
+tasks, the others are matched with their counts by a join, in which no word is frequent.
 
 A NULL text counts as empty: one token, its end.  With no training documents every count is zero.
 """
@@ -18,6 +20,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -26,14 +29,14 @@ from pyspark.sql import functions as F
 
 from liftlens.llm.storage import written
 
-CLASSES = SLOTS = 32
-TABLE_WORDS = 300_000
-BITS = 13
+TABLE_WORDS, WORDS_PER_ROOT = 300_000, 40  # at least; for each unit of the square root of the training tokens
+BUCKETS, BUCKETS_PER_ROOT = 1 << 21, 400
 ROUNDS = 2
-RATE = 0.2
+RATE = 0.1
 _STEP = 8192  # tokens in one gradient step or one scoring step
 _END = b"\n"  # no word contains white space
 _START = 0
+_BLOCK = 4096  # weights that are averaged together
 _COUNTED = 200_000
 
 
@@ -75,14 +78,15 @@ class Vocabulary:
     least: int  # words with at least this count are in the table
 
     @property
-    def modelled(self) -> int:
-        """Words with a class of their own have codes up to this one."""
-        return min(len(self.codes), (CLASSES - 1) * SLOTS)
+    def others(self) -> int:
+        """Training tokens whose words are not in the table."""
+        return self.tokens - int(self.counts.sum())
 
 
-def vocabulary(counts: DataFrame, size: int = TABLE_WORDS) -> Vocabulary:
+def vocabulary(counts: DataFrame, size: int | None = None) -> Vocabulary:
     """The most frequent words, at most ``size``; equal counts are in or out together."""
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    size = size or max(TABLE_WORDS, int(WORDS_PER_ROOT * math.sqrt(tokens)))
     top = counts.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n")).limit(size).collect()
     room, least = size, 1 << 62
     for row in top:
@@ -95,32 +99,63 @@ def vocabulary(counts: DataFrame, size: int = TABLE_WORDS) -> Vocabulary:
                       np.concatenate([[0], words["n"].to_numpy(np.int64)]), tokens, distinct, least)
 
 
+@dataclass
+class Tree:
+    """Turns from the root to each word's leaf; leaf 0 is that of all words outside the table."""
+
+    first: np.ndarray  # of each leaf's turns
+    size: np.ndarray
+    turns: np.ndarray  # 2 * node + side
+    bias: np.ndarray  # log-odds of side 1 at each node, from the counts
+
+    @staticmethod
+    def of(v: Vocabulary) -> Tree:
+        n = len(v.counts)
+        count = np.concatenate([v.counts, np.zeros(n - 1, np.int64)]).astype(float)
+        count[0] = v.others + 1
+        leaves, weight = np.argsort(count[:n], kind="stable").tolist(), count.tolist()
+        above, bias = np.zeros(2 * n - 1, np.int64), np.zeros(max(1, n - 1), np.float32)
+        leaf, inner = 0, n
+        for node in range(n, 2 * n - 1):  # joins the two lightest; inner nodes come by rising weight
+            pair = []
+            for side in (0, 1):
+                if leaf < n and (inner == node or weight[leaves[leaf]] <= weight[inner]):
+                    pair.append(leaves[leaf])
+                    leaf += 1
+                else:
+                    pair.append(inner)
+                    inner += 1
+                above[pair[side]] = 2 * (node - n) + side
+            weight[node] = weight[pair[0]] + weight[pair[1]]
+            bias[node - n] = math.log(weight[pair[1]] / weight[pair[0]])
+        levels, at, own = [], np.arange(n), np.arange(n)
+        while len(own := own[at < 2 * n - 2]):
+            at = at[at < 2 * n - 2]
+            levels.append((own, above[at]))
+            at = above[at] // 2 + n
+        size = np.zeros(n, np.int64)
+        for own, _ in levels:
+            size[own] += 1
+        first = np.cumsum(size) - size
+        turns = np.zeros(size.sum(), np.int32)
+        for up, (own, turn) in enumerate(levels):
+            turns[first[own] + up] = turn
+        return Tree(first, size, turns, bias)
+
+
 @dataclass
 class Weights:
-    """Bias and feature weights of the classes, and of the words within each class."""
+    """Weights of the hashed features, and the sum of their squared gradients."""
 
-    class_bias: np.ndarray
-    word_bias: np.ndarray
-    classes: np.ndarray
-    words: np.ndarray
+    tree: Tree
+    values: np.ndarray
+    squares: np.ndarray
 
     @staticmethod
     def initial(v: Vocabulary) -> Weights:
-        """No features yet: words and classes are as likely as they are frequent."""
-        own = np.zeros(CLASSES * SLOTS)
-        own[SLOTS: SLOTS + v.modelled] = v.counts[1: v.modelled + 1]
-        by_class = own.reshape(CLASSES, SLOTS)
-        total = by_class.sum(axis=1)
-        total[0] = max(0, v.tokens - total.sum())
-        # unused places are out of reach; the class of all other words keeps some probability
-        bias = np.where(by_class > 0, np.log(np.maximum(by_class, 1)), -40.0)
-        mass = np.where(total > 0, np.log(np.maximum(total, 1)), -40.0)
-        mass[0] = math.log(total[0] + 1)
-        return Weights(mass.astype(np.float32), bias.astype(np.float32),
-                       np.zeros((1 << BITS, CLASSES), np.float32), np.zeros((1 << BITS, SLOTS), np.float32))
-
-    def parts(self) -> np.ndarray:
-        return np.concatenate([self.classes, self.words])
+        """No features yet: words are as likely as they are frequent."""
+        size = max(BUCKETS, int(BUCKETS_PER_ROOT * math.sqrt(v.tokens))) // _BLOCK * _BLOCK
+        return Weights(Tree.of(v), np.zeros(size, np.float32), np.zeros(size, np.float32))
 
 
 class Stream:
@@ -131,57 +166,50 @@ class Stream:
         codes: list[int] = []
         for words in texts:
             codes += (_START, _START)
-            codes += [get(w, -1) for w in words]
+            codes += [get(w) or ~crc32(w) for w in words]
             codes.append(end)
         run = np.array(codes, np.int64)
         self.sizes = np.array([len(t) + 1 for t in texts])
         first = np.cumsum(self.sizes + 2) - self.sizes
         self.at = np.arange(self.sizes.sum()) + np.repeat(first - np.cumsum(self.sizes) + self.sizes, self.sizes)
         self.codes, self.run = run[self.at], run
-        own = (self.codes > 0) & (self.codes <= v.modelled)
-        self.place = np.where(own, self.codes - 1 + SLOTS, 0)  # class * SLOTS + slot; class 0 for all other words
+        self.leaf = np.maximum(self.codes, 0)
 
     def features(self, a: int, b: int) -> list[np.ndarray]:
         """Hashed features of the tokens from ``a`` to ``b``."""
         one, two = self.run[self.at[a:b] - 1].astype(np.uint64), self.run[self.at[a:b] - 2].astype(np.uint64)
-        return [_bucket(one, 1), _bucket(two, 2), _bucket(one * np.uint64(0x9E3779B97F4A7C15) + two, 3)]
+        return [_mixed(one, 1), _mixed(two, 2), _mixed(one * np.uint64(0x9E3779B97F4A7C15) + two, 3)]
 
 
-def _bucket(x: np.ndarray, salt: int) -> np.ndarray:
+def _mixed(x: np.ndarray, salt: int) -> np.ndarray:
     h = (x + np.uint64(salt << 40)) * np.uint64(0xD6E8FEB86659FD93)
-    return ((h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - BITS)).astype(np.int64)
+    return (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
 
 
-def _softmax(x: np.ndarray) -> np.ndarray:
-    x -= x.max(axis=1, keepdims=True)
-    np.exp(x, out=x)
-    x /= x.sum(axis=1, keepdims=True)
-    return x
+def _predict(w: Weights, features: list[np.ndarray], leaf: np.ndarray):
+    """For every turn to the tokens' leaves: its log probability, side (-1 or 1) and weights; and each token's first turn."""
+    size = w.tree.size[leaf]
+    first = np.cumsum(size) - size
+    turns = w.tree.turns[np.arange(size.sum()) + np.repeat(w.tree.first[leaf] - first, size)]
+    node = turns >> 1
+    salt = node.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    total, used = w.tree.bias[node], []
+    for f in features:
+        h = (np.repeat(f, size) ^ salt) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(32)
+        used.append((h * np.uint64(len(w.values)) >> np.uint64(32)).astype(np.int64))
+        total += w.values[used[-1]]
+    side = ((turns & 1) * 2 - 1).astype(np.float32)
+    return -np.log1p(np.exp(np.minimum(-side * total, 80))), side, used, first
 
 
-def _predict(w: Weights, features: list[np.ndarray], place: np.ndarray):
-    """Probabilities of all classes, and of all words in the class of each token that has a class of its own.
-
-    Within a class only the single words before count, not the pair.
-    """
-    classes = w.class_bias + w.classes[features[0]]
-    for f in features[1:]:
-        classes += w.classes[f]
-    own = np.flatnonzero(place)
-    group = place[own] // SLOTS
-    inner = [_bucket(f[own].astype(np.uint64) * np.uint64(CLASSES) + group.astype(np.uint64), 4) for f in features[:2]]
-    words = w.word_bias[group]
-    for f in inner:
-        words += w.words[f]
-    return _softmax(classes), own, inner, _softmax(words)
-
-
-def _step(table: np.ndarray, features: list[np.ndarray], gradient: np.ndarray, rate: float) -> None:
-    """Move the weights of every feature against its tokens' gradients, less for each the more tokens have it."""
-    flat, width = table.reshape(-1), np.arange(table.shape[1])
-    for f in features:
-        share = (-rate / np.sqrt(np.maximum(np.bincount(f), 1)))[f].astype(np.float32)
-        np.add.at(flat, (f[:, None] * len(width) + width).ravel(), (gradient * share[:, None]).ravel())
+def _step(w: Weights, features: list[np.ndarray], leaf: np.ndarray, rate: float) -> None:
+    """Move the weights of every turn towards the side taken, less the more each has moved before."""
+    logs, side, used, _ = _predict(w, features, leaf)
+    gradient = -side * np.expm1(logs)
+    square = gradient * gradient
+    for at in used:
+        np.add.at(w.squares, at, square)
+        np.add.at(w.values, at, rate * gradient / np.sqrt(w.squares[at] + np.float32(1e-6)))
 
 
 def _texts(batches, column: int):
@@ -202,50 +230,48 @@ def train(docs: DataFrame, v: Vocabulary, rounds: int = ROUNDS, rate: float = RA
     """Weights after ``rounds`` rounds, which together go once through all documents."""
     weights = Weights.initial(v)
     context = docs.sparkSession.sparkContext
-    words = context.broadcast(v)
     if not v.tokens:
         return weights
+    fixed = context.broadcast((v, weights.tree))
     for number in range(rounds):
-        shared = context.broadcast(weights)
+        shared = context.broadcast((weights.values, weights.squares))
 
         def descend(batches):
-            w, seen = Weights(**{k: x.copy() for k, x in vars(shared.value).items()}), 0
+            (words, tree), (values, squares), seen = fixed.value, shared.value, False
+            w = Weights(tree, values.copy(), squares.copy())
             for _, _, texts in _texts(batches, 0):
-                stream = Stream(texts, words.value)
+                stream, seen = Stream(texts, words), True
                 for a in range(0, len(stream.codes), _STEP):
-                    place, features = stream.place[a: a + _STEP], stream.features(a, a + _STEP)
-                    classes, own, inner, slots = _predict(w, features, place)
-                    classes[np.arange(len(place)), place // SLOTS] -= 1
-                    slots[np.arange(len(own)), place[own] % SLOTS] -= 1
-                    _step(w.classes, features, classes, rate)
-                    if len(own):
-                        _step(w.words, inner, slots, rate)
-                seen += len(stream.codes)
+                    _step(w, stream.features(a, a + _STEP), stream.leaf[a: a + _STEP], rate)
             if seen:
-                parts = w.parts()
+                moved = (w.values - values).astype(np.float16).reshape(-1, _BLOCK)
+                learned = np.sqrt(w.squares - squares).astype(np.float16).reshape(-1, _BLOCK)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(len(parts) // 256)), pa.array(np.full(len(parts) // 256, seen)),
-                     pa.array([(x * seen).astype(np.float32).tobytes() for x in np.split(parts, len(parts) // 256)])],
-                    ["block", "seen", "sums"])
+                    [pa.array(np.arange(len(moved))), *(pa.array([x.tobytes() for x in y], pa.binary()) for y in (moved, learned))],
+                    ["block", "moved", "learned"])
 
         def average(batches):
-            sums: dict[int, list] = {}
+            sums: dict[int, np.ndarray] = {}
             for batch in batches:
-                for block, seen, part in zip(*(c.to_pylist() for c in batch.columns)):
-                    have = sums.setdefault(block, [0, 0.0])
-                    have[0] += seen
-                    have[1] = have[1] + np.frombuffer(part, np.float32).astype(np.float64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(sums), pa.int64()), pa.array([(x / n).astype(np.float32).tobytes() for n, x in sums.values()],
-                                                            pa.binary())], ["block", "mean"])
+                for block, moved, learned in zip(*(c.to_pylist() for c in batch.columns)):
+                    share = np.frombuffer(learned, np.float16).astype(np.float64) ** 2
+                    part = np.stack([share * np.frombuffer(moved, np.float16), share * share, share])
+                    sums[block] = sums[block] + part if block in sums else part
+            means = [(x[:2] / np.maximum(x[2], 1e-30)).astype(np.float32).tobytes() for x in sums.values()]
+            yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int64()), pa.array(means, pa.binary())], ["block", "means"])
 
         turn = docs.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == number).select(F.col("text").cast("binary"))
-        blocks = (turn.mapInArrow(descend, "block long, seen long, sums binary").repartition("block")
-                  .mapInArrow(average, "block long, mean binary").collect())
-        if blocks:
-            flat = np.concatenate([np.frombuffer(r["mean"], np.float32) for r in sorted(blocks, key=lambda r: r["block"])])
-            classes, inner = np.split(flat.reshape(-1, CLASSES), 2)
-            weights = Weights(weights.class_bias, weights.word_bias, classes.copy(), inner.copy())
+        blocks = (turn.mapInArrow(descend, "block long, moved binary, learned binary").repartition("block")
+                  .mapInArrow(average, "block long, means binary").collect())
+        values, squares = weights.values.copy(), weights.squares.copy()
+        for row in blocks:
+            at = slice(row["block"] * _BLOCK, (row["block"] + 1) * _BLOCK)
+            moved, learned = np.frombuffer(row["means"], np.float32).reshape(2, -1)
+            values[at] += moved
+            squares[at] += learned
+        weights = Weights(weights.tree, values, squares)
+        shared.destroy()  # each copy takes disk on every executor
+    fixed.destroy()
     return weights
 
 
@@ -258,9 +284,8 @@ def score(docs: DataFrame, counts: DataFrame, v: Vocabulary, weights: Weights,
     of the text under the model.
     """
     context = docs.sparkSession.sparkContext
-    words, shared = context.broadcast(v), context.broadcast(weights)
-    others = int(v.tokens - v.counts[1: v.modelled + 1].sum())
-    log_other = math.log10(others + v.distinct - v.modelled + 1)
+    words, shared = context.broadcast(v), context.broadcast(Weights(weights.tree, weights.values, weights.squares[:0]))
+    log_other = math.log10(v.others + v.distinct - len(v.codes) + 1)
     log_all = math.log10(v.tokens + v.distinct + 1)
 
     def batch_of(batches):
@@ -270,14 +295,12 @@ def score(docs: DataFrame, counts: DataFrame, v: Vocabulary, weights: Weights,
             stream = Stream(texts, vocabulary)
             p = np.zeros(len(stream.codes))
             for a in range(0, len(p), _STEP):
-                place = stream.place[a: a + _STEP]
-                classes, own, _, slots = _predict(w, stream.features(a, a + _STEP), place)
-                here = np.log10(np.maximum(classes[np.arange(len(place)), place // SLOTS], 1e-30), dtype=np.float64)
-                here[own] += np.log10(np.maximum(slots[np.arange(len(own)), place[own] % SLOTS], 1e-30), dtype=np.float64)
-                p[a: a + _STEP] = here
+                logs_of_turns, _, _, first = _predict(w, stream.features(a, a + _STEP), stream.leaf[a: a + _STEP])
+                # a tree of one leaf has no turns
+                p[a: a + _STEP] = np.add.reduceat(logs_of_turns, first, dtype=np.float64) / math.log(10) if len(logs_of_turns) else 0
             known = stream.codes > 0
             count_logs = np.where(known, logs[np.maximum(stream.codes, 0)], 0.0)
-            p += np.where(stream.place == 0, count_logs - log_other, 0.0)
+            p += np.where(known, 0.0, -log_other)
             starts = np.cumsum(stream.sizes) - stream.sizes
             rare = [[t for t in text if t not in vocabulary.codes] for text in texts]
             yield pa.RecordBatch.from_arrays(

@@ -2,7 +2,6 @@ import math
 import os
 from collections import Counter
 
-import numpy as np
 from pyspark.sql import functions as F
 
 from liftlens.llm import entropy_lm
@@ -50,21 +49,36 @@ def test_probabilities_of_the_next_token_sum_to_one(spark, documents):
     v = entropy_lm.vocabulary(counts)
     weights = entropy_lm.train(docs, v)
     everything = [r["word"] for r in counts.collect()]
-    stream = entropy_lm.Stream([[b"the", b"ship"]], v)
-    classes, _, _, _ = entropy_lm._predict(weights, stream.features(0, 3), stream.place)
-    assert np.allclose(classes.sum(axis=1), 1, atol=1e-5)
     # the same context before every word of the vocabulary
     rows = documents([(i, f"the {w.decode()}", "en", "a") for i, w in enumerate(everything) if w != b"\n"] + [(99, "the", "en", "a"), (98, "the zzz", "en", "a")])
     probabilities = {}
-    for batch in [rows.collect()]:
-        for r in batch:
-            s = entropy_lm.Stream([entropy_lm.words_of(r["text"].encode())], v)
-            c, own, _, slots = entropy_lm._predict(weights, s.features(1, 2), s.place[1:2])
-            p = c[0, s.place[1] // entropy_lm.SLOTS] * (slots[0, s.place[1] % entropy_lm.SLOTS] if len(own) else 1)
-            probabilities[r["text"]] = p
+    for r in rows.collect():
+        stream = entropy_lm.Stream([entropy_lm.words_of(r["text"].encode())], v)
+        logs = entropy_lm._predict(weights, stream.features(1, 2), stream.leaf[1:2])[0]
+        probabilities[r["text"]] = math.exp(logs.sum())
     assert abs(sum(probabilities.values()) - 1) < 1e-3
 
 
+def test_rare_words_and_word_pairs_are_learned(documents):
+    # 1,500 words that each follow one other word, and two words that only the pair before them tells apart
+    pairs = [f"key{i} value{i}" for i in range(1500)] * 8
+    told = ["a x yes", "a y no", "b x no", "b y yes"] * 500
+    docs = documents(pairs + told).coalesce(1)
+    counts = entropy_lm.word_counts(docs).cache()
+    v = entropy_lm.vocabulary(counts)
+    weights = entropy_lm.train(docs, v)
+    asked = [(f"key{i} value{i}", f"key{i} value{i - 1}") for i in range(1, 1500, 50)] + [("a x yes", "a x no"), ("b x no", "b x yes")]
+    found = {r["doc_id"]: r["score"] for r in entropy_lm.score(documents([t for pair in asked for t in pair]), counts, v, weights).collect()}
+    assert all(found[2 * i] > found[2 * i + 1] + 0.3 for i in range(len(asked)))
+
+
+def test_table_and_weights_grow_with_the_text(spark):
+    counts = spark.range(400_000).selectExpr("cast(cast(id AS string) AS binary) AS word", "2500L AS n")
+    large, small = entropy_lm.vocabulary(counts), entropy_lm.vocabulary(counts.where("id < 10"))
+    assert len(large.codes) == 400_000
+    assert len(entropy_lm.Weights.initial(large).values) > 5 * len(entropy_lm.Weights.initial(small).values)
+
+
 def test_odd_texts_and_nothing_to_learn_from(documents, odd_texts):
     docs = documents(odd_texts)
     rows = {r["doc_id"]: r for r in entropy_lm.learned_scores(docs, F.lit(True)).collect()}
