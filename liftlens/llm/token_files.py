@@ -15,6 +15,7 @@ A NULL text counts as empty and gives only the end id.  Rows with equal ids are
 from __future__ import annotations
 
 import json
+import os
 import re
 import zlib
 from functools import cache
@@ -32,6 +33,8 @@ CACHED_WORDS = 600_000
 _MARK = "\x01"
 # Sentence punctuation after a letter starts a token of its own, so "end." and "end" share their ids.
 _PUNCTUATION = re.compile(rb"[.,;:!?](?<=[a-z][.,;:!?])")
+# Words of these letters alone are never split, and only their case is changed.
+_LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 
 def _without_space_rules(definition: str) -> str:
@@ -42,11 +45,24 @@ def _without_space_rules(definition: str) -> str:
     return json.dumps(parts)
 
 
+def _without_patterns(definition: str) -> str:
+    """The tokenizer with white space as the only place to split, which is all that words of plain letters need."""
+    parts = json.loads(definition)
+    normalizer, splitter = parts.get("normalizer") or {}, parts.get("pre_tokenizer") or {}
+    parts["normalizer"] = {"type": "Sequence", "normalizers": [
+        x for x in normalizer.get("normalizers", [normalizer]) if x.get("type") == "Lowercase"]}
+    parts["pre_tokenizer"] = {"type": "Sequence", "pretokenizers": [{"type": "WhitespaceSplit"}] + [
+        x for x in splitter.get("pretokenizers", [splitter]) if x.get("type") == "ByteLevel"]}
+    return json.dumps(parts)
+
+
 class WordEncoder:
     """Encodes texts word by word with a tokenizer that never joins what white space separates."""
 
     def __init__(self, definition: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on every core already
         self.tokenizer = Tokenizer.from_str(_without_space_rules(definition))
+        self.for_letters = Tokenizer.from_str(_without_patterns(definition))
         self.known: dict[bytes, bytes] = {}
         self.mark = self._alone(_MARK)
 
@@ -55,19 +71,23 @@ class WordEncoder:
 
     def _learn(self, words: list[bytes]) -> None:
         """Encode new words, some in one text with a mark between them at which their ids are told apart."""
-        groups = [words[i: i + 32] for i in range(0, len(words), 32)]
-        plain = [[w.decode("utf-8", "replace") for w in g] for g in groups]
-        for group, parts, found in zip(groups, plain, self.tokenizer.encode_batch_fast(
-                [f" {_MARK} ".join(p) for p in plain], add_special_tokens=False)):
-            ids = np.array(found.ids, "<u4")
-            marks = np.flatnonzero(ids == np.frombuffer(self.mark, "<u4")[0]).tolist()
-            if len(self.mark) == 4 and len(marks) == len(group) - 1:
-                ids, at = ids.tobytes(), 0
-                for word, stop in zip(group, [*marks, len(ids) // 4]):
-                    self.known[word] = ids[4 * at: 4 * stop]
-                    at = stop + 1
-            else:  # a word has the mark itself
-                self.known |= {word: self._alone(part) for word, part in zip(group, parts)}
+        letters, others = [], []
+        for word in words:
+            text = word.decode("utf-8", "replace")
+            (letters if _LETTERS.fullmatch(text) else others).append((word, text))
+        for tokenizer, pairs in ((self.for_letters, letters), (self.tokenizer, others)):
+            groups = [pairs[i: i + 32] for i in range(0, len(pairs), 32)]
+            for group, found in zip(groups, tokenizer.encode_batch_fast(
+                    [f" {_MARK} ".join(text for _, text in g) for g in groups], add_special_tokens=False)):
+                ids = np.array(found.ids, "<u4")
+                marks = np.flatnonzero(ids == np.frombuffer(self.mark, "<u4")[0]).tolist()
+                if len(self.mark) == 4 and len(marks) == len(group) - 1:
+                    ids, at = ids.tobytes(), 0
+                    for (word, _), stop in zip(group, [*marks, len(ids) // 4]):
+                        self.known[word] = ids[4 * at: 4 * stop]
+                        at = stop + 1
+                else:  # a word has the mark itself
+                    self.known |= {word: self._alone(text) for word, text in group}
 
     def encode(self, text: bytes) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers."""
