@@ -6,17 +6,21 @@ from learning and marked in the result, so that the quality on unseen texts can
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftlens.llm import (contamination, entropy_lm, language, mixing, near_duplicates, nearest, repeated_lines,
-                          token_files, toxicity)
+from liftlens.llm import (contamination, entropy_lm, language, mixing, near_duplicates, nearest, packing,
+                          repeated_lines, token_files, toxicity, vector_codes)
+from liftlens.operators.joins import broadcast_if_small
 from liftlens.session import run_dir
 from liftlens.sources.tables import table_path
 
 END_OF_TEXT = 2
+# What closes each document in packed sequences of so many tokens
+END_OF_PIECE, SEQUENCE_TOKENS = 1, 4096
 
 
 def tokenizer_file(folder: str | None = None) -> str:
@@ -90,3 +94,23 @@ def document_log_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every document under a model that has not seen one seventh of them."""
     docs = _read(spark, data_dir, "documents").select("doc_id", "text", (_fold(7) == 2).alias("held_out"))
     return entropy_lm.learned_scores(docs, ~F.col("held_out"), ("doc_id", "held_out"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into sequences of 4,096 tokens: the place and checksum of every piece."""
+    docs = _read(spark, data_dir, "documents")
+    pieces = packing.pieces(docs, tokenizer_file(), END_OF_PIECE, SEQUENCE_TOKENS)
+    return packing.packed(pieces, SEQUENCE_TOKENS).select(
+        "doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight four-bit codes for every vector, its error and that of all vectors with its label."""
+    codes, books = vector_codes.compressed(_read(spark, data_dir, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    errors = codes.select(
+        "vec_id", "label", F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "").alias("code"),
+        F.aggregate("distances", F.lit(0).cast("long"), lambda a, b: a + b).alias("error"))
+    by_label = broadcast_if_small(errors.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")))
+    return errors.join(by_label, errors["label"].eqNullSafe(by_label["of"])).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
