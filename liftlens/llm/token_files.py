@@ -17,6 +17,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
 import zlib
 from functools import cache
 
@@ -35,6 +36,9 @@ _MARK = "\x01"
 _PUNCTUATION = re.compile(rb"[.,;:!?](?<=[a-z][.,;:!?])")
 # Words of these letters alone are never split, and only their case is changed.
 _LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+# Byte-level tokenizers write each byte as a sign: itself if it is visible, else the next free one from 256 on.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_SIGNS = {byte: 256 + n for n, byte in enumerate(b for b in range(256) if b not in _VISIBLE)}
 
 
 def _without_space_rules(definition: str) -> str:
@@ -45,15 +49,10 @@ def _without_space_rules(definition: str) -> str:
     return json.dumps(parts)
 
 
-def _without_patterns(definition: str) -> str:
-    """The tokenizer with white space as the only place to split, which is all that words of plain letters need."""
-    parts = json.loads(definition)
-    normalizer, splitter = parts.get("normalizer") or {}, parts.get("pre_tokenizer") or {}
-    parts["normalizer"] = {"type": "Sequence", "normalizers": [
-        x for x in normalizer.get("normalizers", [normalizer]) if x.get("type") == "Lowercase"]}
-    parts["pre_tokenizer"] = {"type": "Sequence", "pretokenizers": [{"type": "WhitespaceSplit"}] + [
-        x for x in splitter.get("pretokenizers", [splitter]) if x.get("type") == "ByteLevel"]}
-    return json.dumps(parts)
+def _kinds(step: dict | None, inner: str) -> set[str]:
+    """Kinds of a tokenizer's step or, if it is a sequence, of the steps in it."""
+    step = step or {}
+    return {x.get("type") for x in step.get(inner, [step])}
 
 
 class WordEncoder:
@@ -62,7 +61,11 @@ class WordEncoder:
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on every core already
         self.tokenizer = Tokenizer.from_str(_without_space_rules(definition))
-        self.for_letters = Tokenizer.from_str(_without_patterns(definition))
+        parts = json.loads(definition)
+        self.lower = "Lowercase" in _kinds(parts.get("normalizer"), "normalizers")
+        self.by_letters = self.lower and "ByteLevel" in _kinds(parts.get("pre_tokenizer"), "pretokenizers")
+        self.model = self.tokenizer.model
+        self.special = [x["content"].lower().encode() for x in parts.get("added_tokens", [])]
         self.known: dict[bytes, bytes] = {}
         self.mark = self._alone(_MARK)
 
@@ -70,27 +73,37 @@ class WordEncoder:
         return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _learn(self, words: list[bytes]) -> None:
-        """Encode new words, some in one text with a mark between them at which their ids are told apart."""
-        letters, others = [], []
+        """Encode new words: those of plain letters by the model alone, the others by all steps.
+
+        Several go in one text, with a mark between them at which their ids are told apart.
+        """
+        others = []
         for word in words:
             text = word.decode("utf-8", "replace")
-            (letters if _LETTERS.fullmatch(text) else others).append((word, text))
-        for tokenizer, pairs in ((self.for_letters, letters), (self.tokenizer, others)):
-            groups = [pairs[i: i + 32] for i in range(0, len(pairs), 32)]
-            for group, found in zip(groups, tokenizer.encode_batch_fast(
-                    [f" {_MARK} ".join(text for _, text in g) for g in groups], add_special_tokens=False)):
-                ids = np.array(found.ids, "<u4")
-                marks = np.flatnonzero(ids == np.frombuffer(self.mark, "<u4")[0]).tolist()
-                if len(self.mark) == 4 and len(marks) == len(group) - 1:
-                    ids, at = ids.tobytes(), 0
-                    for (word, _), stop in zip(group, [*marks, len(ids) // 4]):
-                        self.known[word] = ids[4 * at: 4 * stop]
-                        at = stop + 1
-                else:  # a word has the mark itself
-                    self.known |= {word: self._alone(text) for word, text in group}
+            if self.by_letters and _LETTERS.fullmatch(text):
+                signs = text.lower().encode().decode("latin-1").translate(_BYTE_SIGNS)
+                ids = [token.id for token in self.model.tokenize(signs)]
+                self.known[word] = struct.pack(f"<{len(ids)}I", *ids)
+            else:
+                others.append((word, text))
+        groups = [others[i: i + 32] for i in range(0, len(others), 32)]
+        for group, found in zip(groups, self.tokenizer.encode_batch_fast(
+                [f" {_MARK} ".join(text for _, text in g) for g in groups], add_special_tokens=False)):
+            ids = np.array(found.ids, "<u4")
+            marks = np.flatnonzero(ids == np.frombuffer(self.mark, "<u4")[0]).tolist()
+            if len(self.mark) == 4 and len(marks) == len(group) - 1:
+                ids, at = ids.tobytes(), 0
+                for (word, _), stop in zip(group, [*marks, len(ids) // 4]):
+                    self.known[word] = ids[4 * at: 4 * stop]
+                    at = stop + 1
+            else:  # a word has the mark itself
+                self.known |= {word: self._alone(text) for word, text in group}
 
     def encode(self, text: bytes) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers."""
+        if self.lower:  # capitals would only make more words; special tokens are told apart by theirs
+            lowered = text.lower()
+            text = text if any(x in lowered for x in self.special) else lowered
         words = _PUNCTUATION.sub(rb" \g<0>", text).split()
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
