@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from liftlens.operators import attribution, events, impressions, responses, studies
 from liftlens.plans import (
-    core, delivery, experiments, exposure_windows, inference, lift_reports, models, quality, table_writes,
+    backfill, configuration, core, delivery, experiments, exposure_windows, inference, lift_reports, models, quality, reach,
+    table_writes,
 )
-from liftlens.session import run_dir
+from liftlens.session import run_dir, stored
 from liftlens.sources import sinks
 from liftlens.sources.schemas import LIFT_RESULTS, STUDY_CAMPAIGNS
 from liftlens.sources.streams import read_stream
@@ -97,6 +98,11 @@ def build_study_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.build_study_dimension(_t(spark, data_dir).study_setup)
 
 
+def study_campaign_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return configuration.study_campaign_periods(t.study_setup, t.impression_logs)
+
+
 def dimension_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.dimension_integrity_report(_t(spark, data_dir).study_campaigns)
 
@@ -298,6 +304,14 @@ def cumulative_campaign_reach(spark, data_dir):
     return delivery.cumulative_campaign_reach(_t(spark, data_dir).impression_logs)
 
 
+def rolling_campaign_reach(spark, data_dir, table: str | None = None):
+    """Store reach summaries of the days that ``table`` lacks and answer all ranges from it; by default a new table."""
+    db, root = _workspace(spark, "rolling-reach")
+    table = table or f"{db}.daily_reach"
+    reach.add_daily_reach(_t(spark, data_dir).impression_logs, table, f"{root}/daily_reach")
+    return reach.rolling_campaign_reach(spark, table)
+
+
 def frequency_distribution(spark, data_dir):
     return delivery.frequency_distribution(_stats(_t(spark, data_dir)))
 
@@ -510,6 +524,17 @@ def ingest_impression_stream(spark, data_dir):
     return ingest.ingested_impressions(spark, log_table)
 
 
+def backfill_landed_impressions(spark, data_dir, processed_at="2026-02-02 00:00:00"):
+    """Build ``lift_results`` from the log alone, then correct it by the impressions that landed since."""
+    t = _t(spark, data_dir)
+    db, root, log_table = _ingest(spark, data_dir, "backfill")
+    table = f"{db}.lift_results"
+    table_writes.run_lift_results_all_studies(t.study_campaigns, t.survey_responses, t.impression_logs, RUN_TIME,
+                                              table, f"{root}/lift_results", f"{root}/quarantine")
+    return backfill.correct_lift_results(ingest.ingested_impressions(spark, log_table), t.impression_logs, t.study_campaigns,
+                                         table, f"{db}.applied_events", f"{root}/applied_events", processed_at)
+
+
 def hourly_delivery_stream(spark, data_dir):
     db, root, log_table = _ingest(spark, data_dir, "hourly-delivery")
     ingested = spark.readStream.schema(ingest.INGESTED_SCHEMA).parquet(f"{root}/impression_log")
@@ -554,7 +579,7 @@ def positive_response_model(spark, data_dir):
     """Train, save and apply the positive-answer model; one score per training row."""
     t = _t(spark, data_dir)
     _, root = _workspace(spark, "positive-response-model")
-    features = models.respondent_features(_lift(t), _qual(t)).checkpoint()
+    features = stored(models.respondent_features(_lift(t), _qual(t)), "features")
     model, train = models.train_positive_response_model(features)
     model.write().overwrite().save(f"{root}/model")
     return models.score_respondents(model, train)
@@ -562,12 +587,10 @@ def positive_response_model(spark, data_dir):
 
 def exposure_propensity_lift(spark, data_dir):
     t = _t(spark, data_dir)
-    _workspace(spark, "propensity")
-    features = models.propensity_features(_lift(t), t.impression_logs, _qual(t)).checkpoint()
+    features = stored(models.propensity_features(_lift(t), t.impression_logs, _qual(t)), "features")
     return models.exposure_propensity_lift(features)
 
 
 def viewer_segments(spark, data_dir):
-    _workspace(spark, "viewer-segments")
-    features = models.viewer_features(_t(spark, data_dir).impression_logs).checkpoint()
+    features = stored(models.viewer_features(_t(spark, data_dir).impression_logs), "features")
     return models.viewer_segments(features)

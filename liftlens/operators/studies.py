@@ -151,23 +151,43 @@ def dimension_integrity_report(study_campaigns: DataFrame) -> DataFrame:
     )
 
 
+def link_versions(study_setup: DataFrame) -> DataFrame:
+    """One row per version of each (study, campaign) link: ``updated_at``, ``campaign_name`` and ``is_active``.
+
+    Rows with the same time are one version.  The smallest name decides (NULL last), then a link that is not
+    active goes before an active one, whatever order the rows come in.
+    """
+    choice = F.min(F.struct(F.col("campaign_name").isNull().alias("unnamed"), "campaign_name",
+                            F.coalesce("is_active", F.lit(False)).alias("is_active"))).alias("v")
+    return (study_setup.where(F.col("campaign_id").isNotNull()).groupBy("study_id", "campaign_id", "updated_at").agg(choice)
+            .select("study_id", "campaign_id", "updated_at", "v.campaign_name", "v.is_active"))
+
+
+def link_periods(study_setup: DataFrame) -> DataFrame:
+    """Every unbroken stretch of time in which a campaign belonged to a study: ``valid_from`` and ``valid_to``.
+
+    Only versions that turn a link on or off bound a period, so renames and repeated rows change nothing.
+    ``valid_to`` is NULL while the link is active.
+    """
+    link = Window.partitionBy("study_id", "campaign_id").orderBy("updated_at")
+    turns = link_versions(study_setup).withColumn("before", F.lag("is_active", 1, False).over(link)).where(
+        F.col("is_active") != F.col("before"))
+    return turns.withColumn("valid_to", F.lead("updated_at").over(link)).where("is_active").select(
+        "study_id", "campaign_id", F.col("updated_at").alias("valid_from"), "valid_to")
+
+
 def build_study_dimension(study_setup: DataFrame) -> DataFrame:
     """Build one dimension row per study from the versioned flat configuration.
 
-    Each (study, campaign) link is decided by its latest version (ties to the
-    smallest campaign name) and kept when that version is active.  Study-level
+    Each (study, campaign) link is decided by its latest version (see
+    :func:`link_versions`) and kept when that version is active.  Study-level
     text comes from the study's latest row (ties: smallest question, then
     name).  Both choices are partial ``max``/``min`` aggregations over structs,
     so repeated rows change nothing.
     """
     latest_link = (
-        study_setup.where(F.col("campaign_id").isNotNull())
-        .groupBy("study_id", "campaign_id")
-        .agg(
-            # latest version first (negated time), then the smallest campaign name
-            F.min_by(F.struct("campaign_name", "is_active"),
-                     F.struct((-F.unix_micros("updated_at")).alias("t"), F.col("campaign_name"))).alias("v"),
-        )
+        link_versions(study_setup).groupBy("study_id", "campaign_id")
+        .agg(F.max_by(F.struct("campaign_name", "is_active"), "updated_at").alias("v"))
         .where(F.col("v.is_active"))
         .select("study_id", "campaign_id", F.col("v.campaign_name").alias("campaign_name"))
     )

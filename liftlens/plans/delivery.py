@@ -430,7 +430,6 @@ def _jt(field: str) -> str:
     return f"json_type(p, '$.{field}')"
 
 
-_INT_TYPES = "('UBIGINT', 'BIGINT')"
 _MISSING = " OR ".join(f"COALESCE({_jt(f)}, 'NULL') = 'NULL'" for f in ["event_id", "date_time", "mock_ip_address"])
 _BAD_TYPE = " OR ".join(
     [f"COALESCE({_jt(f)}, 'NULL') NOT IN ('NULL', 'VARCHAR')"
@@ -449,7 +448,7 @@ _CLASSIFIED = f"""c AS (
 QUARANTINE_IMPRESSION_EVENTS_SQL = f"""WITH {_CLASSIFIED}
 SELECT delivery_id, received_at, payload, reason FROM c WHERE reason IS NOT NULL"""
 
-_INGESTED = f"""{_CLASSIFIED},
+INGESTED_EVENTS = f"""{_CLASSIFIED},
 v AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY json_extract_string(payload, '$.event_id')
                                                   ORDER BY received_at, delivery_id) AS rn
                      FROM c WHERE reason IS NULL) WHERE rn = 1),
@@ -466,10 +465,10 @@ ingested AS (
          received_at
   FROM v)"""
 
-INGEST_IMPRESSION_STREAM_SQL = f"""WITH {_INGESTED}
+INGEST_IMPRESSION_STREAM_SQL = f"""WITH {INGESTED_EVENTS}
 SELECT * FROM ingested"""
 
-HOURLY_DELIVERY_STREAM_SQL = f"""WITH {_INGESTED},
+HOURLY_DELIVERY_STREAM_SQL = f"""WITH {INGESTED_EVENTS},
 h AS (SELECT *, date_trunc('hour', {log_time('date_time')}) AS window_start FROM ingested WHERE is_imp)
 SELECT ad_campaign_id, window_start, CAST(count(*) AS BIGINT) AS impressions,
        CAST(count(*) FILTER (WHERE ad_started) AS BIGINT) AS starts,
@@ -477,7 +476,7 @@ SELECT ad_campaign_id, window_start, CAST(count(*) AS BIGINT) AS impressions,
        CAST(sum(ad_cost) AS BIGINT) AS ad_cost
 FROM h WHERE (received_at AT TIME ZONE 'UTC') <= window_start + INTERVAL 7 HOUR GROUP BY ALL"""
 
-LATE_ARRIVAL_REPORT_SQL = f"""WITH {_INGESTED},
+LATE_ARRIVAL_REPORT_SQL = f"""WITH {INGESTED_EVENTS},
 d AS (SELECT CAST({log_time('date_time')} AS DATE) AS event_day,
              epoch_us(received_at AT TIME ZONE 'UTC') - epoch_us({log_time('date_time')}) AS us FROM ingested)
 SELECT event_day, CASE WHEN us < 60000000 THEN '<1m' WHEN us < 3600000000 THEN '1-60m'

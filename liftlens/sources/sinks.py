@@ -11,8 +11,8 @@ run leaves the target as it was.
   mix, and a stop part-way leaves the old version current.
 * :func:`merge_by_key` upserts by key.  ``lift_results`` is partitioned by
   study, so a merge reads and rewrites only the partitions of the studies it
-  touches (dynamic partition overwrite); the merged rows are checkpointed to
-  the shared checkpoint folder first, so the rewrite never reads the files it
+  touches (dynamic partition overwrite); the merged rows are written to
+  the shared working folder first, so the rewrite never reads the files it
   replaces.
 """
 
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from liftlens.operators.joins import broadcast_if_small, null_safe_keys
+from liftlens.session import stored
 
 
 class TargetNotEmpty(RuntimeError):
@@ -129,7 +130,7 @@ def merge_by_key(updates: DataFrame, table: str, keys: list[str], root: str | No
         touched = broadcast_if_small(updates.select(*parts).distinct())
         current = current.join(touched, null_safe_keys(current, touched, parts), "left_semi")
     kept = current.join(updates, null_safe_keys(current, updates, keys), "left_anti")
-    merged = kept.unionByName(updates).checkpoint(eager=True)
+    merged = stored(kept.unionByName(updates), "merged")
     if not parts:
         if root is None:
             raise ValueError("merging into an unpartitioned table needs a root folder for the new version")

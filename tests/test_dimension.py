@@ -5,9 +5,12 @@ import json
 
 from pyspark.sql import functions as F
 
-from liftlens.operators.studies import build_study_dimension, dimension_integrity_report
+from liftlens import jobs
+from liftlens.operators.studies import build_study_dimension, dimension_integrity_report, link_periods
+from liftlens.plans.configuration import STUDY_CAMPAIGN_PERIODS_SQL
 from liftlens.plans.experiments import holdout_assignment
-from liftlens.sources.schemas import STUDY_CAMPAIGNS
+from liftlens.sources.schemas import STUDY_CAMPAIGNS, STUDY_SETUP
+from sqlcheck import assert_same
 
 
 def test_integrity_report(spark):
@@ -48,3 +51,26 @@ def test_holdout_shares_are_stable_and_independent(spark):
     assert abs(sum(chosen.values()) / 40_000 - 0.3) < 0.0115 and abs(both - 0.09) < 0.0101
     upper = draw(logs.limit(500).withColumn("mock_ip_address", F.upper("mock_ip_address")))
     assert all(chosen[s, ip.replace("HOST", "Host")] == held for (s, ip), held in upper.items())
+
+
+def test_a_tie_between_versions_does_not_depend_on_row_order(spark):
+    rows = [(1, "s", "q", "{}", 10, "ten", active, dt.datetime(2025, 1, 1)) for active in (True, False, None)]
+    for order in (rows, rows[::-1]):
+        setup = spark.createDataFrame(order, STUDY_SETUP).coalesce(1)
+        assert build_study_dimension(setup).first().campaign_id_array == []
+
+
+def test_periods_end_only_when_a_link_does(spark):
+    day = lambda n: dt.datetime(2025, 1, n)
+    link = lambda name, active, at, campaign=10: (1, "s", "q", "{}", campaign, name, active, day(at))
+    setup = spark.createDataFrame([
+        link("a", False, 1), link("a", True, 2), link("a", True, 2), link("renamed", True, 3), link("a", False, 5),
+        link("a", None, 6), link("a", True, 7), link("b", False, 7), link(None, False, 7),  # the name "a" decides day 7
+        link("x", True, 4, 11), link("x", False, 4, 11), link(None, True, 4, None)], STUDY_SETUP)
+    utc = lambda t: t and t.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    found = sorted((r.campaign_id, utc(r.valid_from), utc(r.valid_to)) for r in link_periods(setup).collect())
+    assert found == [(10, day(2), day(5)), (10, day(7), None)]
+
+
+def test_campaign_periods_match_reference_sql(spark, sf01):
+    assert_same(jobs.study_campaign_periods(spark, sf01), sf01, STUDY_CAMPAIGN_PERIODS_SQL)
