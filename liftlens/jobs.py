@@ -28,6 +28,7 @@ from liftlens.streaming import attribution as stream_attribution
 from liftlens.streaming import delivery as stream_delivery
 from liftlens.streaming import ingest
 from liftlens.streaming import responses as stream_responses
+from liftlens.streaming import sessions as stream_sessions
 
 log = logging.getLogger(__name__)
 
@@ -544,6 +545,13 @@ def hourly_delivery_stream(spark, data_dir):
     return stream_delivery.read_hourly_delivery(spark, table)
 
 
+def live_viewing_sessions(spark, data_dir):
+    db, root = _workspace(spark, "live-sessions")
+    live = stream_sessions.LiveSessions(db, root)
+    live.run(read_stream(spark, data_dir, "impression_events"))
+    return live.sessions(spark)
+
+
 def late_arrival_report(spark, data_dir):
     ingested = events.earliest_delivery(events.valid_events(_t(spark, data_dir).impression_events))
     return delivery.late_arrival_report(ingested)

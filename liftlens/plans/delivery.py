@@ -484,6 +484,15 @@ SELECT event_day, CASE WHEN us < 60000000 THEN '<1m' WHEN us < 3600000000 THEN '
        CAST(count(*) AS BIGINT) AS events
 FROM d GROUP BY ALL"""
 
+LIVE_VIEWING_SESSIONS_SQL = f"""WITH {INGESTED_EVENTS},
+e AS (SELECT *, {log_time('date_time')} AS t FROM ingested WHERE is_imp
+      AND (received_at AT TIME ZONE 'UTC') - {log_time('date_time')} <= INTERVAL 72 HOUR),
+g AS (SELECT *, t - lag(t) OVER (PARTITION BY mock_ip_address ORDER BY t) > INTERVAL 30 MINUTE AS gap FROM e),
+s AS (SELECT *, sum(CAST(COALESCE(gap, FALSE) AS INT)) OVER (PARTITION BY mock_ip_address ORDER BY t) AS k FROM g)
+SELECT mock_ip_address, min(t) AS session_start, max(t) AS session_end, CAST(count(*) AS BIGINT) AS impressions,
+       CAST(count(DISTINCT ad_campaign_id) AS BIGINT) AS campaigns, CAST(sum(ad_cost) AS BIGINT) AS ad_cost
+FROM s GROUP BY mock_ip_address, k"""
+
 STREAMING_STUDY_RESPONSE_COUNTS_SQL = """
 SELECT measurement_study_id, CAST(count(*) AS BIGINT) AS responses,
        CAST(count(DISTINCT mock_ip_address) AS BIGINT) AS respondents,

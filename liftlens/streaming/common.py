@@ -36,14 +36,18 @@ def append_changes(table: str, location: str, keys: list[str], compact_every: in
     return process
 
 
-def _latest(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
-    spark.sql(f"REFRESH TABLE {table}")
-    changes = spark.table(table)
+def latest_changes(changes: DataFrame, keys: list[str]) -> DataFrame:
+    """The row of each key that the latest batch wrote."""
     values = [c for c in changes.columns if c not in keys]
     latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("latest"))
     return latest.select(*[c if c in keys else F.col(f"latest.{c}").alias(c) for c in changes.columns])
 
 
+def _latest(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
+    spark.sql(f"REFRESH TABLE {table}")
+    return latest_changes(spark.table(table), keys)
+
+
 def current_rows(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
     """The latest row of each key (NULL is a key like any other) of a table of changes."""
     return _latest(spark, table, keys).drop("batch_id")
