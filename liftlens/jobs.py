@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from liftlens.operators import attribution, events, impressions, responses, studies
 from liftlens.plans import (
-    backfill, configuration, core, delivery, experiments, exposure_windows, inference, lift_reports, models, quality, reach,
-    table_writes,
+    backfill, configuration, core, delivery, experiments, exposure_windows, inference, lift_reports, matching, models, over_time,
+    paths, quality, reach, table_writes,
 )
 from liftlens.session import run_dir, stored
 from liftlens.sources import sinks
@@ -204,8 +204,17 @@ def approx_response_latency_quantiles(spark, data_dir):
     return lift_reports.approx_response_latency_quantiles(_lift(_t(spark, data_dir)))
 
 
+def time_to_answer_curve(spark, data_dir):
+    t = _t(spark, data_dir)
+    return over_time.time_to_answer_curve(stored(_lift(t), "lift"), _stats(t))
+
+
 # ------------------------------------------------------------ inference
 
+def sequential_lift_monitor(spark, data_dir):
+    return over_time.sequential_lift_monitor(_lift(_t(spark, data_dir)))
+
+
 def lift_significance(spark, data_dir):
     return inference.lift_significance(_lift(_t(spark, data_dir)))
 
@@ -244,6 +253,29 @@ def multi_touch_attribution(spark, data_dir):
     return exposure_windows.multi_touch_attribution(_lift(t), _qual(t), studies.campaign_bridge(t.study_campaigns))
 
 
+def removal_effect_attribution(spark, data_dir):
+    t = _t(spark, data_dir)
+    return paths.removal_effect_attribution(_lift(t), _qual(t), studies.campaign_bridge(t.study_campaigns))
+
+
+def frequent_campaign_sequences(spark, data_dir):
+    return paths.frequent_campaign_sequences(_t(spark, data_dir).impression_logs)
+
+
+def _with_other_ads(spark, data_dir):
+    t = _t(spark, data_dir)
+    return stored(matching.with_other_ads(stored(_lift(t), "lift"), _qual(t), t.impression_logs), "respondents")
+
+
+def matched_control_group(spark, data_dir):
+    return matching.matched_control_group(_with_other_ads(spark, data_dir))
+
+
+def matched_lift(spark, data_dir):
+    respondents = _with_other_ads(spark, data_dir)
+    return matching.matched_lift(respondents, matching.matched_control_group(respondents))
+
+
 def frequency_capped_lift(spark, data_dir):
     t = _t(spark, data_dir)
     return exposure_windows.frequency_capped_lift(_lift(t), _qual(t))

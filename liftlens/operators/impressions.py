@@ -104,12 +104,16 @@ def exposure_timelines(impression_logs: DataFrame) -> DataFrame:
     """Per address, every valid ad time in the log, ascending, repeats kept.
 
     The list of a busy address is as long as its history: that is the
-    report's content, so it is built in one row with no cap.  Partial
-    ``collect_list`` buffers are merged after the shuffle.
+    report's content, so it is built in one row with no cap.  Only a count
+    for each second is shuffled and sorted; repeats are written out last.
     """
-    return (
+    seconds = (
         usable_impressions(impression_logs.where(F.col("mock_ip_address").isNotNull()))
         .where(F.col("imp_dt").isNotNull())
-        .groupBy("mock_ip_address")
-        .agg(F.sort_array(F.collect_list("imp_dt")).alias("imp_times"))
+        .groupBy("mock_ip_address", "imp_dt")
+        .agg(F.count(F.lit(1)).cast("int").alias("n"))
     )
+    return seconds.groupBy("mock_ip_address").agg(
+        F.sort_array(F.collect_list(F.struct("imp_dt", "n"))).alias("seconds")
+    ).select("mock_ip_address", F.flatten(
+        F.transform("seconds", lambda s: F.array_repeat(s["imp_dt"], s["n"]))).alias("imp_times"))

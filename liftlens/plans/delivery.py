@@ -142,31 +142,31 @@ def _audience_combos(impression_logs: DataFrame, study_ids: DataFrame) -> DataFr
     )
 
 
+def _pairs(ids) -> "F.Column":
+    """All pairs (a, b) with a < b of an ascending array of ids."""
+    return F.flatten(F.transform(ids, lambda a: F.transform(
+        F.filter(ids, lambda b: b > a), lambda b: F.struct(a.alias("campaign_a"), b.alias("campaign_b")))))
+
+
 def campaign_overlap(impression_logs: DataFrame, chosen: DataFrame) -> DataFrame:
     """Audience overlap of every pair of campaigns within a study.
 
-    Every campaign pair of the study (taken from the small dimension) sums
-    the counts of the audience sets that hold it.  Work grows with the
-    audience, never with pairs per address.
+    Each distinct set of campaigns that an audience saw adds its count to
+    its own campaigns and pairs only, so the work follows what was seen
+    together and not the number of pairs in a study.
     """
     study_ids = _study_campaign_ids(chosen)
     seen = _audience_combos(impression_logs, study_ids)
-    pairs = study_ids.select(
-        "study_id",
-        F.explode(F.flatten(F.transform("ids", lambda a: F.transform(
-            F.filter("ids", lambda b: b > a), lambda b: F.struct(a.alias("a"), b.alias("b")))))).alias("p"),
-    ).select("study_id", F.col("p.a").alias("campaign_a"), F.col("p.b").alias("campaign_b"))
-    has_a = F.array_contains("combo", F.col("campaign_a"))
-    has_b = F.array_contains("combo", F.col("campaign_b"))
-    return (
-        pairs.join(seen, "study_id", "left")
-        .groupBy("study_id", "campaign_a", "campaign_b")
-        .agg(
-            F.coalesce(F.sum(F.when(has_a, F.col("n"))), F.lit(0)).cast("long").alias("reach_a"),
-            F.coalesce(F.sum(F.when(has_b, F.col("n"))), F.lit(0)).cast("long").alias("reach_b"),
-            F.coalesce(F.sum(F.when(has_a & has_b, F.col("n"))), F.lit(0)).cast("long").alias("reach_both"),
-        )
-    )
+    reach = seen.select("study_id", F.explode("combo").alias("campaign"), "n").groupBy("study_id", "campaign").agg(
+        F.sum("n").alias("reach"))
+    both = seen.select("study_id", "n", F.inline(_pairs("combo"))).groupBy("study_id", "campaign_a", "campaign_b").agg(
+        F.sum("n").alias("reach_both"))
+    pairs = study_ids.select("study_id", F.inline(_pairs("ids")))
+    for side in ("a", "b"):
+        pairs = pairs.join(reach.select("study_id", F.col("campaign").alias(f"campaign_{side}"), F.col("reach").alias(f"reach_{side}")),
+                           ["study_id", f"campaign_{side}"], "left")
+    return pairs.join(both, ["study_id", "campaign_a", "campaign_b"], "left").select(
+        "study_id", "campaign_a", "campaign_b", *[F.coalesce(c, F.lit(0)).alias(c) for c in ["reach_a", "reach_b", "reach_both"]])
 
 
 def campaign_incremental_reach(impression_logs: DataFrame, chosen: DataFrame) -> DataFrame:

@@ -37,13 +37,6 @@ def collapse_impressions(qual: DataFrame) -> DataFrame:
     )
 
 
-def respondent_impressions(lift: DataFrame, qual: DataFrame) -> DataFrame:
-    """Each respondent (non-NULL address and time) paired with its study's impressions."""
-    r = lift.where(F.col("mock_ip_address").isNotNull() & F.col("response_dt").isNotNull()).select(
-        *KEY, "response_dt")
-    return r.join(collapse_impressions(qual), KEY)
-
-
 def before_answer(lift: DataFrame, impressions: DataFrame, *carried: str) -> DataFrame:
     """Each exposed respondent, with columns ``carried``, paired with its study's ``impressions`` up to the answer.
 
@@ -153,16 +146,16 @@ def completed_view_lift(completed_lift: DataFrame) -> DataFrame:
 
 
 def post_response_impressions(lift: DataFrame, qual: DataFrame) -> DataFrame:
+    """Exposed respondents' impressions after the answer: all of them less those before it and those without a time."""
     exposed = lift.where(F.col("exposed"))
-    post = (
-        respondent_impressions(exposed, qual).where(F.col("imp_dt") > F.col("response_dt"))
-        .groupBy(STUDY).agg(F.sum("n").alias("post_response_impressions"))
-    )
+    before = before_answer(exposed, collapse_impressions(qual)).groupBy(STUDY).agg(F.sum("n").alias("before"))
+    untimed = (qual.where("imp_dt IS NULL").groupBy(*KEY).agg(F.count(F.lit(1)).alias("n"))
+               .join(exposed.select(*KEY), KEY, "left_semi").groupBy(STUDY).agg(F.sum("n").alias("untimed")))
     totals = exposed.groupBy(STUDY).agg(
         F.count(F.lit(1)).alias("exposed_respondents"), F.sum("impressions").alias("impressions"))
-    return totals.join(post, STUDY, "left").select(
-        STUDY, "exposed_respondents", "impressions",
-        F.coalesce("post_response_impressions", F.lit(0)).cast("long").alias("post_response_impressions"),
+    after = F.col("impressions") - F.coalesce("before", F.lit(0)) - F.coalesce("untimed", F.lit(0))
+    return totals.join(before, STUDY, "left").join(untimed, STUDY, "left").select(
+        STUDY, "exposed_respondents", "impressions", after.alias("post_response_impressions"),
     ).withColumn("post_share", ratio("post_response_impressions", "impressions"))
 
 

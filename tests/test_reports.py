@@ -5,7 +5,7 @@ import math
 import pytest
 
 from liftlens import jobs
-from liftlens.plans import delivery, exposure_windows, inference, lift_reports, quality, table_writes
+from liftlens.plans import delivery, exposure_windows, inference, lift_reports, matching, over_time, quality, table_writes
 from sqlcheck import assert_same, rows_of_spark, rows_of_sql
 
 CASES = [
@@ -33,6 +33,10 @@ CASES = [
     ("post_response_impressions", exposure_windows.POST_RESPONSE_IMPRESSIONS_SQL),
     ("frequency_capped_lift", exposure_windows.FREQUENCY_CAPPED_LIFT_SQL),
     ("multi_touch_attribution", exposure_windows.MULTI_TOUCH_ATTRIBUTION_SQL),
+    ("matched_control_group", matching.MATCHED_CONTROL_GROUP_SQL),
+    ("matched_lift", matching.MATCHED_LIFT_SQL),
+    ("sequential_lift_monitor", over_time.SEQUENTIAL_LIFT_MONITOR_SQL),
+    ("time_to_answer_curve", over_time.TIME_TO_ANSWER_CURVE_SQL),
     ("scheduled_study_runs", table_writes.STUDIES_IN_TURN_SQL),
     ("ad_funnel", delivery.AD_FUNNEL_SQL),
     ("daily_campaign_delivery", delivery.DAILY_CAMPAIGN_DELIVERY_SQL),
