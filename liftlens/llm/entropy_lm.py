@@ -84,7 +84,7 @@ class Vocabulary:
 
 
 def vocabulary(counts: DataFrame, size: int | None = None) -> Vocabulary:
-    """The most frequent words, at most ``size``; equal counts are in or out together."""
+    """The most frequent words, at most ``size``, and the end token; equal counts are in or out together."""
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     size = size or max(TABLE_WORDS, int(WORDS_PER_ROOT * math.sqrt(tokens)))
     top = counts.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n")).limit(size).collect()
@@ -94,7 +94,7 @@ def vocabulary(counts: DataFrame, size: int | None = None) -> Vocabulary:
         if room < 0:
             break
         least = row["n"]
-    words = counts.where(F.col("n") >= least).toPandas().sort_values(["n", "word"], ascending=[False, True])
+    words = counts.where((F.col("n") >= least) | (F.col("word") == F.lit(_END))).toPandas().sort_values(["n", "word"], ascending=[False, True])
     return Vocabulary({bytes(w): i + 1 for i, w in enumerate(words["word"])},
                       np.concatenate([[0], words["n"].to_numpy(np.int64)]), tokens, distinct, least)
 

@@ -3,8 +3,9 @@
 Each source gets a share of the budget.  Its documents are shuffled by a hash, and each gets a
 virtual finish time: the source's words up to and including it, divided by the source's target.
 In order of that time all sources progress evenly, whatever their sizes; the mix is this order,
-cut off where the budget is used up.  A source smaller than its target starts over, as often as
-its target asks for.
+cut off at time 1, where every source has its target and together they have used up the budget.  A source smaller than its target starts over, as often as
+its target asks for.  What a source then lacks is filled by the one document that fits best, so a source of few,
+long documents comes near its target too, and none with a target is left out.
 
 Sums along an order are made from the sums of many small stretches of it, so a source with a
 third of all documents is spread over many tasks.  A NULL text has no words; NULL is a source
@@ -21,8 +22,7 @@ from liftlens.llm.storage import written
 
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
-STRETCH_DOCS = 20_000
-TIMES = 4096  # stretches of virtual time
+STRETCH_DOCS = 2_000
 
 
 def words_in(text: Column) -> Column:
@@ -86,29 +86,33 @@ def mix(docs: DataFrame, seed: int = 0, weights: tuple[int, ...] = WEIGHTS,
     # every copy that could be taken, with its finish time; a source without words costs nothing
     copies = queued.select("doc_id", "source", "text_hash", "size", "source_size", "target", F.transform(
         F.sequence(F.lit(0), F.lit(max_repeats - 1)), lambda k: F.when(F.col("target") > 0, (
-            k * F.col("source_size") + F.col("total")) / F.col("target")).otherwise(k.cast("double"))).alias("times"))
-    copies = written(copies, "queued-documents")
-    budget = copies.agg(F.sum("size")).first()[0] or 0
-    return copies.withColumn("finish_times", F.filter("times", lambda t: t <= cut_off(copies, budget))).drop("times")
-
-
-def cut_off(copies: DataFrame, budget: int) -> float:
-    """The finish time at which the copies taken so far have used up ``budget`` words."""
-    each = copies.select("size", F.explode("times").alias("time")).where("size > 0").withColumn(
-        "stretch", F.floor(F.col("time") * TIMES))
-    along = Window.orderBy("stretch")
-    sums = each.groupBy("stretch").agg(F.sum("size").alias("n")).withColumn("used", F.sum("n").over(along))
-    last = sums.where(F.col("used") >= budget).orderBy("stretch").first()
-    if last is None:
-        return float("inf")
-    low, used = last["stretch"], last["used"] - last["n"]
-    within = each.where(F.col("stretch") == low).groupBy("time").agg(F.sum("size").alias("n")).withColumn(
-        "used", F.sum("n").over(Window.orderBy("time")) + used)
-    return within.where(F.col("used") <= budget).agg(F.max("time")).first()[0] or low / TIMES
+            k * F.col("source_size") + F.col("total")) / F.col("target")).otherwise(k + 1.0)).alias("times"))
+    copies = written(copies.withColumn("row", F.monotonically_increasing_id()), "queued-documents")
+    taken = copies.withColumn("finish_times", F.filter("times", lambda t: t <= 1))
+    also = _best_fits(taken, max_repeats)
+    also = F.broadcast(also) if also.count() <= 100_000 else also
+    more = F.when(F.col("fits").isNotNull(), F.slice("times", F.size("finish_times") + 1, 1)).otherwise(F.array().cast("array<double>"))
+    return taken.join(also, "row", "left").withColumn("finish_times", F.concat("finish_times", more)).drop("times", "row", "fits")
+
+
+def _best_fits(taken: DataFrame, max_repeats: int) -> DataFrame:
+    """``row`` of the document of each source that brings it nearest to its target with one more copy.
+
+    Sources that are nearer without it have none, unless they would be left empty.
+    """
+    words = F.col("size") * F.size("finish_times")
+    lacks = written(taken.groupBy("source").agg(F.sum(words).alias("has"), (F.first("target") - F.sum(words)).alias("lacks")).where(
+        "lacks > 0").withColumnRenamed("source", "_source"), "source-gaps")
+    free = taken.where((F.col("size") > 0) & (F.size("finish_times") < max_repeats)).join(
+        F.broadcast(lacks) if lacks.count() <= 100_000 else lacks, F.col("source").eqNullSafe(F.col("_source")))
+    left = F.abs(F.col("lacks") - F.col("size"))
+    best = free.where((left < F.col("lacks")) | (F.col("has") == 0)).groupBy("source").agg(
+        F.min(F.struct(left.alias("left"), F.element_at("times", 1).alias("time"), "doc_id", "text_hash", "row")).alias("best"))
+    return written(best.select("best.row", F.lit(True).alias("fits")), "best-fits")
 
 
 def mixed(docs: DataFrame, seed: int = 0) -> DataFrame:
-    """The rows that the mix takes, all columns as they are, repeated as often as they are taken."""
+    """The rows that the mix takes in its order, all columns as they are, repeated as often as they are taken."""
     equal = ["doc_id", "source", "text_hash"]
     nth = F.row_number().over(Window.partitionBy(*equal).orderBy(F.lit(0)))  # equal rows are told apart by number
     taken = mix(docs, seed).withColumn("nth", nth).where(F.size("finish_times") > 0).select(
@@ -116,4 +120,4 @@ def mixed(docs: DataFrame, seed: int = 0) -> DataFrame:
     rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "source", F.xxhash64("text").alias("text_hash"))
     same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in [*equal, "nth"]]
     return (rows.withColumn("nth", nth).join(taken, same)
-            .select("row", F.explode("finish_times")).select("row.*"))
+            .select("row", F.explode("finish_times").alias("time")).orderBy("time").select("row.*"))

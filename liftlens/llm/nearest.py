@@ -73,19 +73,21 @@ def search_shard(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
     place = np.arange(len(ids)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     kept = np.sort(by_vector[place <= k])
     ids, vectors = ids[kept], vectors[kept]
+    longest = np.linalg.norm(vectors, axis=1).max(initial=0)
     out = []
     for at in range(0, len(queries), 512):
         asked, names = queries[at: at + 512], query_ids[at: at + 512]
         flags = candidates(vectors, asked) & (ids != names[:, None])
         near = np.where(flags, asked @ vectors.T, -np.inf)
-        top = np.argsort(-near, axis=1, kind="stable")[:, : 2 * k + 2] if near.shape[1] <= 4 * k else \
-            np.argpartition(-near, 2 * k + 1, axis=1)[:, : 2 * k + 2]
-        score = np.einsum("qkd,qd->qk", vectors[top], asked)
-        score[~np.take_along_axis(flags, top, axis=1)] = -np.inf
-        best = np.lexsort((ids[top], -score), axis=1)[:, :k]
-        score, found = np.take_along_axis(score, best, 1), np.take_along_axis(ids[top], best, 1)
-        real = score > -np.inf
-        out.append((np.broadcast_to(names[:, None], found.shape)[real], found[real], score[real]))
+        last = np.partition(near, -min(k, near.shape[1]), axis=1)[:, -min(k, near.shape[1])]
+        # all that may tie with the last place, whose products can differ by rounding
+        margin = 1e-12 * longest * np.linalg.norm(asked, axis=1)
+        rows, found = np.nonzero(flags & (near >= (last - margin)[:, None]))
+        score = np.einsum("id,id->i", vectors[found], asked[rows])
+        order = np.lexsort((ids[found], -score, rows))
+        rows, found, score = rows[order], found[order], score[order]
+        best = np.arange(len(rows)) - np.searchsorted(rows, rows) < k
+        out.append((names[rows[best]], ids[found[best]], score[best]))
     return [np.concatenate(x) for x in zip(*out)]
 
 

@@ -32,13 +32,15 @@ def test_counts_match_and_unseen_texts_are_likelier_than_by_frequency(spark, sf0
 
 
 def test_small_word_table_changes_nothing_but_the_place_of_counts(documents):
-    docs = documents(["a a a b b c", "a b d e e f", None])
+    # words that are more frequent than ends of texts push the end token out of a table this small
+    docs = documents(["a a a b b b c", "a b b d d d d e e e e f", None])
     counts = entropy_lm.word_counts(docs).cache()
     results = []
     for size in (100, 3):
         v = entropy_lm.vocabulary(counts, size)
-        assert len(v.codes) <= size
+        assert len(v.codes) <= size + 1
         rows = entropy_lm.score(docs, counts, v, entropy_lm.Weights.initial(v)).collect()
+        assert all(r["n_known"] == r["n_tokens"] for r in rows)
         results.append({r["doc_id"]: (r["n_known"], round(r["base_score"], 9)) for r in rows})
     assert results[0] == results[1]
 

@@ -34,7 +34,7 @@ def test_sources_reach_their_targets(spark, documents):
         assert r["source_size"] == sizes[r["source"]] and abs(r["target"] - target[r["source"]]) < 1e-6 * r["target"]
         assert len(r["finish_times"]) <= 3
         taken[r["source"]] += r["size"] * len(r["finish_times"])
-    assert all(abs(taken[s] - target[s]) <= 60 for s in sizes)
+    assert all(abs(taken[s] - target[s]) <= 15 for s in sizes)
     again = mixing.mix(docs.repartition(7)).collect()
     plain = lambda found: sorted((r["doc_id"], tuple(r["finish_times"])) for r in found)
     assert plain(rows) == plain(again)
@@ -56,3 +56,18 @@ def test_no_words_and_no_rows(documents):
     docs = documents([None, "", " "])
     assert {r["size"] for r in mixing.mix(docs).collect()} == {0}
     assert mixing.mix(docs.limit(0)).count() == mixing.mixed(docs.limit(0)).count() == 0
+
+
+def test_sources_of_few_long_documents_come_near_their_targets(documents):
+    rng = random.Random(23)
+    docs = documents([(i, " ".join(["w"] * rng.choice([5, 40, 300, 2500])), "en", f"s{i % 25}") for i in range(200)]
+                     + [(900, "w " * 4000, "en", "s999")])
+    taken, target, sizes = {}, {}, {}
+    for r, source in [(r, f"s{r['doc_id'] % 25}" if r["doc_id"] < 900 else "s999") for r in mixing.mix(docs).collect()]:
+        assert len(r["finish_times"]) <= 3
+        taken[source] = taken.get(source, 0) + r["size"] * len(r["finish_times"])
+        target[source] = r["target"]
+        sizes.setdefault(source, []).append(r["size"])
+    assert all(taken.values())
+    # within half of the smallest document that could be added, or 10 %
+    assert all(abs(taken[s] - target[s]) <= max(0.1 * target[s], max(sizes[s]) / 2) for s in taken)

@@ -55,3 +55,13 @@ def test_ties_and_vectors_that_take_no_part(spark):
     assert {r["query_id"] for r in found} == {0, 20, 40}
     empty = spark.createDataFrame([], VECTOR)
     assert nearest.nearest(empty, F.lit(True)).count() == 0
+
+
+def test_ties_among_many_different_vectors(spark):
+    # few different products, so that far more than 20 vectors tie for the last places
+    signs = np.random.default_rng(6).choice([-1.0, 1.0], (1000, 8))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(signs)], VECTOR)
+    found = {}
+    for r in nearest.nearest(rows, F.col("vec_id") % 20 == 0).orderBy("rank").collect():
+        found.setdefault(r["query_id"], []).append((r["vec_id"], r["score"]))
+    assert found == {q: exact(signs, np.arange(1000), q, 20) for q in range(0, 1000, 20)}
