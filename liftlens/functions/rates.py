@@ -25,10 +25,6 @@ def count_true(c) -> Column:
     return F.count_if(F.coalesce(_col(c), F.lit(False)))
 
 
-def count_non_null(c) -> Column:
-    return F.count(_col(c))
-
-
 def positive_rate(flag="positive_response", where=None) -> Column:
     """Share of rows with ``flag`` true among rows with a non-NULL ``flag``.
 
@@ -41,10 +37,6 @@ def positive_rate(flag="positive_response", where=None) -> Column:
     return ratio(count_true(f), F.count(f))
 
 
-def sum_or_zero(c) -> Column:
-    return F.coalesce(F.sum(_col(c)), F.lit(0)).cast("long")
-
-
 def sum_when(c, where) -> Column:
     """Sum of non-NULL ``c`` over rows where ``where`` holds; NULL if none."""
     return F.sum(F.when(where, _col(c)))

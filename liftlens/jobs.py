@@ -405,6 +405,11 @@ def ip_case_variants(spark, data_dir):
     return quality.ip_case_variants(t.impression_logs, t.survey_responses)
 
 
+def shared_address_screens(spark, data_dir):
+    t = _t(spark, data_dir)
+    return quality.shared_address_screens(t.impression_logs, _lift(t))
+
+
 def quarantine_impression_events(spark, data_dir):
     return events.quarantined_events(_t(spark, data_dir).impression_events)
 

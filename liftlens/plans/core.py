@@ -116,23 +116,3 @@ SELECT * EXCLUDE (processed_at) FROM lift"""
 
 LIFT_RESULTS_FOR_STUDY_SQL = f"""{LIFT}
 SELECT * FROM lift WHERE measurement_study_id = 3"""
-
-BUILD_STUDY_DIMENSION_SQL = """
-WITH links AS (
-  SELECT study_id, campaign_id, campaign_name, is_active FROM (
-    SELECT *, row_number() OVER (PARTITION BY study_id, campaign_id
-      ORDER BY updated_at DESC, campaign_name ASC NULLS FIRST) AS rn
-    FROM study_setup WHERE campaign_id IS NOT NULL) WHERE rn = 1 AND is_active),
-texts AS (
-  SELECT study_id, study_name, question, response_names FROM (
-    SELECT *, row_number() OVER (PARTITION BY study_id
-      ORDER BY updated_at DESC, question ASC NULLS FIRST, study_name ASC NULLS FIRST) AS rn
-    FROM study_setup) WHERE rn = 1)
-SELECT t.study_id, t.study_name AS name, t.question, t.response_names,
-       COALESCE(to_json(map_from_entries(list((CAST(l.campaign_id AS VARCHAR), l.campaign_name)
-                ORDER BY l.campaign_id) FILTER (WHERE l.campaign_id IS NOT NULL)))::VARCHAR, '{}')
-         AS campaigns_json,
-       COALESCE(list(l.campaign_id ORDER BY l.campaign_id) FILTER (WHERE l.campaign_id IS NOT NULL),
-                []::BIGINT[]) AS campaign_id_array
-FROM texts t LEFT JOIN links l ON t.study_id = l.study_id
-GROUP BY t.study_id, t.study_name, t.question, t.response_names"""

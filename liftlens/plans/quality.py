@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftlens.functions.timetext import is_bad_time_text
+from liftlens.operators.impressions import usable_impressions
 from liftlens.operators.joins import broadcast_if_small
 from liftlens.operators.studies import catalog_names, chosen_study_rows
+from liftlens.operators.windows import running_total_within
 from liftlens.plans.core import CATALOG_NAMES
-from liftlens.plans.sqltext import CHOSEN_STUDIES, log_time
+from liftlens.plans.sqltext import CHOSEN_STUDIES, LIFT, log_time
 
 IMPRESSION_RULES = ["null_campaign", "unknown_campaign", "null_ip", "null_time", "bad_time", "null_cost",
                     "null_is_imp", "completed_not_started", "duplicate_row"]
@@ -130,6 +132,26 @@ def ip_case_variants(impression_logs: DataFrame, survey_responses: DataFrame) ->
     )
 
 
+def shared_address_screens(impression_logs: DataFrame, lift: DataFrame, ad_seconds: int = 30) -> DataFrame:
+    """Addresses where two or more ads played at once: how many at most, when first, and the studies they answered.
+
+    An ad adds one from its start and takes it off ``ad_seconds`` later, so the ads that play are a running total, also
+    for an address with a large part of the log.  Rows equal in every column are double logging and count once.
+    """
+    ads = usable_impressions(impression_logs.where("is_imp AND ad_started AND mock_ip_address IS NOT NULL").distinct())
+    end = F.timestamp_add("SECOND", F.lit(ad_seconds), F.col("imp_dt"))
+    changes = ads.where("imp_dt IS NOT NULL").select("mock_ip_address", F.inline(F.array(
+        F.struct(F.col("imp_dt").alias("at"), F.lit(1).alias("more")), F.struct(end.alias("at"), F.lit(-1).alias("more")))))
+    moments = changes.groupBy("mock_ip_address", "at").agg(F.sum("more").alias("more"))
+    playing = running_total_within(moments, "mock_ip_address", "at", [F.col("at")], F.col("more"), "playing")
+    peaks = playing.groupBy("mock_ip_address").agg(
+        F.max("playing").alias("peak_ads"), F.min_by("at", F.struct(-F.col("playing"), F.col("at"))).alias("peak_at")).where("peak_ads >= 2")
+    answers = lift.groupBy("mock_ip_address").agg(F.count(F.lit(1)).alias("answered"), F.count_if("exposed").alias("exposed"))
+    return peaks.join(answers, "mock_ip_address", "left").select(
+        "mock_ip_address", "peak_ads", "peak_at", F.coalesce("answered", F.lit(0)).alias("answered_studies"),
+        F.coalesce("exposed", F.lit(0)).alias("exposed_studies"))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 VALIDATE_IMPRESSION_LOGS_SQL = f"""
@@ -199,3 +221,13 @@ SELECT translate(ip, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
        CAST(count(*) AS BIGINT) AS variants, CAST(COALESCE(sum(ni), 0) AS BIGINT) AS impression_rows,
        CAST(COALESCE(sum(nr), 0) AS BIGINT) AS response_rows
 FROM t GROUP BY ALL HAVING count(*) >= 2"""
+
+SHARED_ADDRESS_SCREENS_SQL = f"""{LIFT},
+ads AS (SELECT mock_ip_address AS ip, {log_time('date_time')} AS t FROM (SELECT DISTINCT * FROM impression_logs)
+        WHERE is_imp AND ad_started AND mock_ip_address IS NOT NULL AND {log_time('date_time')} IS NOT NULL),
+m AS (SELECT a.ip, a.t, (SELECT count(*) FROM ads b WHERE b.ip = a.ip AND b.t <= a.t AND b.t > a.t - INTERVAL 30 SECOND) AS n
+      FROM (SELECT DISTINCT * FROM ads) a),
+p AS (SELECT ip, max(n) AS peak, arg_min(t, (-n, t)) AS first_at FROM m GROUP BY ip HAVING max(n) >= 2)
+SELECT ip AS mock_ip_address, CAST(peak AS BIGINT) AS peak_ads, first_at AS peak_at, CAST(count(l.exposed) AS BIGINT) AS answered_studies,
+       CAST(count(*) FILTER (WHERE l.exposed) AS BIGINT) AS exposed_studies
+FROM p LEFT JOIN lift l ON l.mock_ip_address = ip GROUP BY ip, peak, first_at"""

@@ -54,6 +54,7 @@ CASES = [
     ("duplicate_impression_rows", quality.DUPLICATE_IMPRESSION_ROWS_SQL),
     ("campaign_name_conflicts", quality.CAMPAIGN_NAME_CONFLICTS_SQL),
     ("answer_label_mismatches", quality.ANSWER_LABEL_MISMATCHES_SQL),
+    ("shared_address_screens", quality.SHARED_ADDRESS_SCREENS_SQL),
     ("ip_case_variants", quality.IP_CASE_VARIANTS_SQL),
     ("validate_impression_logs", quality.VALIDATE_IMPRESSION_LOGS_SQL),
     ("validate_survey_responses", quality.VALIDATE_SURVEY_RESPONSES_SQL),
