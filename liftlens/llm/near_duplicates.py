@@ -117,8 +117,8 @@ def groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFr
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """The rows of ``docs``, all columns as they are, with one row left of each group of near duplicates."""
     kept = groups(docs, shingle_words, max_bits).where("kept").select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
-    mark = docs.withColumn("_text_hash", F.xxhash64("text"))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash"))
-    found = mark.join(kept, same, "left_semi")
-    return found.dropDuplicates(["doc_id", "_text_hash"]).select(*docs.columns)
+        F.col("doc_id").alias("kept_id"), F.col("text_hash").alias("kept_hash")).distinct()
+    # a row travels in one column, so its own names can't clash with those used here
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("text_hash") == F.col("kept_hash"))
+    return rows.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text_hash"]).select("row.*")

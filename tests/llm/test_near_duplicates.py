@@ -74,3 +74,13 @@ def test_one_row_of_each_group_stays(documents):
     assert left.schema == docs.schema
     assert sorted(r["doc_id"] for r in left.collect()) == [3, 9, 11]
     assert near_duplicates.without_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_other_columns_may_have_any_name(documents):
+    docs = documents(["one text of some words", "one text of some words", None])
+    extra = ["_id", "_hash", "_text_hash", "text_hash", "row", "kept_id", "kept"]
+    for name in extra:
+        docs = docs.withColumn(name, F.concat(F.lit(name), F.col("doc_id").cast("string")))
+    rows = near_duplicates.without_near_duplicates(docs).collect()
+    assert sorted(r["doc_id"] for r in rows) == [0, 2]
+    assert all(r[name] == f"{name}{r['doc_id']}" for r in rows for name in extra)
