@@ -1,11 +1,12 @@
 """Text scores under a hashed maximum-entropy language model.
 
-The next word is found by walking down a binary tree (a Huffman tree of the word counts) from its root to the
-word's leaf.  Every turn is a maximum-entropy decision over weights that are added up for hashed features: the
-previous word, the two previous words, and the word before the previous one (a skip).  A frequent word is few
-turns away, so the work for a token hardly grows with the number of words.  All words of the table have leaves of
-their own; the rest share one leaf, in which a word is as likely as its count says, plus one.  The table and the
-weights grow with the square root of the training tokens: they have to fit into the memory of each task.
+The next word is predicted through nested classes: a softmax over up to eight options picks a class, another one a
+class within it, and so on down to the word.  The options' weights are added up for hashed features: the previous
+word, the two previous words, and the word before the previous one (a skip).  Classes are joined from the rarest
+words up (a Huffman tree of the word counts), so a frequent word is a few choices away and the work for a token
+hardly grows with the number of words.  All words of the table have places of their own; the rest share one place, in
+which a word is as likely as its count says, plus one.  The table and the weights grow with the square root of the
+training tokens: they have to fit into the memory of each task.
 
 Training goes through all documents.  In each round every task starts from the broadcast weights and makes
 gradient steps over its share of the round's documents; Spark averages the tasks' weights, each by how much the
@@ -30,13 +31,14 @@ from pyspark.sql import functions as F
 from liftlens.llm.storage import written
 
 TABLE_WORDS, WORDS_PER_ROOT = 300_000, 40  # at least; for each unit of the square root of the training tokens
-BUCKETS, BUCKETS_PER_ROOT = 1 << 21, 400
+ROWS, ROWS_PER_ROOT = 1 << 18, 64  # rows of weights, one weight for each option
+OPTIONS = 8
 ROUNDS = 2
-RATE = 0.1
-_STEP = 8192  # tokens in one gradient step or one scoring step
+RATE = 0.2
+_STEP = 2048  # tokens in one gradient step or one scoring step
 _END = b"\n"  # no word contains white space
 _START = 0
-_BLOCK = 4096  # weights that are averaged together
+_BLOCK = 256  # rows that are averaged together
 _COUNTED = 200_000
 
 
@@ -100,62 +102,66 @@ def vocabulary(counts: DataFrame, size: int | None = None) -> Vocabulary:
 
 
 @dataclass
-class Tree:
-    """Turns from the root to each word's leaf; leaf 0 is that of all words outside the table."""
+class Classes:
+    """Choices from the outermost class to each word; place 0 is that of all words outside the table."""
 
-    first: np.ndarray  # of each leaf's turns
+    first: np.ndarray  # of each word's choices
     size: np.ndarray
-    turns: np.ndarray  # 2 * node + side
-    bias: np.ndarray  # log-odds of side 1 at each node, from the counts
+    choices: np.ndarray  # OPTIONS * class + option
+    bias: np.ndarray  # log share of each option in its class, from the counts
 
     @staticmethod
-    def of(v: Vocabulary) -> Tree:
+    def of(v: Vocabulary) -> Classes:
         n = len(v.counts)
-        count = np.concatenate([v.counts, np.zeros(n - 1, np.int64)]).astype(float)
-        count[0] = v.others + 1
-        leaves, weight = np.argsort(count[:n], kind="stable").tolist(), count.tolist()
-        above, bias = np.zeros(2 * n - 1, np.int64), np.zeros(max(1, n - 1), np.float32)
-        leaf, inner = 0, n
-        for node in range(n, 2 * n - 1):  # joins the two lightest; inner nodes come by rising weight
-            pair = []
-            for side in (0, 1):
-                if leaf < n and (inner == node or weight[leaves[leaf]] <= weight[inner]):
-                    pair.append(leaves[leaf])
-                    leaf += 1
+        inner = -(-(n - 1) // (OPTIONS - 1))
+        weight = np.concatenate([v.counts, np.zeros(inner, np.int64)]).astype(float)
+        weight[0] = v.others + 1
+        words, weight = np.argsort(weight[:n], kind="stable").tolist(), weight.tolist()
+        above, bias = np.zeros(n + inner, np.int64), np.full((inner, OPTIONS), -np.inf, np.float32)
+        word, joined = 0, n
+        members = 2 + (n - 2) % (OPTIONS - 1)  # of the first class, so that all others are full
+        for own in range(n, n + inner):  # joins the lightest; classes come by rising weight
+            inside = []
+            for _ in range(members):
+                if word < n and (joined == own or weight[words[word]] <= weight[joined]):
+                    inside.append(words[word])
+                    word += 1
                 else:
-                    pair.append(inner)
-                    inner += 1
-                above[pair[side]] = 2 * (node - n) + side
-            weight[node] = weight[pair[0]] + weight[pair[1]]
-            bias[node - n] = math.log(weight[pair[1]] / weight[pair[0]])
+                    inside.append(joined)
+                    joined += 1
+            above[inside] = OPTIONS * (own - n) + np.arange(members)
+            shares = np.array([weight[i] for i in inside])
+            weight[own] = float(shares.sum())
+            bias[own - n, :members] = np.log(shares / weight[own])
+            members = OPTIONS
         levels, at, own = [], np.arange(n), np.arange(n)
-        while len(own := own[at < 2 * n - 2]):
-            at = at[at < 2 * n - 2]
+        while len(own := own[at < n + inner - 1]):
+            at = at[at < n + inner - 1]
             levels.append((own, above[at]))
-            at = above[at] // 2 + n
+            at = above[at] // OPTIONS + n
         size = np.zeros(n, np.int64)
         for own, _ in levels:
             size[own] += 1
         first = np.cumsum(size) - size
-        turns = np.zeros(size.sum(), np.int32)
-        for up, (own, turn) in enumerate(levels):
-            turns[first[own] + up] = turn
-        return Tree(first, size, turns, bias)
+        choices = np.zeros(size.sum(), np.int32)
+        for up, (own, choice) in enumerate(levels):
+            choices[first[own] + up] = choice
+        return Classes(first, size, choices, bias)
 
 
 @dataclass
 class Weights:
-    """Weights of the hashed features, and the sum of their squared gradients."""
+    """Rows of weights for hashed features, and the sum of each row's squared gradients."""
 
-    tree: Tree
+    classes: Classes
     values: np.ndarray
     squares: np.ndarray
 
     @staticmethod
     def initial(v: Vocabulary) -> Weights:
         """No features yet: words are as likely as they are frequent."""
-        size = max(BUCKETS, int(BUCKETS_PER_ROOT * math.sqrt(v.tokens))) // _BLOCK * _BLOCK
-        return Weights(Tree.of(v), np.zeros(size, np.float32), np.zeros(size, np.float32))
+        rows = max(ROWS, int(ROWS_PER_ROOT * math.sqrt(v.tokens))) // _BLOCK * _BLOCK
+        return Weights(Classes.of(v), np.zeros((rows, OPTIONS), np.float32), np.zeros(rows, np.float32))
 
 
 class Stream:
@@ -173,7 +179,7 @@ class Stream:
         first = np.cumsum(self.sizes + 2) - self.sizes
         self.at = np.arange(self.sizes.sum()) + np.repeat(first - np.cumsum(self.sizes) + self.sizes, self.sizes)
         self.codes, self.run = run[self.at], run
-        self.leaf = np.maximum(self.codes, 0)
+        self.place = np.maximum(self.codes, 0)
 
     def features(self, a: int, b: int) -> list[np.ndarray]:
         """Hashed features of the tokens from ``a`` to ``b``."""
@@ -186,30 +192,38 @@ def _mixed(x: np.ndarray, salt: int) -> np.ndarray:
     return (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
 
 
-def _predict(w: Weights, features: list[np.ndarray], leaf: np.ndarray):
-    """For every turn to the tokens' leaves: its log probability, side (-1 or 1) and weights; and each token's first turn."""
-    size = w.tree.size[leaf]
+def _predict(w: Weights, features: list[np.ndarray], place: np.ndarray):
+    """For every choice on the way to the tokens' words: its log probability, the probabilities of all options, the
+    option taken and the rows of weights used; and each token's first choice."""
+    size = w.classes.size[place]
     first = np.cumsum(size) - size
-    turns = w.tree.turns[np.arange(size.sum()) + np.repeat(w.tree.first[leaf] - first, size)]
-    node = turns >> 1
-    salt = node.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    total, used = w.tree.bias[node], []
+    choices = w.classes.choices[np.arange(size.sum()) + np.repeat(w.classes.first[place] - first, size)]
+    own, option = np.divmod(choices, OPTIONS)
+    salt = own.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    total, used = np.take(w.classes.bias, own, axis=0), []
     for f in features:
         h = (np.repeat(f, size) ^ salt) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(32)
         used.append((h * np.uint64(len(w.values)) >> np.uint64(32)).astype(np.int64))
-        total += w.values[used[-1]]
-    side = ((turns & 1) * 2 - 1).astype(np.float32)
-    return -np.log1p(np.exp(np.minimum(-side * total, 80))), side, used, first
-
-
-def _step(w: Weights, features: list[np.ndarray], leaf: np.ndarray, rate: float) -> None:
-    """Move the weights of every turn towards the side taken, less the more each has moved before."""
-    logs, side, used, _ = _predict(w, features, leaf)
-    gradient = -side * np.expm1(logs)
-    square = gradient * gradient
-    for at in used:
-        np.add.at(w.squares, at, square)
-        np.add.at(w.values, at, rate * gradient / np.sqrt(w.squares[at] + np.float32(1e-6)))
+        total += np.take(w.values, used[-1], axis=0)
+    np.minimum(total, 80, out=total)
+    taken = total[np.arange(len(option)), option]
+    odds = np.exp(total, out=total)
+    everything = odds @ np.ones(OPTIONS, np.float32)
+    odds /= everything[:, None]
+    return taken - np.log(everything), odds, option, used, first
+
+
+def _step(w: Weights, features: list[np.ndarray], place: np.ndarray, rate: float) -> None:
+    """Move the weights of every choice towards the option taken, less the more their row has moved before."""
+    _, odds, option, used, _ = _predict(w, features, place)
+    gradient = np.negative(odds, out=odds)
+    gradient[np.arange(len(option)), option] += 1
+    square = np.einsum("ij,ij->i", gradient, gradient)
+    flat, columns = w.values.reshape(-1), np.arange(OPTIONS)
+    for rows in used:
+        np.add.at(w.squares, rows, square)
+        move = gradient * (rate / np.sqrt(w.squares[rows] + np.float32(1e-6)))[:, None]
+        np.add.at(flat, (rows[:, None] * OPTIONS + columns).ravel(), move.ravel())
 
 
 def _texts(batches, column: int):
@@ -219,7 +233,7 @@ def _texts(batches, column: int):
         for i, text in enumerate(batch.column(column)):
             texts.append(words_of(text.as_py()))
             size += len(texts[-1])
-            if size > 8 * _STEP:
+            if size > 32 * _STEP:
                 yield batch, start, texts
                 start, size, texts = i + 1, 0, []
         if texts:
@@ -232,19 +246,19 @@ def train(docs: DataFrame, v: Vocabulary, rounds: int = ROUNDS, rate: float = RA
     context = docs.sparkSession.sparkContext
     if not v.tokens:
         return weights
-    fixed = context.broadcast((v, weights.tree))
+    fixed = context.broadcast((v, weights.classes))
     for number in range(rounds):
         shared = context.broadcast((weights.values, weights.squares))
 
         def descend(batches):
-            (words, tree), (values, squares), seen = fixed.value, shared.value, False
-            w = Weights(tree, values.copy(), squares.copy())
+            (words, classes), (values, squares), seen = fixed.value, shared.value, False
+            w = Weights(classes, values.copy(), squares.copy())
             for _, _, texts in _texts(batches, 0):
                 stream, seen = Stream(texts, words), True
                 for a in range(0, len(stream.codes), _STEP):
-                    _step(w, stream.features(a, a + _STEP), stream.leaf[a: a + _STEP], rate)
+                    _step(w, stream.features(a, a + _STEP), stream.place[a: a + _STEP], rate)
             if seen:
-                moved = (w.values - values).astype(np.float16).reshape(-1, _BLOCK)
+                moved = (w.values - values).astype(np.float16).reshape(-1, _BLOCK * OPTIONS)
                 learned = np.sqrt(w.squares - squares).astype(np.float16).reshape(-1, _BLOCK)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.arange(len(moved))), *(pa.array([x.tobytes() for x in y], pa.binary()) for y in (moved, learned))],
@@ -254,10 +268,10 @@ def train(docs: DataFrame, v: Vocabulary, rounds: int = ROUNDS, rate: float = RA
             sums: dict[int, np.ndarray] = {}
             for batch in batches:
                 for block, moved, learned in zip(*(c.to_pylist() for c in batch.columns)):
-                    share = np.frombuffer(learned, np.float16).astype(np.float64) ** 2
-                    part = np.stack([share * np.frombuffer(moved, np.float16), share * share, share])
+                    share = np.frombuffer(learned, np.float16).astype(np.float64)[:, None] ** 2
+                    part = np.hstack([share * np.frombuffer(moved, np.float16).reshape(-1, OPTIONS), share * share, share])
                     sums[block] = sums[block] + part if block in sums else part
-            means = [(x[:2] / np.maximum(x[2], 1e-30)).astype(np.float32).tobytes() for x in sums.values()]
+            means = [(x[:, :-1] / np.maximum(x[:, -1:], 1e-30)).astype(np.float32).tobytes() for x in sums.values()]
             yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int64()), pa.array(means, pa.binary())], ["block", "means"])
 
         turn = docs.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == number).select(F.col("text").cast("binary"))
@@ -266,10 +280,10 @@ def train(docs: DataFrame, v: Vocabulary, rounds: int = ROUNDS, rate: float = RA
         values, squares = weights.values.copy(), weights.squares.copy()
         for row in blocks:
             at = slice(row["block"] * _BLOCK, (row["block"] + 1) * _BLOCK)
-            moved, learned = np.frombuffer(row["means"], np.float32).reshape(2, -1)
-            values[at] += moved
-            squares[at] += learned
-        weights = Weights(weights.tree, values, squares)
+            means = np.frombuffer(row["means"], np.float32).reshape(-1, OPTIONS + 1)
+            values[at] += means[:, :-1]
+            squares[at] += means[:, -1]
+        weights = Weights(weights.classes, values, squares)
         shared.destroy()  # each copy takes disk on every executor
     fixed.destroy()
     return weights
@@ -284,7 +298,7 @@ def score(docs: DataFrame, counts: DataFrame, v: Vocabulary, weights: Weights,
     of the text under the model.
     """
     context = docs.sparkSession.sparkContext
-    words, shared = context.broadcast(v), context.broadcast(Weights(weights.tree, weights.values, weights.squares[:0]))
+    words, shared = context.broadcast(v), context.broadcast(Weights(weights.classes, weights.values, weights.squares[:0]))
     log_other = math.log10(v.others + v.distinct - len(v.codes) + 1)
     log_all = math.log10(v.tokens + v.distinct + 1)
 
@@ -295,9 +309,9 @@ def score(docs: DataFrame, counts: DataFrame, v: Vocabulary, weights: Weights,
             stream = Stream(texts, vocabulary)
             p = np.zeros(len(stream.codes))
             for a in range(0, len(p), _STEP):
-                logs_of_turns, _, _, first = _predict(w, stream.features(a, a + _STEP), stream.leaf[a: a + _STEP])
-                # a tree of one leaf has no turns
-                p[a: a + _STEP] = np.add.reduceat(logs_of_turns, first, dtype=np.float64) / math.log(10) if len(logs_of_turns) else 0
+                chosen, *_, first = _predict(w, stream.features(a, a + _STEP), stream.place[a: a + _STEP])
+                # a single place takes no choice
+                p[a: a + _STEP] = np.add.reduceat(chosen, first, dtype=np.float64) / math.log(10) if len(chosen) else 0
             known = stream.codes > 0
             count_logs = np.where(known, logs[np.maximum(stream.codes, 0)], 0.0)
             p += np.where(known, 0.0, -log_other)

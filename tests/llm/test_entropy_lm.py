@@ -56,7 +56,7 @@ def test_probabilities_of_the_next_token_sum_to_one(spark, documents):
     probabilities = {}
     for r in rows.collect():
         stream = entropy_lm.Stream([entropy_lm.words_of(r["text"].encode())], v)
-        logs = entropy_lm._predict(weights, stream.features(1, 2), stream.leaf[1:2])[0]
+        logs = entropy_lm._predict(weights, stream.features(1, 2), stream.place[1:2])[0]
         probabilities[r["text"]] = math.exp(logs.sum())
     assert abs(sum(probabilities.values()) - 1) < 1e-3
 
