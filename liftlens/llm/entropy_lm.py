@@ -200,7 +200,7 @@ def _predict(w: Weights, features: list[np.ndarray], place: np.ndarray):
     choices = w.classes.choices[np.arange(size.sum()) + np.repeat(w.classes.first[place] - first, size)]
     own, option = np.divmod(choices, OPTIONS)
     salt = own.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    total, used = np.take(w.classes.bias, own, axis=0), []
+    total, used = np.take(w.classes.bias, own, axis=0).astype(np.float32), []
     for f in features:
         h = (np.repeat(f, size) ^ salt) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(32)
         used.append((h * np.uint64(len(w.values)) >> np.uint64(32)).astype(np.int64))
@@ -252,7 +252,8 @@ def train(docs: DataFrame, v: Vocabulary, rounds: int = ROUNDS, rate: float = RA
 
         def descend(batches):
             (words, classes), (values, squares), seen = fixed.value, shared.value, False
-            w = Weights(classes, values.copy(), squares.copy())
+            # arrays from a broadcast carry types of their own, and np.add.at is ten times slower if types are not one object
+            w = Weights(classes, values.astype(np.float32), squares.astype(np.float32))
             for _, _, texts in _texts(batches, 0):
                 stream, seen = Stream(texts, words), True
                 for a in range(0, len(stream.codes), _STEP):
