@@ -176,9 +176,10 @@ def _shared_nodes(rows: DataFrame, branches: DataFrame) -> DataFrame:
     children = grouped.select("parent").unionAll(branches.select("parent")).groupBy(F.col("parent").alias("node")).agg(
         F.count("*").alias("n_children"))
     above = grouped.select(F.col("node").alias("parent"), F.col("smallest").alias("parent_conv_id"))
+    # a parent that is not grouped here is proven to belong to one conversation, which is then that of the node
     return written(grouped.join(children, "node", "left").join(above, "parent", "left").select(
-        "node", "smallest", "depth", "parent_conv_id", "n_convs", F.coalesce("n_children", F.lit(0)).alias("n_children")),
-        "beginnings")
+        "node", "smallest", "depth", F.coalesce("parent_conv_id", "smallest").alias("parent_conv_id"), "n_convs",
+        F.coalesce("n_children", F.lit(0)).alias("n_children")), "beginnings")
 
 
 def _below(rows: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -208,7 +209,8 @@ def trie(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
     spark = turns.sparkSession
     found = written(prefixes(turns), "beginnings")
     width = min(LARGEST_SKETCH, 1 << max(10, (4 * found.count()).bit_length()))
-    screened = _screened(found, sketch(found, width))
+    # the root is not in the sketch and belongs to all
+    screened = _screened(found, sketch(found, width)).withColumn("parent_single", F.expr("parent_single AND depth > 1"))
     # single nodes whose parent may be shared go along, to learn the parent's name
     near = written(screened.where("NOT node_single OR NOT parent_single"), "beginnings")
     rows, branches = near.where("NOT node_single"), near.where("node_single")

@@ -48,6 +48,16 @@ def test_nodes_are_those_of_a_plain_tree(spark, monkeypatch, largest):
     assert nodes_of(spark, conversations) == plainly(conversations)
 
 
+def test_beginnings_that_only_seem_shared_keep_their_parents(spark, monkeypatch):
+    # in narrow sketches some counters are met by chance: by a node but not its parent, and by the root
+    monkeypatch.setattr(prefix_trie, "LARGEST_SKETCH", 128)
+    conversations = {c: [("user", f"{c} says {i}") for i in range(6)] for c in range(10)}
+    assert nodes_of(spark, conversations) == plainly(conversations)
+    monkeypatch.setattr(prefix_trie, "LARGEST_SKETCH", 4)
+    conversations = {5: [("user", "hello 0")], 9: [("user", "hello 37")]}
+    assert nodes_of(spark, conversations) == plainly(conversations)
+
+
 def test_long_conversations_and_long_lists_are_taken_in_stretches(spark, monkeypatch):
     monkeypatch.setattr(prefix_trie, "_STRETCH", 3)
     conversations = {c: [("user", f"{i} of a few") for i in range(14 - c % 3)] for c in range(20)}
