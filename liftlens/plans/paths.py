@@ -98,6 +98,17 @@ def _next_ads(steps: DataFrame, touches: DataFrame) -> DataFrame:
     return same.select(columns).unionByName(later.select(columns)).groupBy("campaigns", "mock_ip_address").agg(F.min("then").alias("at"))
 
 
+def _one_longer(followed: DataFrame, longer: DataFrame) -> DataFrame:
+    """Each of the sequences ``longer`` that a viewer follows, as one more campaign (``next``) after one in ``followed``.
+
+    ``followed`` has the viewer's ``spans``; ``latest`` is the time of the viewer's last ad.
+    """
+    goes_on = F.explode(F.filter("spans", lambda s: s["last"] > F.col("at"))).alias("s")
+    return followed.select("campaigns", "mock_ip_address", "at", F.array_max(F.transform("spans", lambda s: s["last"])).alias("latest"),
+                           goes_on).select("campaigns", "mock_ip_address", "at", "latest", "s.next", "s.first").join(
+        broadcast_if_small(longer), ["campaigns", "next"]).withColumn("campaigns", F.concat("campaigns", F.array("next")))
+
+
 def frequent_campaign_sequences(impression_logs: DataFrame, least_share: float = 0.01) -> DataFrame:
     """Sequences of campaigns that at least ``least_share`` of all viewers followed, each ad later than the one before.
 
@@ -105,29 +116,35 @@ def frequent_campaign_sequences(impression_logs: DataFrame, least_share: float =
     without its first and without its last campaign, which leaves few to count.  For each viewer and sequence
     only the earliest time at which it can end is kept: the viewer follows a longer one if the last ad of the next campaign
     comes after that.
+
+    A viewer's campaigns stand in one row, each with its first and last time, so sequences are counted where they are
+    made, and only frequent ones are kept.  Single ads are looked up only where the next campaign began too early.
     """
-    ads = usable_impressions(impression_logs.where("is_imp AND ad_campaign_id IS NOT NULL AND mock_ip_address IS NOT NULL"))
-    touches = stored(ads.where("imp_dt IS NOT NULL").select(
-        "mock_ip_address", "ad_campaign_id", "imp_dt", F.to_date("imp_dt").alias("day")).distinct(), "touches")
-    viewers = touches.select("mock_ip_address").distinct().count()
+    ads = usable_impressions(impression_logs.where("is_imp AND ad_campaign_id IS NOT NULL AND mock_ip_address IS NOT NULL")).where(
+        "imp_dt IS NOT NULL").select("mock_ip_address", "ad_campaign_id", "imp_dt")
+    spans = stored(ads.groupBy("mock_ip_address", F.col("ad_campaign_id").alias("next")).agg(
+        F.min("imp_dt").alias("first"), F.max("imp_dt").alias("last")).groupBy("mock_ip_address").agg(
+        F.collect_list(F.struct("next", "first", "last")).alias("spans")), "viewers")
+    each = spans.select("mock_ip_address", F.explode("spans").alias("s"), "spans")
+    again = each.where("s.first < s.last").select("mock_ip_address", F.col("s.next").alias("ad_campaign_id"))
+    touches = stored(ads.join(again, ["mock_ip_address", "ad_campaign_id"], "left_semi").withColumn("day", F.to_date("imp_dt")), "touches")
+    viewers = spans.count()
     least = -int(-viewers * Fraction(str(least_share)) // 1)
-    spans = touches.groupBy("mock_ip_address", F.col("ad_campaign_id").alias("next")).agg(
-        F.min("imp_dt").alias("first"), F.max("imp_dt").alias("last"))
-    followed = stored(spans.select(F.array("next").alias("campaigns"), "mock_ip_address", F.col("first").alias("at")), "followed")
+    followed = steps = each.select(F.array("s.next").alias("campaigns"), "mock_ip_address", F.col("s.first").alias("at"), "spans")
     found = []
     while True:
-        counts = followed.groupBy("campaigns").agg(F.count(F.lit(1)).alias("viewers"))
-        frequent = stored(counts.where(F.col("viewers") >= least), "sequences")
-        found.append(frequent)
-        if frequent.isEmpty():
+        counts = steps.groupBy("campaigns").agg(F.count(F.lit(1)).alias("viewers"))
+        found.append(stored(counts.where(F.col("viewers") >= least), "sequences"))
+        if found[-1].isEmpty():
             break
-        frequent = broadcast_if_small(frequent.select("campaigns"))
+        frequent = broadcast_if_small(found[-1].select("campaigns"))
+        if len(found) > 1:
+            kept = steps.join(frequent, "campaigns", "left_semi")
+            ends = kept.where("first > at AND first < latest").select("campaigns", "mock_ip_address", F.col("first").alias("at"))
+            followed = stored(ends.unionByName(_next_ads(kept.where("first <= at").select(
+                "campaigns", "mock_ip_address", "at", "next"), touches)), "followed").join(spans, "mock_ip_address")
         tail = F.slice("campaigns", 2, F.size("campaigns"))
         longer = frequent.select("campaigns", tail.alias("shared")).join(frequent.select(
             F.slice("campaigns", 1, F.size("campaigns") - 1).alias("shared"), F.element_at("campaigns", -1).alias("next")), "shared")
-        ends = followed if len(found) == 1 else _next_ads(followed.join(frequent, "campaigns", "left_semi"), touches)
-        steps = ends.join(broadcast_if_small(longer.select("campaigns", "next")), "campaigns").join(
-            spans.drop("first"), ["mock_ip_address", "next"]).where(F.col("last") > F.col("at"))
-        followed = stored(steps.select(F.concat("campaigns", F.array("next")).alias("campaigns"), "mock_ip_address", "at", "next"),
-                          "followed")
+        steps = _one_longer(followed, longer.select("campaigns", "next"))
     return reduce(DataFrame.unionByName, found).select("campaigns", "viewers", (F.col("viewers") / viewers).alias("share"))

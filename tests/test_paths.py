@@ -110,3 +110,14 @@ def test_frequent_sequences_match_plain_counts(spark):
     found = {tuple(r["campaigns"]): r["viewers"] for r in paths.frequent_campaign_sequences(log, 0.1).collect()}
     assert found == expected and any(len(s) > 2 for s in expected)
     assert paths.frequent_campaign_sequences(log.limit(0)).count() == 0
+
+
+def test_only_frequent_sequences_are_kept(spark, monkeypatch):
+    kept = []
+    store = paths.stored
+    monkeypatch.setattr(paths, "stored", lambda df, label: kept.append((label, store(df, label))) or kept[-1][1])
+    rows = [(c, "n", f"12/01/2025 10:00:{t:02d}", f"v{i}", 1, True, True, True) for i in range(9) for t, c in enumerate([1, 2, 10 + i, 3])]
+    found = paths.frequent_campaign_sequences(spark.createDataFrame(rows, IMPRESSION_LOGS), 0.5).collect()
+    frequent = {tuple(r["campaigns"]) for r in found}
+    assert frequent == {(1,), (2,), (3,), (1, 2), (1, 3), (2, 3), (1, 2, 3)}
+    assert all(tuple(r["campaigns"]) in frequent for label, df in kept if label == "followed" for r in df.collect())
