@@ -6,32 +6,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftlens.functions.rates import positive_rate
+from liftlens.functions.timetext import ntz_micros
 from liftlens.operators.impressions import usable_impressions
-from liftlens.operators.windows import ranked_within, running_total_within
-from liftlens.plans.exposure_windows import KEY, STUDY, before_answer, collapse_impressions
+from liftlens.operators.joins import broadcast_if_small
+from liftlens.operators.windows import HOUR_MICROS, ranked_within
+from liftlens.plans.exposure_windows import KEY, STUDY
 from liftlens.plans.sqltext import LIFT, log_time
 
 BLOCK = [STUDY, "response_date", "other_ads"]
+HOUR_SLICES = 6
 
 
-def with_other_ads(lift: DataFrame, qual: DataFrame, impression_logs: DataFrame) -> DataFrame:
+def with_other_ads(lift: DataFrame, bridge: DataFrame, impression_logs: DataFrame) -> DataFrame:
     """Respondents with a full answer and ``other_ads``, the ads of other campaigns seen up to the answer.
 
-    All ads of an address up to each of its answers come from one running total; those of the study's own
-    campaigns are taken off.  ``qual``: impressions with the studies they count for.
+    Ads meet the answers of their address once, in as many slices of hours as keep a busy address from being one task,
+    and as one row per hour and campaign.  ``bridge``: the studies' campaigns.
     """
     known = lift.where("mock_ip_address IS NOT NULL AND response_dt IS NOT NULL AND positive_response IS NOT NULL").select(
         *KEY, "response_dt", "positive_response", "exposed")
+    hour, slices = lambda at: F.floor(ntz_micros(at) / HOUR_MICROS), ["mock_ip_address", "slice"]
     ads = usable_impressions(impression_logs.where("is_imp AND mock_ip_address IS NOT NULL AND ad_campaign_id IS NOT NULL"))
-    seconds = ads.where("imp_dt IS NOT NULL").groupBy("mock_ip_address", F.col("imp_dt").alias("at")).agg(F.count(F.lit(1)).alias("n"))
-    answers = known.select("mock_ip_address", F.col("response_dt").alias("at")).distinct().withColumn("n", F.lit(0).cast("long"))
-    both = answers.withColumn("answer", F.lit(True)).unionByName(seconds.withColumn("answer", F.lit(False)))
-    total = running_total_within(both, "mock_ip_address", "at", [F.col("at"), F.col("answer")], F.col("n"), "all_ads").where(
-        "answer").select("mock_ip_address", F.col("at").alias("response_dt"), "all_ads")
-    own = before_answer(lift, collapse_impressions(qual)).groupBy(*KEY).agg(F.sum("n").alias("own_ads"))
-    return known.join(total, ["mock_ip_address", "response_dt"]).join(own, KEY, "left").select(
-        *known.columns, F.to_date("response_dt").alias("response_date"),
-        (F.col("all_ads") - F.coalesce("own_ads", F.lit(0))).alias("other_ads"))
+    hours = ads.where("imp_dt IS NOT NULL").select("mock_ip_address", "ad_campaign_id", "imp_dt", hour("imp_dt").alias("hour")).withColumn(
+        "slice", F.pmod("hour", F.lit(HOUR_SLICES)).cast("int")).repartition(*slices).groupBy(*slices, "ad_campaign_id", "hour").agg(
+        F.collect_list("imp_dt").alias("times"))
+    own = broadcast_if_small(bridge.groupBy(F.col("study_id").alias(STUDY)).agg(F.collect_set("ad_campaign_id").alias("own")))
+    answers = known.join(own, STUDY, "left").withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(HOUR_SLICES - 1))))
+    until = hour("response_dt")
+    seen = F.when(F.array_contains("own", F.col("ad_campaign_id")) | (F.col("hour") > until), 0).when(
+        F.col("hour") < until, F.size("times")).otherwise(F.size(F.filter("times", lambda t: t <= F.col("response_dt"))))
+    return answers.join(hours, slices, "left").groupBy(*known.columns).agg(
+        F.coalesce(F.sum(F.when(F.col("hour").isNotNull(), seen)), F.lit(0)).alias("other_ads")).select(
+        *known.columns, F.to_date("response_dt").alias("response_date"), "other_ads")
 
 
 def matched_control_group(respondents: DataFrame) -> DataFrame:
