@@ -25,3 +25,10 @@ def lift(inputs):
 def test_viewing_before_answers_needs_no_running_total(inputs, lift):
     found = matching.with_other_ads(lift, campaign_bridge(inputs.study_campaigns), inputs.impression_logs)
     assert "windowspecdefinition(_kc" not in plan_of(found)
+
+
+def test_matched_lift_reads_the_log_for_viewing_once(inputs, lift):
+    respondents = matching.with_other_ads(lift, campaign_bridge(inputs.study_campaigns), inputs.impression_logs)
+    found = matching.matched_lift(respondents, matching.matched_control_group(respondents))
+    assert plan_of(respondents).count("is_imp#") == 2 * plan_of(lift).count("is_imp#")
+    assert {"pairs", "absolute_lift"} <= set(found.columns)
