@@ -8,14 +8,13 @@ the output, with 0 when nothing fails.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from liftlens.functions.timetext import is_bad_time_text
+from liftlens.functions.timetext import is_bad_time_text, ntz_micros, utc_wall_clock
 from liftlens.operators.impressions import usable_impressions
 from liftlens.operators.joins import broadcast_if_small
 from liftlens.operators.studies import catalog_names, chosen_study_rows
-from liftlens.operators.windows import running_total_within
 from liftlens.plans.core import CATALOG_NAMES
 from liftlens.plans.sqltext import CHOSEN_STUDIES, LIFT, log_time
 
@@ -135,21 +134,26 @@ def ip_case_variants(impression_logs: DataFrame, survey_responses: DataFrame) ->
 def shared_address_screens(impression_logs: DataFrame, lift: DataFrame, ad_seconds: int = 30) -> DataFrame:
     """Addresses where two or more ads played at once: how many at most, when first, and the studies they answered.
 
-    An ad adds one from its start and takes it off ``ad_seconds`` later, so the ads that play are a running total, also
-    for an address with a large part of the log.  Rows equal in every column are double logging and count once.
+    Most ads play when one starts, so the ads of the last ``ad_seconds`` are counted at each start.  An address is taken
+    in spans of time, so that one with a large part of the log is no single task; an ad that may still play in the next
+    span is counted there too.  Rows equal in every column are double logging and count once.
     """
-    ads = usable_impressions(impression_logs.where("is_imp AND ad_started AND mock_ip_address IS NOT NULL").distinct())
-    end = F.timestamp_add("SECOND", F.lit(ad_seconds), F.col("imp_dt"))
-    changes = ads.where("imp_dt IS NOT NULL").select("mock_ip_address", F.inline(F.array(
-        F.struct(F.col("imp_dt").alias("at"), F.lit(1).alias("more")), F.struct(end.alias("at"), F.lit(-1).alias("more")))))
-    moments = changes.groupBy("mock_ip_address", "at").agg(F.sum("more").alias("more"))
-    playing = running_total_within(moments, "mock_ip_address", "at", [F.col("at")], F.col("more"), "playing")
-    peaks = playing.groupBy("mock_ip_address").agg(
-        F.max("playing").alias("peak_ads"), F.min_by("at", F.struct(-F.col("playing"), F.col("at"))).alias("peak_at")).where("peak_ads >= 2")
+    length = max(3600, ad_seconds)
+    ads = usable_impressions(impression_logs.where("is_imp AND ad_started AND mock_ip_address IS NOT NULL").drop("is_imp", "ad_started"))
+    start = F.floor(ntz_micros("imp_dt") / 1_000_000)
+    spans = F.floor(F.col("start") / length)
+    spread = ads.where("imp_dt IS NOT NULL").withColumn("start", start).drop("imp_dt").withColumn("span", F.explode(
+        F.sequence(spans, F.floor((F.col("start") + ad_seconds - 1) / length)))).repartition("mock_ip_address", "span").distinct()
+    playing = F.count(F.lit(1)).over(Window.partitionBy("mock_ip_address", "span").orderBy("start").rangeBetween(1 - ad_seconds, 0))
+    # an ad carried over from the span before has been judged there
+    peaks = spread.select("mock_ip_address", "start", "span", playing.alias("playing")).where(
+        (F.col("playing") >= 2) & (F.col("span") == spans)).groupBy("mock_ip_address").agg(
+        F.max(F.struct("playing", (-F.col("start")).alias("before"))).alias("peak"))
     answers = lift.groupBy("mock_ip_address").agg(F.count(F.lit(1)).alias("answered"), F.count_if("exposed").alias("exposed"))
     return peaks.join(answers, "mock_ip_address", "left").select(
-        "mock_ip_address", "peak_ads", "peak_at", F.coalesce("answered", F.lit(0)).alias("answered_studies"),
-        F.coalesce("exposed", F.lit(0)).alias("exposed_studies"))
+        "mock_ip_address", F.col("peak.playing").alias("peak_ads"),
+        utc_wall_clock(F.timestamp_seconds(-F.col("peak.before"))).alias("peak_at"),
+        F.coalesce("answered", F.lit(0)).alias("answered_studies"), F.coalesce("exposed", F.lit(0)).alias("exposed_studies"))
 
 
 # ---------------------------------------------------------------- reference SQL

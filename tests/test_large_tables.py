@@ -4,7 +4,8 @@ import pytest
 
 from liftlens.operators.attribution import lift_results_all_studies
 from liftlens.operators.studies import campaign_bridge
-from liftlens.plans import matching
+from liftlens.plans import matching, quality
+from liftlens.sources.schemas import IMPRESSION_LOGS
 from liftlens.sources.tables import Inputs
 
 
@@ -22,6 +23,10 @@ def lift(inputs):
     return lift_results_all_studies(inputs.study_campaigns, inputs.survey_responses, inputs.impression_logs)
 
 
+def ad(time, ip="a", campaign=1):
+    return campaign, "n", f"12/01/2025 {time}", ip, 1, True, True, True
+
+
 def test_viewing_before_answers_needs_no_running_total(inputs, lift):
     found = matching.with_other_ads(lift, campaign_bridge(inputs.study_campaigns), inputs.impression_logs)
     assert "windowspecdefinition(_kc" not in plan_of(found)
@@ -32,3 +37,13 @@ def test_matched_lift_reads_the_log_for_viewing_once(inputs, lift):
     found = matching.matched_lift(respondents, matching.matched_control_group(respondents))
     assert plan_of(respondents).count("is_imp#") == 2 * plan_of(lift).count("is_imp#")
     assert {"pairs", "absolute_lift"} <= set(found.columns)
+
+
+def test_screens_are_found_without_running_totals(spark, lift):
+    # one pair of ads plays across a full hour, another follows without a gap
+    rows = [ad("10:59:50"), ad("11:00:10", campaign=2), ad("11:00:40"), ad("11:00:10", "b"), ad("11:00:40", "b")]
+    found = quality.shared_address_screens(spark.createDataFrame(rows, IMPRESSION_LOGS), lift)
+    assert "windowspecdefinition(_kc" not in plan_of(found)
+    assert [(r["mock_ip_address"], r["peak_ads"], str(r["peak_at"])) for r in found.collect()] == [("a", 2, "2025-12-01 11:00:10")]
+    longer = quality.shared_address_screens(spark.createDataFrame(rows, IMPRESSION_LOGS), lift, 5000)
+    assert {r["mock_ip_address"]: r["peak_ads"] for r in longer.collect()} == {"a": 3, "b": 2}
