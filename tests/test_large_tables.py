@@ -47,3 +47,12 @@ def test_screens_are_found_without_running_totals(spark, lift):
     assert [(r["mock_ip_address"], r["peak_ads"], str(r["peak_at"])) for r in found.collect()] == [("a", 2, "2025-12-01 11:00:10")]
     longer = quality.shared_address_screens(spark.createDataFrame(rows, IMPRESSION_LOGS), lift, 5000)
     assert {r["mock_ip_address"]: r["peak_ads"] for r in longer.collect()} == {"a": 3, "b": 2}
+
+
+def test_larger_tables_are_grouped_by_more_tasks(inputs, monkeypatch):
+    found = quality.duplicate_impression_rows(inputs.impression_logs)
+    expected = sorted(map(str, found.collect()))
+    monkeypatch.setattr(quality, "GROUPED_BYTES", 1000)
+    dealt = quality.duplicate_impression_rows(inputs.impression_logs)
+    assert dealt.rdd.getNumPartitions() > found.rdd.getNumPartitions()
+    assert sorted(map(str, dealt.collect())) == expected
