@@ -56,3 +56,10 @@ def test_larger_tables_are_grouped_by_more_tasks(inputs, monkeypatch):
     dealt = quality.duplicate_impression_rows(inputs.impression_logs)
     assert dealt.rdd.getNumPartitions() > found.rdd.getNumPartitions()
     assert sorted(map(str, dealt.collect())) == expected
+
+
+def test_checks_deal_large_logs_to_more_tasks(inputs, monkeypatch):
+    monkeypatch.setattr(quality, "GROUPED_BYTES", 1000)
+    found = quality.validate_impression_logs(inputs.impression_logs, inputs.study_campaigns)
+    assert "RepartitionByExpression" in plan_of(found)
+    assert found.count() == len(quality.IMPRESSION_RULES)
