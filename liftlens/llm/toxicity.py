@@ -6,8 +6,8 @@ may also end a word.  The readings of a span form a lattice, and Viterbi decodin
 picks the likeliest one under a character language model.  The restored text is then scored by naive Bayes over
 words and word beginnings that mark toxic texts.
 
-Both models are learned from one bounded sample of labelled texts.  Every text is
-scored whole.  A NULL or empty text gets the score of a text without evidence.
+Both models are learned from all labelled texts.  Every text is scored whole.
+A NULL or empty text gets the score of a text without evidence.
 """
 
 from __future__ import annotations
@@ -24,9 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftlens.llm.storage import written
+from liftlens.operators.joins import broadcast_if_small
 
-MAX_LABELLED_DOCS = 10_000
-MAX_MARKERS = 1_000  # of each length
 # A marker has so many uses, is more frequent in toxic texts by so many standard errors, and alone makes
 # a text so much likelier toxic than not (log-odds).
 MIN_USES, MIN_Z, MIN_RATIO = 10, 6.0, 1.4
@@ -103,25 +102,20 @@ class Decoder:
         return text
 
 
-def train(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_LABELLED_DOCS) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from ``text`` of ``docs`` and ``toxic`` (0 or 1) of ``labels``, matched by ``doc_id``.
 
-    About ``max_docs`` labelled ids are used, picked by hash; a document labelled more than once is toxic if
-    one label says so, and NULL ids or labels are left out.  Without labels every text scores one half.
+    A document labelled more than once is toxic if one label says so, and NULL ids or labels are left
+    out.  Without labels every text scores one half.
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(
         F.max("toxic").alias("toxic"))
-    share = min(1.0, max_docs / max(1, known.count()))
-    picked = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
-    sample = (docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(picked), "doc_id")
-              .select("toxic", F.split(F.lower("text"), r"[^\p{L}]+").alias("words")))
-    # Uses of a word count once for each pair of neighbours, so copies of one text weigh as much as one.
-    used = F.transform("words", lambda w, i: F.struct(
-        w.alias("word"), F.xxhash64(F.get("words", i - 1), F.get("words", i + 1)).alias("near")))
-    seen = (sample.select("toxic", F.explode(used).alias("u")).groupBy("u.word", "u.near").agg(F.max("toxic").alias("toxic"))
-            .where("word <> ''").groupBy("word").agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c")))
-    seen = written(seen, "toxicity-words")
-    classes = {r["toxic"]: r["n"] for r in picked.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    words = (docs.select("doc_id", "text").where("text IS NOT NULL").join(broadcast_if_small(known), "doc_id")
+             .select("toxic", F.split(F.lower("text"), r"[^\p{L}]+").alias("words")))
+    counts = [F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c")]
+    seen = written(words.select("toxic", F.explode("words").alias("word")).where("word <> ''").groupBy("word").agg(*counts),
+                   "toxicity-words")
+    classes = {r["toxic"]: r["n"] for r in known.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     prior = math.log((classes.get(1, 0) + 1) / (classes.get(0, 0) + 1))
     toxic, clean = seen.agg(F.sum("t"), F.sum("c")).first()
     if not toxic or not clean:
@@ -130,19 +124,28 @@ def train(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_LABELLED_DOCS)
     both = F.col("t") + F.col("c")
     z = (F.col("t") - both * share) / F.sqrt(both * share * (1 - share))
     odds = F.log((F.col("t") + 0.5) / (F.col("c") + 0.5)) - math.log(toxic / clean)
+    stands_out = (both >= MIN_USES) & (z > MIN_Z) & (odds > MIN_RATIO - prior)
+    forms = [F.concat(F.lit(" "), "word", F.lit(" ")),
+             *[F.concat(F.lit(" "), F.substring("word", 1, n)) for n in sorted(PREFIXES, reverse=True)]]
+    # A marker stands out in all texts, and also if its uses count once for each pair of neighbours, so that copies of
+    # one text weigh as much as one.  Neighbours are only looked at for words that pass the first test.
+    with_forms = seen.select("word", "t", "c", F.explode(F.array_distinct(F.array(*forms))).alias("form"))
+    likely = written(with_forms.groupBy("form").agg(F.sum("t").alias("t"), F.sum("c").alias("c")).where(stands_out).select("form"),
+                     "toxicity-markers")
+    suspects = written(with_forms.join(broadcast_if_small(likely), "form", "left_semi").select("word").distinct(), "toxicity-words")
+    used = F.transform("words", lambda w, i: F.struct(
+        w.alias("word"), F.xxhash64(F.get("words", i - 1), F.get("words", i + 1)).alias("near")))
+    left = written(words.select("toxic", F.explode(used).alias("u")).select("toxic", "u.*").join(broadcast_if_small(suspects), "word")
+                   .groupBy("word", "near").agg(F.max("toxic").alias("toxic")).groupBy("word").agg(*counts), "toxicity-words")
     # Whole words first, then ever shorter beginnings of the words that no marker covers yet: one insult
     # does not make every word suspect that begins like it.
     markers: dict[str, float] = {}
-    left = seen
-    for form in [F.concat(F.lit(" "), "word", F.lit(" ")),
-                 *[F.concat(F.lit(" "), F.substring("word", 1, n)) for n in sorted(PREFIXES, reverse=True)]]:
+    for form in forms:
         left = left.withColumn("form", form)
-        found = (left.groupBy("form").agg(F.sum("t").alias("t"), F.sum("c").alias("c")).where(both >= MIN_USES)
-                 .select("form", z.alias("z"), odds.alias("odds"))
-                 .where((F.col("z") > MIN_Z) & (F.col("odds") > MIN_RATIO - prior))
-                 .orderBy(F.desc("z"), "form").limit(MAX_MARKERS).collect())
-        markers |= {r["form"]: r["odds"] for r in found}
-        left = left.where(~F.col("form").isin([r["form"] for r in found]))
+        found = written(left.join(broadcast_if_small(likely), "form", "left_semi").groupBy("form").agg(
+            F.sum("t").alias("t"), F.sum("c").alias("c")).where(stands_out).select("form", odds.alias("odds")), "toxicity-markers")
+        markers |= {r["form"]: r["odds"] for r in found.collect()}
+        left = left.join(broadcast_if_small(found.select("form")), "form", "left_anti")
     # The character model counts the n-grams of words that are used more than once.
     sizes = F.explode(F.sequence(F.lit(1), F.lit(CONTEXT + 1))).alias("size")
     grams = (seen.where(both >= 3).select(F.concat(F.lit(" "), "word", F.lit(" ")).alias("form"), both.alias("n"), sizes)

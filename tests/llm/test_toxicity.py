@@ -48,6 +48,12 @@ def test_spaced_words_keep_their_boundaries():
         assert scorer.evidence(written) == evidence
 
 
+def test_all_labelled_documents_are_learned_from(spark):
+    docs = spark.range(12_000).select(F.col("id").alias("doc_id"), F.lit("harbour").alias("text"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("toxic"))
+    assert toxicity.train(docs, labels).ngrams["harbo"] == 12_000
+
+
 def test_odd_texts_and_no_labels(spark, documents, odd_texts):
     docs = documents(odd_texts)
     labels = spark.createDataFrame([(None, 1), (1, None)], "doc_id long, toxic int")
