@@ -21,6 +21,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from dataclasses import dataclass
+from functools import cached_property
 from zlib import crc32
 
 import numpy as np
@@ -71,14 +72,19 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 @dataclass
 class Vocabulary:
-    """Frequent words by falling count; ``code`` of the first is 1."""
+    """Frequent words by falling count; the code of the first is 1."""
 
-    codes: dict[bytes, int]
+    words: pa.Array
     counts: np.ndarray  # by code; 0 for code 0
     tokens: int  # all training tokens
     distinct: int
     least: int  # words with at least this count are in the table
 
+    @cached_property
+    def codes(self) -> dict[bytes, int]:
+        """Made in the tasks that look words up: as Python objects, words take many times their size."""
+        return {word: code for code, word in enumerate(self.words.to_pylist(), 1)}
+
     @property
     def others(self) -> int:
         """Training tokens whose words are not in the table."""
@@ -89,16 +95,13 @@ def vocabulary(counts: DataFrame, size: int | None = None) -> Vocabulary:
     """The most frequent words, at most ``size``, and the end token; equal counts are in or out together."""
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     size = size or max(TABLE_WORDS, int(WORDS_PER_ROOT * math.sqrt(tokens)))
-    top = counts.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n")).limit(size).collect()
-    room, least = size, 1 << 62
-    for row in top:
-        room -= row["words"]
-        if room < 0:
-            break
-        least = row["n"]
-    words = counts.where((F.col("n") >= least) | (F.col("word") == F.lit(_END))).toPandas().sort_values(["n", "word"], ascending=[False, True])
-    return Vocabulary({bytes(w): i + 1 for i, w in enumerate(words["word"])},
-                      np.concatenate([[0], words["n"].to_numpy(np.int64)]), tokens, distinct, least)
+    top = counts.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n")).limit(size).toArrow()
+    fits = int((np.cumsum(top["words"].to_numpy()) <= size).sum())
+    least = top["n"][fits - 1].as_py() if fits else 1 << 62
+    words = counts.where((F.col("n") >= least) | (F.col("word") == F.lit(_END))).toArrow().sort_by(
+        [("n", "descending"), ("word", "ascending")]).combine_chunks()
+    return Vocabulary(pa.concat_arrays(words["word"].chunks or [pa.array([], pa.binary())]),
+                      np.concatenate([[0], words["n"].to_numpy().astype(np.int64)]), tokens, distinct, least)
 
 
 @dataclass
@@ -117,7 +120,7 @@ class Classes:
         weight = np.concatenate([v.counts, np.zeros(inner, np.int64)]).astype(float)
         weight[0] = v.others + 1
         words, weight = np.argsort(weight[:n], kind="stable").tolist(), weight.tolist()
-        above, bias = np.zeros(n + inner, np.int64), np.full((inner, OPTIONS), -np.inf, np.float32)
+        above, bias = np.zeros(n + inner, np.int32), np.full((inner, OPTIONS), -np.inf, np.float32)
         word, joined = 0, n
         members = 2 + (n - 2) % (OPTIONS - 1)  # of the first class, so that all others are full
         for own in range(n, n + inner):  # joins the lightest; classes come by rising weight
@@ -134,7 +137,7 @@ class Classes:
             weight[own] = float(shares.sum())
             bias[own - n, :members] = np.log(shares / weight[own])
             members = OPTIONS
-        levels, at, own = [], np.arange(n), np.arange(n)
+        levels, at, own = [], np.arange(n, dtype=np.int32), np.arange(n, dtype=np.int32)
         while len(own := own[at < n + inner - 1]):
             at = at[at < n + inner - 1]
             levels.append((own, above[at]))
@@ -277,11 +280,11 @@ def train(docs: DataFrame, v: Vocabulary, rounds: int = ROUNDS, rate: float = RA
 
         turn = docs.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == number).select(F.col("text").cast("binary"))
         blocks = (turn.mapInArrow(descend, "block long, moved binary, learned binary").repartition("block")
-                  .mapInArrow(average, "block long, means binary").collect())
+                  .mapInArrow(average, "block long, means binary").toArrow())
         values, squares = weights.values.copy(), weights.squares.copy()
-        for row in blocks:
-            at = slice(row["block"] * _BLOCK, (row["block"] + 1) * _BLOCK)
-            means = np.frombuffer(row["means"], np.float32).reshape(-1, OPTIONS + 1)
+        for block, means in zip(blocks["block"].to_pylist(), blocks["means"]):
+            at = slice(block * _BLOCK, (block + 1) * _BLOCK)
+            means = np.frombuffer(means.as_buffer(), np.float32).reshape(-1, OPTIONS + 1)
             values[at] += means[:, :-1]
             squares[at] += means[:, -1]
         weights = Weights(weights.classes, values, squares)
@@ -300,7 +303,7 @@ def score(docs: DataFrame, counts: DataFrame, v: Vocabulary, weights: Weights,
     """
     context = docs.sparkSession.sparkContext
     words, shared = context.broadcast(v), context.broadcast(Weights(weights.classes, weights.values, weights.squares[:0]))
-    log_other = math.log10(v.others + v.distinct - len(v.codes) + 1)
+    log_other = math.log10(v.others + v.distinct - len(v.words) + 1)
     log_all = math.log10(v.tokens + v.distinct + 1)
 
     def batch_of(batches):

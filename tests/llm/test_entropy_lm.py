@@ -1,5 +1,6 @@
 import math
 import os
+import tracemalloc
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -81,6 +82,16 @@ def test_table_and_weights_grow_with_the_text(spark):
     assert len(entropy_lm.Weights.initial(large).values) > 5 * len(entropy_lm.Weights.initial(small).values)
 
 
+def test_large_word_table_takes_little_memory_outside_the_tasks(spark):
+    counts = spark.range(300_000).selectExpr("cast(concat('word', id) AS binary) AS word", "id + 1 AS n")
+    tracemalloc.start()
+    v = entropy_lm.vocabulary(counts)
+    _, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert most < 20_000_000
+    assert (v.codes[b"word299999"], v.codes[b"word0"], int(v.counts[1])) == (1, 300_000, 300_000)
+
+
 def test_odd_texts_and_nothing_to_learn_from(documents, odd_texts):
     docs = documents(odd_texts)
     rows = {r["doc_id"]: r for r in entropy_lm.learned_scores(docs, F.lit(True)).collect()}
