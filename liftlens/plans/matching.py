@@ -14,29 +14,35 @@ from liftlens.plans.exposure_windows import KEY, STUDY
 from liftlens.plans.sqltext import LIFT, log_time
 
 BLOCK = [STUDY, "response_date", "other_ads"]
-HOUR_SLICES = 6
+# An address with more than one in so many ads is busy: its ads are dealt to so many tasks, by their hour
+BUSY_PART, HOUR_SLICES = 500, 24
+
+
+def busy_addresses(impression_logs: DataFrame) -> list[str]:
+    """Addresses with a large part of the log, by estimate: at most ``BUSY_PART``, whatever the size of the log."""
+    found = impression_logs.where("mock_ip_address IS NOT NULL").agg(
+        F.count(F.lit(1)).alias("ads"), F.expr(f"approx_top_k(mock_ip_address, {BUSY_PART}, {20 * BUSY_PART})").alias("top")).first()
+    return [row["item"] for row in found["top"] or [] if row["count"] * BUSY_PART > found["ads"]]
 
 
 def with_other_ads(lift: DataFrame, bridge: DataFrame, impression_logs: DataFrame) -> DataFrame:
     """Respondents with a full answer and ``other_ads``, the ads of other campaigns seen up to the answer.
 
-    Ads meet the answers of their address once, in as many slices of hours as keep a busy address from being one task,
-    and as one row per hour and campaign.  ``bridge``: the studies' campaigns.
+    Ads meet the answers of their address once.  Only the answers of busy addresses are repeated, for each slice of
+    hours that their ads are dealt to.  ``bridge``: the studies' campaigns.
     """
     known = lift.where("mock_ip_address IS NOT NULL AND response_dt IS NOT NULL AND positive_response IS NOT NULL").select(
         *KEY, "response_dt", "positive_response", "exposed")
-    hour, slices = lambda at: F.floor(ntz_micros(at) / HOUR_MICROS), ["mock_ip_address", "slice"]
+    busy, slices = F.col("mock_ip_address").isin(busy_addresses(impression_logs)), ["mock_ip_address", "slice"]
     ads = usable_impressions(impression_logs.where("is_imp AND mock_ip_address IS NOT NULL AND ad_campaign_id IS NOT NULL"))
-    hours = ads.where("imp_dt IS NOT NULL").select("mock_ip_address", "ad_campaign_id", "imp_dt", hour("imp_dt").alias("hour")).withColumn(
-        "slice", F.pmod("hour", F.lit(HOUR_SLICES)).cast("int")).repartition(*slices).groupBy(*slices, "ad_campaign_id", "hour").agg(
-        F.collect_list("imp_dt").alias("times"))
+    hour = F.pmod(F.floor(ntz_micros("imp_dt") / HOUR_MICROS), F.lit(HOUR_SLICES)).cast("int")
+    dealt = ads.where("imp_dt IS NOT NULL").select("mock_ip_address", "ad_campaign_id", "imp_dt", F.when(busy, hour).otherwise(0).alias("slice"))
+    answers = known.withColumn("slice", F.explode(
+        F.when(busy, F.sequence(F.lit(0), F.lit(HOUR_SLICES - 1))).otherwise(F.array(F.lit(0)))))
     own = broadcast_if_small(bridge.groupBy(F.col("study_id").alias(STUDY)).agg(F.collect_set("ad_campaign_id").alias("own")))
-    answers = known.join(own, STUDY, "left").withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(HOUR_SLICES - 1))))
-    until = hour("response_dt")
-    seen = F.when(F.array_contains("own", F.col("ad_campaign_id")) | (F.col("hour") > until), 0).when(
-        F.col("hour") < until, F.size("times")).otherwise(F.size(F.filter("times", lambda t: t <= F.col("response_dt"))))
-    return answers.join(hours, slices, "left").groupBy(*known.columns).agg(
-        F.coalesce(F.sum(F.when(F.col("hour").isNotNull(), seen)), F.lit(0)).alias("other_ads")).select(
+    other = ~F.coalesce(F.array_contains("own", F.col("ad_campaign_id")), F.lit(False))
+    return dealt.join(answers, slices, "right").join(own, STUDY, "left").groupBy(*known.columns).agg(
+        F.count_if((F.col("imp_dt") <= F.col("response_dt")) & other).alias("other_ads")).select(
         *known.columns, F.to_date("response_dt").alias("response_date"), "other_ads")
 
 

@@ -63,3 +63,15 @@ def test_checks_deal_large_logs_to_more_tasks(inputs, monkeypatch):
     found = quality.validate_impression_logs(inputs.impression_logs, inputs.study_campaigns)
     assert "RepartitionByExpression" in plan_of(found)
     assert found.count() == len(quality.IMPRESSION_RULES)
+
+
+def test_only_busy_addresses_are_split_to_count_viewing(spark):
+    # a gateway among viewers of one ad each, all made up for the test
+    rows = [ad(f"{hour}:00:00", "gateway", campaign) for hour in range(10) for campaign in (1, 2)]
+    log = spark.createDataFrame(rows + [ad("10:00:00", f"v{i}") for i in range(5000)], IMPRESSION_LOGS)
+    assert matching.busy_addresses(log) == ["gateway"]
+    lift = spark.sql("""SELECT 1L AS measurement_study_id, ip AS mock_ip_address, t AS response_dt, true AS positive_response, false AS exposed
+        FROM VALUES ('gateway', TIMESTAMP_NTZ'2025-12-01 05:00:00'), ('v1', TIMESTAMP_NTZ'2025-12-01 09:59:59'),
+                    ('v2', TIMESTAMP_NTZ'2025-12-01 10:00:00'), ('unseen', TIMESTAMP_NTZ'2025-12-01 10:00:00') AS _(ip, t)""")
+    found = matching.with_other_ads(lift, spark.sql("SELECT 1L AS study_id, 2L AS ad_campaign_id"), log)
+    assert {r["mock_ip_address"]: r["other_ads"] for r in found.collect()} == {"gateway": 6, "v1": 0, "v2": 1, "unseen": 0}
