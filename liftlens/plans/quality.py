@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from liftlens.functions.timetext import is_bad_time_text, ntz_micros, utc_wall_clock
 from liftlens.operators.impressions import usable_impressions
-from liftlens.operators.joins import broadcast_if_small, estimated_bytes
+from liftlens.operators.joins import broadcast_if_small
 from liftlens.operators.studies import catalog_names, chosen_study_rows
 from liftlens.plans.core import CATALOG_NAMES
 from liftlens.plans.sqltext import CHOSEN_STUDIES, LIFT, log_time
@@ -23,10 +23,8 @@ IMPRESSION_RULES = ["null_campaign", "unknown_campaign", "null_ip", "null_time",
 RESPONSE_RULES = ["null_ip", "null_study", "unknown_study", "null_time", "bad_time", "null_value",
                   "bad_value", "positive_mismatch", "duplicate_row"]
 
-# Size in files of the rows that one task groups by all their columns; in memory they take many times as much
-GROUPED_BYTES = 8 * 1024 * 1024
-# Estimates from here on only say that the size is not known
-UNKNOWN_BYTES = 2 ** 60
+# Size in memory of the rows that one task groups by all their columns, and of one value in them
+GROUPED_BYTES, VALUE_BYTES = 64 * 1024 * 1024, 32
 
 
 def _rule_counts(distinct_rows: DataFrame, rules: dict, order: list) -> DataFrame:
@@ -40,10 +38,11 @@ def _grouped(df: DataFrame) -> DataFrame:
     """Distinct rows with their number of copies.
 
     Nearly all rows differ, so a task has to hold all that it groups.  Rows are dealt out first, to more tasks the
-    larger the table is.
+    more there are.  They are counted, which Parquet files answer from their footers: how large the files are says
+    little, as some logs pack far better than others.
     """
-    size = estimated_bytes(df)
-    tasks = max(df.sparkSession.sparkContext.defaultParallelism, size // GROUPED_BYTES if size < UNKNOWN_BYTES else 0)
+    size = df.count() * len(df.columns) * VALUE_BYTES
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, -(-size // GROUPED_BYTES))
     return df.repartition(tasks, *df.columns).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
 
 

@@ -75,3 +75,12 @@ def test_only_busy_addresses_are_split_to_count_viewing(spark):
                     ('v2', TIMESTAMP_NTZ'2025-12-01 10:00:00'), ('unseen', TIMESTAMP_NTZ'2025-12-01 10:00:00') AS _(ip, t)""")
     found = matching.with_other_ads(lift, spark.sql("SELECT 1L AS study_id, 2L AS ad_campaign_id"), log)
     assert {r["mock_ip_address"]: r["other_ads"] for r in found.collect()} == {"gateway": 6, "v1": 0, "v2": 1, "unseen": 0}
+
+
+def test_logs_that_pack_well_are_grouped_by_as_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(quality, "GROUPED_BYTES", 1_000_000)
+    copies = spark.createDataFrame([ad("10:00:00")], IMPRESSION_LOGS).selectExpr("*", "explode(sequence(1, 100000)) AS i").drop("i")
+    copies.write.parquet(str(tmp_path / "log"))
+    found = quality.duplicate_impression_rows(spark.read.parquet(str(tmp_path / "log")))
+    assert found.rdd.getNumPartitions() > 20
+    assert [r["copies"] for r in found.collect()] == [100_000]
