@@ -19,7 +19,6 @@ A NULL text counts as empty: one token, its end.  With no training documents eve
 from __future__ import annotations
 
 import math
-from collections import Counter
 from dataclasses import dataclass
 from functools import cached_property
 from zlib import crc32
@@ -30,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftlens.llm.storage import written
+from liftlens.llm.words import slices, split
 
 TABLE_WORDS, WORDS_PER_ROOT = 300_000, 40  # at least; for each unit of the square root of the training tokens
 ROWS, ROWS_PER_ROOT = 1 << 18, 64  # rows of weights, one weight for each option
@@ -40,7 +40,7 @@ _STEP = 2048  # tokens in one gradient step or one scoring step
 _END = b"\n"  # no word contains white space
 _START = 0
 _BLOCK = 256  # rows that are averaged together
-_COUNTED = 200_000
+_TOKENS_PER_ROW = 8  # that a task learns from in a round, at least, for each row of weights that it sends
 
 
 def words_of(text: bytes | None) -> list[bytes]:
@@ -51,20 +51,13 @@ def word_counts(docs: DataFrame) -> DataFrame:
     """``word`` and ``n`` over all texts; each text has one end token."""
 
     def count(batches):
-        def rows():
-            part = pa.RecordBatch.from_arrays([pa.array(list(seen), pa.binary()), pa.array(list(seen.values()), pa.int64())],
-                                              ["word", "n"])
-            seen.clear()
-            return part
-
-        seen: Counter[bytes] = Counter()
-        for batch in batches:
-            for text in batch.column(0):
-                seen.update(words_of(text.as_py()))
-                seen[_END] += 1
-                if len(seen) > _COUNTED:
-                    yield rows()
-        yield rows()
+        texts = 0
+        for batch in slices(batches, 0):
+            found = split(batch.column(0)).values.value_counts()
+            texts += len(batch)
+            yield pa.RecordBatch.from_arrays([found.field("values"), found.field("counts")], ["word", "n"])
+        if texts:
+            yield pa.RecordBatch.from_arrays([pa.array([_END], pa.binary()), pa.array([texts], pa.int64())], ["word", "n"])
 
     return docs.select(F.col("text").cast("binary")).mapInArrow(count, "word binary, n long").groupBy("word").agg(
         F.sum("n").alias("n"))
@@ -168,20 +161,25 @@ class Weights:
 
 
 class Stream:
-    """Texts as one run of word codes, two start marks before each text and the end token after it."""
-
-    def __init__(self, texts: list[list[bytes]], v: Vocabulary):
-        get, end = v.codes.get, v.codes.get(_END, -1)
-        codes: list[int] = []
-        for words in texts:
-            codes += (_START, _START)
-            codes += [get(w) or ~crc32(w) for w in words]
-            codes.append(end)
-        run = np.array(codes, np.int64)
-        self.sizes = np.array([len(t) + 1 for t in texts])
-        first = np.cumsum(self.sizes + 2) - self.sizes
-        self.at = np.arange(self.sizes.sum()) + np.repeat(first - np.cumsum(self.sizes) + self.sizes, self.sizes)
-        self.codes, self.run = run[self.at], run
+    """Texts as one run of word codes, two start marks before each text and the end token after it.
+
+    ``rare`` has each text's words that are not in the table.
+    """
+
+    def __init__(self, texts: pa.ListArray | list[list[bytes]], v: Vocabulary):
+        texts = pa.array(texts, pa.list_(pa.binary()))
+        get, ends = v.codes.get, texts.offsets.to_numpy()
+        words = texts.values.dictionary_encode()
+        different = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        codes = np.array([get(w) or ~crc32(w) for w in different], np.int64)[words.indices.to_numpy()]
+        self.codes = np.insert(codes, ends[1:], v.codes.get(_END, -1))
+        self.sizes = np.diff(ends).astype(np.int64) + 1
+        self.at = np.arange(len(self.codes)) + np.repeat(2 * np.arange(1, len(ends)), self.sizes)
+        self.run = np.full(len(self.codes) + 2 * len(self.sizes), _START, np.int64)
+        self.run[self.at] = self.codes
+        unknown = codes < 0
+        self.rare = pa.ListArray.from_arrays(
+            pa.array(np.append(0, np.cumsum(unknown))[ends], pa.int32()), texts.values.filter(pa.array(unknown)))
         self.place = np.maximum(self.codes, 0)
 
     def features(self, a: int, b: int) -> list[np.ndarray]:
@@ -201,7 +199,7 @@ def _predict(w: Weights, features: list[np.ndarray], place: np.ndarray):
     size = w.classes.size[place]
     first = np.cumsum(size) - size
     choices = w.classes.choices[np.arange(size.sum()) + np.repeat(w.classes.first[place] - first, size)]
-    own, option = np.divmod(choices, OPTIONS)
+    own, option = choices // OPTIONS, choices % OPTIONS
     salt = own.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     total, used = np.take(w.classes.bias, own, axis=0).astype(np.float32), []
     for f in features:
@@ -222,25 +220,16 @@ def _step(w: Weights, features: list[np.ndarray], place: np.ndarray, rate: float
     gradient = np.negative(odds, out=odds)
     gradient[np.arange(len(option)), option] += 1
     square = np.einsum("ij,ij->i", gradient, gradient)
-    flat, columns = w.values.reshape(-1), np.arange(OPTIONS)
+    pairs, columns = w.values.view(np.complex64).reshape(-1), np.arange(OPTIONS // 2)  # two weights are added at once
     for rows in used:
         np.add.at(w.squares, rows, square)
         move = gradient * (rate / np.sqrt(w.squares[rows] + np.float32(1e-6)))[:, None]
-        np.add.at(flat, (rows[:, None] * OPTIONS + columns).ravel(), move.ravel())
-
-
-def _texts(batches, column: int):
-    """Slices of some ten thousand words, as (batch, first row, split texts)."""
-    for batch in batches:
-        start, size, texts = 0, 0, []
-        for i, text in enumerate(batch.column(column)):
-            texts.append(words_of(text.as_py()))
-            size += len(texts[-1])
-            if size > 32 * _STEP:
-                yield batch, start, texts
-                start, size, texts = i + 1, 0, []
-        if texts:
-            yield batch, start, texts
+        np.add.at(pairs, (rows[:, None] * (OPTIONS // 2) + columns).ravel(), move.view(np.complex64).ravel())
+
+
+def learning_tasks(tokens: int, rows: int, cores: int) -> int:
+    """Tasks that share a round's tokens: as each sends all its weights, few enough to keep these well below the texts in size."""
+    return max(cores, tokens // (_TOKENS_PER_ROW * rows))
 
 
 def train(docs: DataFrame, v: Vocabulary, rounds: int = ROUNDS, rate: float = RATE) -> Weights:
@@ -250,6 +239,7 @@ def train(docs: DataFrame, v: Vocabulary, rounds: int = ROUNDS, rate: float = RA
     if not v.tokens:
         return weights
     fixed = context.broadcast((v, weights.classes))
+    tasks = learning_tasks(v.tokens // rounds, len(weights.values), context.defaultParallelism)
     for number in range(rounds):
         shared = context.broadcast((weights.values, weights.squares))
 
@@ -257,8 +247,8 @@ def train(docs: DataFrame, v: Vocabulary, rounds: int = ROUNDS, rate: float = RA
             (words, classes), (values, squares), seen = fixed.value, shared.value, False
             # arrays from a broadcast carry types of their own, and np.add.at is ten times slower if types are not one object
             w = Weights(classes, values.astype(np.float32), squares.astype(np.float32))
-            for _, _, texts in _texts(batches, 0):
-                stream, seen = Stream(texts, words), True
+            for batch in slices(batches, 0):
+                stream, seen = Stream(split(batch.column(0)), words), True
                 for a in range(0, len(stream.codes), _STEP):
                     _step(w, stream.features(a, a + _STEP), stream.place[a: a + _STEP], rate)
             if seen:
@@ -278,7 +268,7 @@ def train(docs: DataFrame, v: Vocabulary, rounds: int = ROUNDS, rate: float = RA
             means = [(x[:, :-1] / np.maximum(x[:, -1:], 1e-30)).astype(np.float32).tobytes() for x in sums.values()]
             yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int64()), pa.array(means, pa.binary())], ["block", "means"])
 
-        turn = docs.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == number).select(F.col("text").cast("binary"))
+        turn = docs.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == number).select(F.col("text").cast("binary")).coalesce(tasks)
         blocks = (turn.mapInArrow(descend, "block long, moved binary, learned binary").repartition("block")
                   .mapInArrow(average, "block long, means binary").toArrow())
         values, squares = weights.values.copy(), weights.squares.copy()
@@ -309,8 +299,8 @@ def score(docs: DataFrame, counts: DataFrame, v: Vocabulary, weights: Weights,
     def batch_of(batches):
         vocabulary, w = words.value, shared.value
         logs = np.log10(vocabulary.counts + 1.0)
-        for batch, start, texts in _texts(batches, len(keep)):
-            stream = Stream(texts, vocabulary)
+        for batch in slices(batches, len(keep)):
+            stream = Stream(split(batch.column(len(keep))), vocabulary)
             p = np.zeros(len(stream.codes))
             for a in range(0, len(p), _STEP):
                 chosen, *_, first = _predict(w, stream.features(a, a + _STEP), stream.place[a: a + _STEP])
@@ -320,12 +310,11 @@ def score(docs: DataFrame, counts: DataFrame, v: Vocabulary, weights: Weights,
             count_logs = np.where(known, logs[np.maximum(stream.codes, 0)], 0.0)
             p += np.where(known, 0.0, -log_other)
             starts = np.cumsum(stream.sizes) - stream.sizes
-            rare = [[t for t in text if t not in vocabulary.codes] for text in texts]
             yield pa.RecordBatch.from_arrays(
-                [*(c.slice(start, len(texts)) for c in batch.columns[:-1]), pa.array(stream.sizes, pa.int64()),
+                [*batch.columns[:-1], pa.array(stream.sizes, pa.int64()),
                  pa.array(np.add.reduceat(known.astype(np.int64), starts)),
                  pa.array(np.add.reduceat(count_logs, starts) - stream.sizes * log_all),
-                 pa.array(np.add.reduceat(p, starts)), pa.array(rare, pa.list_(pa.binary()))],
+                 pa.array(np.add.reduceat(p, starts)), stream.rare],
                 [*keep, "n_tokens", "n_known", "base_score", "score", "rare"])
 
     schema = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)

@@ -82,6 +82,12 @@ def test_table_and_weights_grow_with_the_text(spark):
     assert len(entropy_lm.Weights.initial(large).values) > 5 * len(entropy_lm.Weights.initial(small).values)
 
 
+def test_weights_sent_stay_in_proportion_to_the_text():
+    for tokens in (10 ** 8, 10 ** 9, 10 ** 11):
+        rows = int(entropy_lm.ROWS_PER_ROOT * math.sqrt(tokens))
+        assert 12 <= entropy_lm.learning_tasks(tokens // 2, rows, 12) <= max(12, tokens / 16 / rows)
+
+
 def test_large_word_table_takes_little_memory_outside_the_tasks(spark):
     counts = spark.range(300_000).selectExpr("cast(concat('word', id) AS binary) AS word", "id + 1 AS n")
     tracemalloc.start()
