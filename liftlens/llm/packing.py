@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from liftlens.llm.token_files import WordEncoder
+from liftlens.llm.words import slices
 from liftlens.operators.joins import broadcast_if_small
 from liftlens.session import run_dir
 
@@ -46,14 +47,15 @@ def pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int) ->
         shared = spark.sparkContext.broadcast(f.read())
 
     def batch_of(batches):
-        encoder, end, size = _encoder(shared.value), np.array([end_id], "<u4").tobytes(), 4 * capacity
+        encoder, size = _encoder(shared.value), 4 * capacity
         seen = [0] * (capacity + 1)
-        for batch in batches:
+        for batch in slices(batches, 2):
             of, number, tokens, nth = [], [], [], []
-            for row, text in enumerate(batch.column(2)):
-                ids = encoder.encode(text.as_py() or b"") + end
-                for i, at in enumerate(range(0, len(ids), size)):
-                    piece = ids[at: at + size]
+            ids, ends = encoder.encode(batch.column(2), end_id)
+            ids, ends = ids.tobytes(), (4 * ends).tolist()
+            for row, (start, stop) in enumerate(zip(ends, ends[1:])):
+                for i, at in enumerate(range(start, stop, size)):
+                    piece = ids[at: min(at + size, stop)]
                     of.append(row)
                     number.append(i)
                     tokens.append(piece)

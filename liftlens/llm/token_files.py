@@ -5,9 +5,9 @@ list of token ids and small columns that describe it.  Ids are dictionary-encode
 is shorter.  Row groups have a set size and carry page indexes, so a reader that wants some
 ids, or only the lengths, reads only those pages.
 
-Tokenization runs in the tasks.  White space, and punctuation after a letter, always separate tokens
-for the tokenizers this is made for, so a word's ids are looked up in a table of words seen lately, and only new ones
-are encoded.
+Tokenization runs in the tasks, some megabytes of text at a time.  White space, and punctuation after a letter, always
+separate tokens for the tokenizers this is made for, so each different word is looked up once in a table of words seen
+lately, and only new ones are encoded.
 
 A NULL text counts as empty and gives only the end id.  Rows with equal ids are ordered by text.
 """
@@ -17,7 +17,6 @@ from __future__ import annotations
 import json
 import os
 import re
-import struct
 import zlib
 from functools import cache
 
@@ -26,19 +25,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
+
+from liftlens.llm.words import slices, split
 
 ROW_GROUP_BYTES = 32 * 1024 * 1024
 PAGE_BYTES = 256 * 1024
 CACHED_WORDS = 600_000
 _MARK = "\x01"
-# Sentence punctuation after a letter starts a token of its own, so "end." and "end" share their ids.
-_PUNCTUATION = re.compile(rb"[.,;:!?](?<=[a-z][.,;:!?])")
+_TOGETHER = 256  # new words that are encoded as one text
 # Words of these letters alone are never split, and only their case is changed.
 _LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 # Byte-level tokenizers write each byte as a sign: itself if it is visible, else the next free one from 256 on.
 _VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
-_BYTE_SIGNS = {byte: 256 + n for n, byte in enumerate(b for b in range(256) if b not in _VISIBLE)}
+_BYTE_SIGNS = np.arange(256, dtype="<u2")
+_BYTE_SIGNS[[b for b in range(256) if b not in _VISIBLE]] = np.arange(256, 512 - len(_VISIBLE))
+_BYTE_SIGNS[32] = 32  # only between words
 
 
 def _without_space_rules(definition: str) -> str:
@@ -64,7 +66,8 @@ class WordEncoder:
         parts = json.loads(definition)
         self.lower = "Lowercase" in _kinds(parts.get("normalizer"), "normalizers")
         self.by_letters = self.lower and "ByteLevel" in _kinds(parts.get("pre_tokenizer"), "pretokenizers")
-        self.model = self.tokenizer.model
+        self.letters = Tokenizer(self.tokenizer.model)  # for words written in signs of bytes
+        self.letters.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
         self.special = [x["content"].lower().encode() for x in parts.get("added_tokens", [])]
         self.known: dict[bytes, bytes] = {}
         self.mark = self._alone(_MARK)
@@ -73,45 +76,47 @@ class WordEncoder:
         return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _learn(self, words: list[bytes]) -> None:
-        """Encode new words: those of plain letters by the model alone, the others by all steps.
-
-        Several go in one text, with a mark between them at which their ids are told apart.
-        """
-        others = []
+        """Encode new words: those of plain letters by the model alone, the others by all steps."""
+        plain, others = [], []
         for word in words:
-            text = word.decode("utf-8", "replace")
-            if self.by_letters and _LETTERS.fullmatch(text):
-                signs = text.lower().encode().decode("latin-1").translate(_BYTE_SIGNS)
-                ids = [token.id for token in self.model.tokenize(signs)]
-                self.known[word] = struct.pack(f"<{len(ids)}I", *ids)
-            else:
-                others.append((word, text))
-        groups = [others[i: i + 32] for i in range(0, len(others), 32)]
-        for group, found in zip(groups, self.tokenizer.encode_batch_fast(
-                [f" {_MARK} ".join(text for _, text in g) for g in groups], add_special_tokens=False)):
+            letters = self.by_letters and (word.isalpha() or _LETTERS.fullmatch(word.decode("utf-8", "replace")))
+            (plain if letters else others).append(word)
+        self._learn_together(self.letters, plain, lambda text: _BYTE_SIGNS[
+            np.frombuffer(text.lower().encode(), np.uint8)].tobytes().decode("utf-16-le"))
+        self._learn_together(self.tokenizer, others, str)
+
+    def _learn_together(self, tokenizer: Tokenizer, words: list[bytes], spelled) -> None:
+        """Several words go in one text, with a mark between them at which their ids are told apart."""
+        groups = [words[i: i + _TOGETHER] for i in range(0, len(words), _TOGETHER)]
+        texts = [spelled(f" {_MARK} ".join(word.decode("utf-8", "replace") for word in group)) for group in groups]
+        for group, found in zip(groups, tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
             ids = np.array(found.ids, "<u4")
             marks = np.flatnonzero(ids == np.frombuffer(self.mark, "<u4")[0]).tolist()
             if len(self.mark) == 4 and len(marks) == len(group) - 1:
                 ids, at = ids.tobytes(), 0
-                for (word, _), stop in zip(group, [*marks, len(ids) // 4]):
+                for word, stop in zip(group, [*marks, len(ids) // 4]):
                     self.known[word] = ids[4 * at: 4 * stop]
                     at = stop + 1
             else:  # a word has the mark itself
-                self.known |= {word: self._alone(text) for word, text in group}
-
-    def encode(self, text: bytes) -> bytes:
-        """Token ids as little-endian unsigned 32-bit integers."""
-        if self.lower:  # capitals would only make more words; special tokens are told apart by theirs
-            lowered = text.lower()
-            text = text if any(x in lowered for x in self.special) else lowered
-        words = _PUNCTUATION.sub(rb" \g<0>", text).split()
+                self.known |= {word: self._alone(word.decode("utf-8", "replace")) for word in group}
+
+    def encode(self, texts: pa.BinaryArray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all texts in one run, each text closed by ``end_id``, and where each text begins and the last ends."""
+        # capitals would only make more words; special tokens are told apart by theirs
+        words = split(texts, self.lower, self.special, punctuation=True)
+        coded = words.values.dictionary_encode()
+        different = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        ids = list(map(self.known.get, words))
-        if None in ids:
-            self._learn(list({w for w, x in zip(words, ids) if x is None}))
-            ids = [self.known[w] if x is None else x for w, x in zip(words, ids)]
-        return b"".join(ids)
+        found = list(map(self.known.get, different))
+        if None in found:
+            self._learn([word for word, ids in zip(different, found) if ids is None])
+            found = [self.known[word] if ids is None else ids for word, ids in zip(different, found)]
+        ids = pa.array([*found, np.array([end_id], "<u4").tobytes()], pa.large_binary())
+        ends = words.offsets.to_numpy()[1:]
+        run = ids.take(pa.array(np.insert(coded.indices.to_numpy(), ends, len(different))))
+        bounds = np.frombuffer(run.buffers()[1], np.int64)[np.append(0, ends + np.arange(1, len(ends) + 1))] // 4
+        return np.frombuffer(run.buffers()[2], "<u4")[:bounds[-1]], bounds
 
 
 @cache
@@ -129,11 +134,10 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer_file: str, end_id: int
         shared = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def batch_of(batches):
-        encoder, end, before = _encoder(shared.value), np.array([end_id], "<u4").tobytes(), 0
-        for batch in batches:
-            ids = [encoder.encode(t.as_py() or b"") + end for t in batch.column(2)]
-            ends = np.cumsum([0] + [len(x) // 4 for x in ids])
-            tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+        encoder, before = _encoder(shared.value), 0
+        for batch in slices(batches, 2):
+            ids, ends = encoder.encode(batch.column(2), end_id)
+            tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids.view("<i4")))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(ends[:-1] + before), pa.array(np.diff(ends)), tokens],
                 ["doc_id", "shard", "shard_start", "n_tokens", "tokens"])

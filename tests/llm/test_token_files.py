@@ -2,6 +2,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 from tokenizers import Tokenizer
 
@@ -37,3 +38,19 @@ def test_repeated_missing_ids_and_no_rows(spark, documents, tmp_path):
     assert sorted((r["start"], r["doc_id"]) for r in rows) == [(0, None), (2, 5), (4, 5), (6, 5)]
     token_files.write_token_ids(docs.limit(0), str(tmp_path / "none"), TOKENIZER, end_id=2)
     assert token_files.checksums(token_files.read_token_ids(spark, str(tmp_path / "none"))).count() == 0
+
+
+def test_new_words_are_encoded_together_and_once(monkeypatch):
+    with open(TOKENIZER, encoding="utf-8") as f:
+        encoder = token_files.WordEncoder(f.read())
+    learned = []
+    learn = encoder._learn
+    monkeypatch.setattr(encoder, "_learn", lambda words: (learned.append(sorted(words)), learn(words)))
+    texts = pa.array([b"tide and tide", None, b"Tide, ship"], pa.binary())
+    ids, bounds = encoder.encode(texts, 2)
+    again, _ = encoder.encode(texts, 2)
+    assert learned == [[b",", b"and", b"ship", b"tide"]]
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    expected = [tokenizer.encode(t, add_special_tokens=False).ids + [2] for t in ("tide and tide", "", "Tide, ship")]
+    assert ids.tolist() == again.tolist() == sum(expected, [])
+    assert bounds.tolist() == np.cumsum([0] + [len(x) for x in expected]).tolist()
